@@ -156,15 +156,15 @@ def pagerank(
     """PageRank of every author on the multigraph: author, pagerank.
 
     Parallel edges are separate links, so an author pair's link weight is
-    its edge count over the source's out-degree; the mass of authors without
-    outgoing edges is spread evenly over all authors. Every iteration is
-    checkpointed to the shared folder, which keeps plans short and makes a
-    lost executor cost one iteration. The loop stops once an iteration moves
-    the ranks by less than ``tol`` in L1, leaving an error below
-    ``tol * damping / (1 - damping)``.
+    its edge count over the source's out-degree, and the mass of authors
+    without outgoing edges is spread evenly over all authors. Each power
+    iteration is checkpointed to the shared folder, which keeps plans short
+    and makes a lost executor cost one iteration. The loop stops once an
+    iteration moves the ranks by less than ``tol`` in L1.
     """
     verts = cut_lineage(vertices.select("author").distinct())
     n = verts.agg(F.count(F.lit(1)).cast("double")).first()[0]
+    base = (1 - damping) / n
     out_w = pairs.groupBy("influencer").agg(F.sum("n_edges").alias("_out"))
     links = cut_lineage(
         pairs.join(out_w, "influencer").select(
@@ -176,54 +176,60 @@ def pagerank(
     ranks = cut_lineage(verts.select("author", F.lit(1.0 / n).alias("pagerank")))
     for _ in range(max_iter):
         contrib = (
-            links.join(ranks.select(F.col("author").alias("_src"), "pagerank"), "_src")
+            links.join(ranks.select(F.col("author").alias("_src"), F.col("pagerank").alias("_old")), "_src")
             .groupBy("author")
-            .agg(F.sum(F.col("_p") * F.col("pagerank")).alias("_in"))
+            .agg(F.sum(F.col("_p") * F.col("_old")).alias("_in"))
         )
-        # Ranks always sum to one, so the mass not passed along links is the
-        # mass of the authors without outgoing edges.
+        # Ranks sum to one, so whatever the links do not pass on is the mass
+        # of the authors without outgoing edges.
         dangling = F.lit(1.0) - contrib.agg(F.coalesce(F.sum("_in"), F.lit(0.0))).scalar()
         updated = cut_lineage(
             ranks.join(contrib, "author", "left").select(
                 "author",
-                ((1 - damping) / n + damping * (F.coalesce("_in", F.lit(0.0)) + dangling / n)).alias("pagerank"),
-                F.abs(
-                    (1 - damping) / n
-                    + damping * (F.coalesce("_in", F.lit(0.0)) + dangling / n)
-                    - F.col("pagerank")
-                ).alias("_delta"),
+                (base + damping * (F.coalesce("_in", F.lit(0.0)) + dangling / n)).alias("pagerank"),
+                F.col("pagerank").alias("_old"),
             )
         )
-        change = updated.agg(F.sum("_delta")).first()[0]
-        ranks = updated.drop("_delta")
+        change = updated.agg(F.sum(F.abs(F.col("pagerank") - F.col("_old")))).first()[0]
+        ranks = updated.drop("_old")
         if change is None or change < tol:
             break
     return ranks
 
 
-def connected_components(vertices: DataFrame, pairs: DataFrame, max_iter: int = 1000) -> DataFrame:
+def connected_components(vertices: DataFrame, pairs: DataFrame, max_iter: int = 1000, unroll: int = 4) -> DataFrame:
     """Undirected components: author, component (smallest author), component_size.
 
-    Minimum-label propagation over the undirected distinct edges; each round
-    is checkpointed and the loop ends when no label changes.
+    Minimum-label propagation over the undirected distinct edges plus a
+    self-loop per author, so each round reads the previous labels once and
+    ``unroll`` rounds share one checkpoint. The loop ends when a batch of
+    rounds changes no label.
     """
     verts = vertices.select("author").distinct()
     und = pairs.select(F.col("influencer").alias("a"), F.col("influenced").alias("b"))
-    und = cut_lineage(und.unionByName(und.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct())
+    loops = verts.select(F.col("author").alias("a"), F.col("author").alias("b"))
+    und = cut_lineage(
+        und.unionByName(und.select(F.col("b").alias("a"), F.col("a").alias("b"))).unionByName(loops).distinct()
+    )
     labels = cut_lineage(verts.select("author", F.col("author").alias("component")))
-    for _ in range(max_iter):
-        offers = und.join(labels.select(F.col("author").alias("b"), F.col("component").alias("_offer")), "b").groupBy(
-            F.col("a").alias("author")
-        ).agg(F.min("_offer").alias("_offer"))
-        updated = cut_lineage(
-            labels.join(offers, "author", "left").select(
-                "author",
-                F.least("component", F.coalesce("_offer", "component")).alias("component"),
-                (F.col("_offer") < F.col("component")).alias("_changed"),
+    done = 0
+    while done < max_iter:
+        current = labels
+        for _ in range(unroll):
+            current = (
+                und.join(current.select(F.col("author").alias("b"), F.col("component").alias("_offer")), "b")
+                .groupBy(F.col("a").alias("author"))
+                .agg(F.min("_offer").alias("component"))
             )
+        current = cut_lineage(current)
+        done += unroll
+        changed = (
+            current.join(labels.withColumnRenamed("component", "_old"), "author")
+            .where(F.col("component") != F.col("_old"))
+            .limit(1)
+            .count()
         )
-        changed = updated.where(F.col("_changed")).limit(1).count()
-        labels = updated.drop("_changed")
+        labels = current
         if changed == 0:
             break
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))

@@ -35,7 +35,7 @@ def fresh_folder(spark: SparkSession, name: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` into the shared checkpoint folder.
+    """Checkpoint ``df`` into the shared checkpoint folder.
 
     Used by iterative jobs so that plans stay short and a lost executor
     never forces a recomputation from the source tables.
