@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from inkwell.functions.text import strip_boilerplate
+from inkwell.operators import duplicates as D
 from inkwell.operators import features as T
 from inkwell.operators import similarity as S
 from inkwell.operators.metadata import book_fields
@@ -167,3 +168,23 @@ def top_words_per_language(spark: SparkSession, folder: str, k: int = 20) -> Dat
         .where(F.col("rank") <= k)
         .select("language", F.col("rank").cast("int"), "term", "count")
     )
+
+
+def exact_duplicate_books(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of current books with identical stripped bodies."""
+    return D.exact_duplicate_books(_books(spark, folder))
+
+
+def near_duplicate_pairs(spark: SparkSession, folder: str, threshold: float = 0.9) -> DataFrame:
+    """Every pair of books with TF-IDF cosine at least ``threshold`` (exact)."""
+    return D.cosine_pairs(tfidf_weights(spark, folder), threshold)
+
+
+def lsh_near_duplicate_pairs(spark: SparkSession, folder: str, threshold: float = 0.8) -> DataFrame:
+    """Pairs of books with vocabulary Jaccard at least ``threshold``, found by MinHash LSH."""
+    sets = (
+        book_tokens(spark, folder)
+        .select("file_name", F.explode(F.array_distinct("tokens")).alias("term"))
+        .where(F.col("term") != "")
+    )
+    return D.jaccard_pairs(sets, threshold)
