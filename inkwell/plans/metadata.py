@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inkwell.operators import metadata as M
+from inkwell.operators import upsert as U
 from inkwell.operators.features import stop_word_list
 from inkwell.sources import landing, sinks, tables
 from inkwell.session import fresh_folder
@@ -113,3 +115,47 @@ def current_books(spark: SparkSession, folder: str, output: str | None = None) -
     target = output or fresh_folder(spark, "current_books")
     sinks.write_table(landing.current_books(_files(spark, folder)), target)
     return spark.read.parquet(target)
+
+
+def landing_batches(files: DataFrame, n_batches: int) -> list[tuple]:
+    """Bounds (exclusive low, inclusive high) that split files into landed_at slices."""
+    probs = [i / n_batches for i in range(1, n_batches)]
+    cuts = files.agg(F.percentile_approx("landed_at", probs, 10000)).first()[0] or []
+    bounds = [None, *sorted(set(cuts)), None]
+    return list(zip(bounds[:-1], bounds[1:]))
+
+
+def _slice(files: DataFrame, lo, hi) -> DataFrame:
+    if lo is not None:
+        files = files.where(F.col("landed_at") > F.lit(lo))
+    if hi is not None:
+        files = files.where(F.col("landed_at") <= F.lit(hi))
+    return files
+
+
+def metadata_upsert(
+    spark: SparkSession, folder: str, table: str | None = None, n_batches: int = 4
+) -> DataFrame:
+    """Apply ebook_files to a metadata table in batches of increasing landed_at.
+
+    Each batch writes a complete new version ``<table>/version=<k>``; a
+    rerun resumes after the last version written and rewrites a version in
+    place if it was interrupted, so batches are never lost or doubled.
+    """
+    target = table or fresh_folder(spark, "metadata_table")
+    files = tables.ebook_files(spark, folder)
+    batches = landing_batches(files, n_batches)
+    try:
+        done = spark.read.parquet(target).agg(F.max("version")).first()[0]
+    except AnalysisException:
+        done = None
+    start = 0 if done is None else done + 1
+    for k in range(start, len(batches)):
+        if k == 0:
+            current = spark.createDataFrame([], U.STATE_SCHEMA)
+        else:
+            current = spark.read.parquet(f"{target}/version={k - 1}")
+        batch = U.metadata_versions(_slice(files, *batches[k]))
+        sinks.write_table(U.merge_versions(current, batch), f"{target}/version={k}")
+    last = len(batches) - 1
+    return U.published_metadata(spark.read.parquet(f"{target}/version={last}"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from inkwell.functions.text import strip_boilerplate
 from inkwell.operators import duplicates as D
 from inkwell.operators import features as T
+from inkwell.operators import knn as K
 from inkwell.operators import similarity as S
 from inkwell.operators.metadata import book_fields
 from inkwell.sources import landing, sinks, tables
@@ -188,3 +189,10 @@ def lsh_near_duplicate_pairs(spark: SparkSession, folder: str, threshold: float
         .where(F.col("term") != "")
     )
     return D.jaccard_pairs(sets, threshold)
+
+
+def all_books_top_similar(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    """For every current book, its ``k`` most similar other books."""
+    books = _books(spark, folder)
+    weights = T.corpus_tfidf(books, _stop(spark, folder))
+    return K.top_similar_all(weights, books, k)
