@@ -108,10 +108,19 @@ def tfidf_weights(counts: DataFrame, idf: DataFrame, key: str = "file_name") ->
     )
 
 
-def corpus_tfidf(books: DataFrame, stop_words: DataFrame, num_features: int = NUM_FEATURES) -> DataFrame:
-    """TF-IDF weights of ``books`` with document frequencies over those books."""
+def corpus_tfidf(
+    books: DataFrame,
+    stop_words: DataFrame,
+    num_features: int = NUM_FEATURES,
+    names: DataFrame | None = None,
+) -> DataFrame:
+    """TF-IDF weights of ``books`` with document frequencies over those books.
+
+    ``names`` (one row per book, no text) may stand in for ``books`` when
+    counting them, so the count does not re-read the texts.
+    """
     counts = hashed_term_counts(book_tokens(books, stop_words), num_features)
-    return tfidf_weights(counts, idf_weights(counts, book_count(books)))
+    return tfidf_weights(counts, idf_weights(counts, book_count(names if names is not None else books)))
 
 
 def term_counts(tokens: DataFrame, key: str = "file_name") -> DataFrame:

@@ -146,55 +146,92 @@ def mutual_influence_pairs(pairs: DataFrame) -> DataFrame:
     return ab.join(ba, ["author_a", "author_b"])
 
 
+# Key of the virtual vertex that collects the mass of authors without
+# outgoing edges. Authors never contain a line break, so it cannot clash.
+_SINK = "\n"
+
+
 def pagerank(
     vertices: DataFrame,
     pairs: DataFrame,
     damping: float = 0.85,
     tol: float = 1e-9,
     max_iter: int = 300,
+    unroll: int = 10,
 ) -> DataFrame:
     """PageRank of every author on the multigraph: author, pagerank.
 
     Parallel edges are separate links, so an author pair's link weight is
     its edge count over the source's out-degree, and the mass of authors
-    without outgoing edges is spread evenly over all authors. Each power
-    iteration is checkpointed to the shared folder, which keeps plans short
-    and makes a lost executor cost one iteration. The loop stops once an
-    iteration moves the ranks by less than ``tol`` in L1.
+    without outgoing edges is spread evenly over all authors.
+
+    The even spread is expressed as a virtual sink vertex: authors pass the
+    share of their links that ends in dangling authors to the sink, and the
+    sink links to every author with weight d / V (V + 1 extra edges, linear
+    in the graph). Each power step is then a plain join-and-sum over the
+    augmented edges that reads the previous state once, so ``unroll`` steps
+    share one plan and one checkpoint in the shared folder. The loop stops
+    once a batch of steps moves the ranks by less than ``tol`` in L1.
     """
-    verts = cut_lineage(vertices.select("author").distinct())
-    n = verts.agg(F.count(F.lit(1)).cast("double")).first()[0]
-    base = (1 - damping) / n
     out_w = pairs.groupBy("influencer").agg(F.sum("n_edges").alias("_out"))
-    links = cut_lineage(
-        pairs.join(out_w, "influencer").select(
-            F.col("influencer").alias("_src"),
-            F.col("influenced").alias("author"),
-            (F.col("n_edges") / F.col("_out")).alias("_p"),
-        )
+    verts = cut_lineage(
+        vertices.select("author")
+        .distinct()
+        .join(out_w.select(F.col("influencer").alias("author"), F.lit(True).alias("_has_out")), "author", "left")
+        .select("author", F.col("_has_out").isNull().alias("_dangling"))
+    )
+    n, n_dang = verts.agg(F.count(F.lit(1)).cast("double"), F.sum(F.col("_dangling").cast("double"))).first()
+    n_dang = n_dang or 0.0
+    base = (1 - damping) / n
+    prob = pairs.join(out_w, "influencer").select(
+        F.col("influencer").alias("_src"),
+        F.col("influenced").alias("_dst"),
+        (F.col("n_edges") / F.col("_out")).alias("_p"),
     )
-    ranks = cut_lineage(verts.select("author", F.lit(1.0 / n).alias("pagerank")))
-    for _ in range(max_iter):
-        contrib = (
-            links.join(ranks.select(F.col("author").alias("_src"), F.col("pagerank").alias("_old")), "_src")
-            .groupBy("author")
-            .agg(F.sum(F.col("_p") * F.col("_old")).alias("_in"))
+    dangling = verts.where("_dangling").select(F.col("author").alias("_dst"))
+    edges = [
+        prob.select("_src", "_dst", (F.col("_p") * damping).alias("_w")),
+        # mass that the next step hands to dangling authors, gathered by the sink
+        prob.join(dangling, "_dst").groupBy("_src").agg((F.sum("_p") * damping).alias("_w"))
+        .select("_src", F.lit(_SINK).alias("_dst"), "_w"),
+        verts.select(F.lit(_SINK).alias("_src"), F.col("author").alias("_dst"), F.lit(damping / n).alias("_w")),
+        verts.limit(1).select(F.lit(_SINK).alias("_src"), F.lit(_SINK).alias("_dst"), F.lit(damping * n_dang / n).alias("_w")),
+    ]
+    links = cut_lineage(edges[0].unionByName(edges[1]).unionByName(edges[2]).unionByName(edges[3]))
+    consts = cut_lineage(
+        verts.select(F.col("author").alias("_key"), F.lit(base).alias("_c")).unionByName(
+            verts.limit(1).select(F.lit(_SINK).alias("_key"), F.lit(n_dang * base).alias("_c"))
         )
-        # Ranks sum to one, so whatever the links do not pass on is the mass
-        # of the authors without outgoing edges.
-        dangling = F.lit(1.0) - contrib.agg(F.coalesce(F.sum("_in"), F.lit(0.0))).scalar()
-        updated = cut_lineage(
-            ranks.join(contrib, "author", "left").select(
-                "author",
-                (base + damping * (F.coalesce("_in", F.lit(0.0)) + dangling / n)).alias("pagerank"),
-                F.col("pagerank").alias("_old"),
+    )
+    state = consts.select(
+        "_key", F.when(F.col("_key") == _SINK, F.lit(n_dang / n)).otherwise(F.lit(1.0 / n)).alias("_x")
+    )
+    done = 0
+    while done < max_iter:
+        current = state
+        for _ in range(unroll):
+            contrib = (
+                links.join(current.select(F.col("_key").alias("_src"), "_x"), "_src")
+                .groupBy(F.col("_dst").alias("_key"))
+                .agg(F.sum(F.col("_w") * F.col("_x")).alias("_in"))
+            )
+            current = consts.join(contrib, "_key", "left").select(
+                "_key", (F.col("_c") + F.coalesce("_in", F.lit(0.0))).alias("_x")
             )
+        current = cut_lineage(current)
+        done += unroll
+        change = (
+            current.join(state.withColumnRenamed("_x", "_old"), "_key")
+            .where(F.col("_key") != _SINK)
+            .agg(F.sum(F.abs(F.col("_x") - F.col("_old"))))
+            .first()[0]
         )
-        change = updated.agg(F.sum(F.abs(F.col("pagerank") - F.col("_old")))).first()[0]
-        ranks = updated.drop("_old")
+        state = current
         if change is None or change < tol:
             break
-    return ranks
+    ranks = state.where(F.col("_key") != _SINK)
+    total = ranks.agg(F.sum("_x")).scalar()
+    return ranks.select(F.col("_key").alias("author"), (F.col("_x") / total).alias("pagerank"))
 
 
 def connected_components(vertices: DataFrame, pairs: DataFrame, max_iter: int = 1000, unroll: int = 4) -> DataFrame:

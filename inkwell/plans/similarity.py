@@ -12,7 +12,7 @@ from inkwell.operators import knn as K
 from inkwell.operators import similarity as S
 from inkwell.operators.metadata import book_fields
 from inkwell.sources import landing, sinks, tables
-from inkwell.session import fresh_folder
+from inkwell.session import cut_lineage, fresh_folder
 
 TARGET = "10.txt"
 
@@ -21,6 +21,16 @@ def _books(spark: SparkSession, folder: str) -> DataFrame:
     return landing.current_books(tables.ebook_files(spark, folder))
 
 
+def _names(spark: SparkSession, folder: str) -> DataFrame:
+    return landing.current_book_names(tables.ebook_files(spark, folder))
+
+
+def _weights(spark: SparkSession, folder: str) -> DataFrame:
+    """Whole-corpus TF-IDF weights, checkpointed for jobs that read them several times."""
+    weights = T.corpus_tfidf(_books(spark, folder), _stop(spark, folder), names=_names(spark, folder))
+    return cut_lineage(weights)
+
+
 def _stop(spark: SparkSession, folder: str) -> DataFrame:
     return tables.stop_words(spark, folder)
 
@@ -42,56 +52,54 @@ def hashed_term_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def idf_weights(spark: SparkSession, folder: str) -> DataFrame:
     """IDF of every occurring bucket over the whole corpus: bucket, doc_freq, idf."""
-    books = _books(spark, folder)
-    counts = T.hashed_term_counts(T.book_tokens(books, _stop(spark, folder)))
-    return T.idf_weights(counts, T.book_count(books))
+    counts = T.hashed_term_counts(T.book_tokens(_books(spark, folder), _stop(spark, folder)))
+    return T.idf_weights(counts, T.book_count(_names(spark, folder)))
 
 
 def tfidf_weights(spark: SparkSession, folder: str) -> DataFrame:
     """TF-IDF weights of every current book: file_name, bucket, weight."""
-    return T.corpus_tfidf(_books(spark, folder), _stop(spark, folder))
+    return T.corpus_tfidf(_books(spark, folder), _stop(spark, folder), names=_names(spark, folder))
 
 
 def target_vector(spark: SparkSession, folder: str, target: str = TARGET) -> DataFrame:
     """The target book's TF-IDF vector: bucket, weight. Fails when the target is missing."""
-    books = _books(spark, folder)
-    S.require_book(books, target)
-    return S.target_vector(T.corpus_tfidf(books, _stop(spark, folder)), target)
+    S.require_book(_names(spark, folder), target)
+    return S.target_vector(tfidf_weights(spark, folder), target)
 
 
 def fit_idf_model(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Fit the IDF model of all buckets, save it as a table and return it."""
-    books = _books(spark, folder)
-    counts = T.hashed_term_counts(T.book_tokens(books, _stop(spark, folder)))
+    counts = T.hashed_term_counts(T.book_tokens(_books(spark, folder), _stop(spark, folder)))
     target = output or fresh_folder(spark, "idf_model")
-    sinks.write_table(T.fit_idf_model(counts, T.book_count(books)), target)
+    sinks.write_table(T.fit_idf_model(counts, T.book_count(_names(spark, folder))), target)
     return spark.read.parquet(target)
 
 
 def comparison_set(spark: SparkSession, folder: str, target: str = TARGET, n: int = 25) -> DataFrame:
     """The target plus the first ``n`` other books by name."""
-    books = _books(spark, folder).select("file_name")
-    S.require_book(books, target)
-    return S.comparison_set(books, target, n)
+    names = _names(spark, folder).select("file_name")
+    S.require_book(names, target)
+    return S.comparison_set(names, target, n)
 
 
 def subset_similarity_job(
     spark: SparkSession, folder: str, target: str = TARGET, n: int = 25, k: int = 25
 ) -> DataFrame:
     """Rank a subset (target plus ``n`` books) by cosine to the target, IDF fitted on the subset."""
-    books = _books(spark, folder)
-    S.require_book(books, target)
-    subset = S.comparison_set(books.select("file_name"), target, n)
-    chosen = books.join(F.broadcast(subset), "file_name", "left_semi")
-    weights = T.corpus_tfidf(chosen, _stop(spark, folder))
-    return S.top_k(S.cosine_to_target(weights, chosen, target), k)
+    names = _names(spark, folder).select("file_name")
+    S.require_book(names, target)
+    # The subset has n + 1 names, so it is broadcast; only its texts are read.
+    subset = cut_lineage(S.comparison_set(names, target, n))
+    chosen = _books(spark, folder).join(F.broadcast(subset), "file_name", "left_semi")
+    weights = cut_lineage(T.corpus_tfidf(chosen, _stop(spark, folder), names=subset))
+    return S.top_k(S.cosine_to_target(weights, subset, target), k)
 
 
 def target_scores(spark: SparkSession, folder: str, target: str = TARGET) -> DataFrame:
     """Cosine of every current book other than the target, whole-corpus IDF."""
-    books = _books(spark, folder)
-    S.require_book(books, target)
-    return S.cosine_to_target(T.corpus_tfidf(books, _stop(spark, folder)), books, target)
+    names = _names(spark, folder)
+    S.require_book(names, target)
+    return S.cosine_to_target(_weights(spark, folder), names, target)
 
 
 def whole_corpus_similarity(spark: SparkSession, folder: str, target: str = TARGET, k: int = 25) -> DataFrame:
@@ -105,9 +113,8 @@ def _request_status(spark: SparkSession, folder: str, books: DataFrame) -> DataF
 
 def invalid_similarity_requests(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Requests that cannot be answered, with the reason, written to a quarantine table."""
-    books = _books(spark, folder)
     target = output or fresh_folder(spark, "invalid_requests")
-    sinks.write_table(S.invalid_requests(_request_status(spark, folder, books)), target)
+    sinks.write_table(S.invalid_requests(_request_status(spark, folder, _names(spark, folder))), target)
     return spark.read.parquet(target)
 
 
@@ -115,23 +122,18 @@ def batch_similarity_requests(
     spark: SparkSession, folder: str, output: str | None = None, quarantine: str | None = None
 ) -> DataFrame:
     """Answer every valid stored request; invalid ones go to a quarantine table."""
-    books = _books(spark, folder)
-    status = _request_status(spark, folder, books)
+    names = cut_lineage(_names(spark, folder))
+    status = cut_lineage(_request_status(spark, folder, names))
     sinks.write_table(S.invalid_requests(status), quarantine or fresh_folder(spark, "invalid_requests"))
-    weights = T.corpus_tfidf(books, _stop(spark, folder))
-    answers = S.answer_requests(status, weights, books)
+    answers = S.answer_requests(status, _weights(spark, folder), names)
     target = output or fresh_folder(spark, "request_answers")
     sinks.write_table(answers, target)
     return spark.read.parquet(target)
 
 
-def _term_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return T.term_counts(book_tokens(spark, folder))
-
-
 def document_frequency(spark: SparkSession, folder: str) -> DataFrame:
     """Unhashed document frequency and total count of every term."""
-    return T.document_frequency(_term_counts(spark, folder))
+    return T.document_frequency(T.term_counts(book_tokens(spark, folder)))
 
 
 def vocabulary_size_per_book(spark: SparkSession, folder: str) -> DataFrame:
@@ -141,9 +143,8 @@ def vocabulary_size_per_book(spark: SparkSession, folder: str) -> DataFrame:
 
 def keywords_per_book(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """Each book's ``k`` terms of highest unhashed TF-IDF weight."""
-    books = _books(spark, folder)
-    tf = T.term_counts(T.book_tokens(books, _stop(spark, folder)))
-    n_docs = T.book_count(books)
+    tf = cut_lineage(T.term_counts(book_tokens(spark, folder)))
+    n_docs = T.book_count(_names(spark, folder))
     df = tf.groupBy("term").agg(F.count(F.lit(1)).alias("_df"))
     weighted = tf.join(df, "term").select(
         "file_name", "term", (F.col("tf") * F.ln((n_docs + 1) / (F.col("_df") + 1))).alias("weight")
@@ -178,12 +179,12 @@ def exact_duplicate_books(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicate_pairs(spark: SparkSession, folder: str, threshold: float = 0.9) -> DataFrame:
     """Every pair of books with TF-IDF cosine at least ``threshold`` (exact)."""
-    return D.cosine_pairs(tfidf_weights(spark, folder), threshold)
+    return D.cosine_pairs(_weights(spark, folder), threshold)
 
 
 def lsh_near_duplicate_pairs(spark: SparkSession, folder: str, threshold: float = 0.8) -> DataFrame:
     """Pairs of books with vocabulary Jaccard at least ``threshold``, found by MinHash LSH."""
-    sets = (
+    sets = cut_lineage(
         book_tokens(spark, folder)
         .select("file_name", F.explode(F.array_distinct("tokens")).alias("term"))
         .where(F.col("term") != "")
@@ -193,6 +194,4 @@ def lsh_near_duplicate_pairs(spark: SparkSession, folder: str, threshold: float
 
 def all_books_top_similar(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     """For every current book, its ``k`` most similar other books."""
-    books = _books(spark, folder)
-    weights = T.corpus_tfidf(books, _stop(spark, folder))
-    return K.top_similar_all(weights, books, k)
+    return K.top_similar_all(_weights(spark, folder), cut_lineage(_names(spark, folder)), k)

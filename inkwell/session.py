@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -35,10 +36,16 @@ def fresh_folder(spark: SparkSession, name: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Checkpoint ``df`` into the shared checkpoint folder.
+    """Checkpoint ``df`` into the shared checkpoint folder and return the copy.
 
-    Used by iterative jobs so that plans stay short and a lost executor
-    never forces a recomputation from the source tables.
+    Used for intermediates that a job reads more than once (term counts,
+    weights) and by iterative jobs, so plans stay short and a lost executor
+    never forces a recomputation from the source tables. The rows are
+    persisted first, so the checkpoint writes what the triggering job
+    computed instead of running the plan a second time.
     """
     ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = cached.checkpoint(eager=True)
+    cached.unpersist(blocking=False)
+    return out

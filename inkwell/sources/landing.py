@@ -105,6 +105,11 @@ def current_book_fields(files: DataFrame, derived: dict[str, Column]) -> DataFra
     return newest.where("_has_text").drop("_has_text")
 
 
+def current_book_names(files: DataFrame) -> DataFrame:
+    """path and file_name of every current book, without carrying any text."""
+    return current_book_fields(files, {}).select("path", name_of("path").alias("file_name"))
+
+
 def file_catalog(files: DataFrame) -> DataFrame:
     """Directory listing of the book folder: path, file_name, size_bytes, modified_at.
 
