@@ -2,12 +2,11 @@
 
 * Exact duplicates group books by a SHA-256 digest of the stripped body, so
   the shuffle carries 64-byte keys instead of texts.
-* Cosine near-duplicates use prefix filtering (Bayardo et al., "Scaling up
-  all pairs similarity search", WWW 2007), which is exact: with unit vectors
-  and features ordered rarest first, a book's prefix is the shortest run of
-  its rarest features whose remaining suffix has norm below the threshold.
-  Two books reaching the threshold must share a feature that lies in the
-  prefix of one of them, so only those pairs are verified.
+* Cosine near-duplicates use the bounds of the All-Pairs algorithm (Bayardo
+  et al., "Scaling up all pairs similarity search", WWW 2007), which are
+  exact: a pair reaching the threshold must share one of the rare buckets
+  that remain after skipping as many common buckets as the bounds allow,
+  so only pairs found through those buckets are verified.
 * Jaccard near-duplicates use MinHash signatures banded for locality
   sensitive hashing; candidate pairs are then verified with exact set sizes.
 """
@@ -36,27 +35,35 @@ def cosine_pairs(weights: DataFrame, threshold: float = 0.9, key: str = "file_na
     """All unordered pairs with cosine >= threshold: file_a < file_b, score.
 
     ``weights`` is (key, bucket, weight) with non-negative weights. Books
-    with a zero norm pair with nothing. The bucket frequency table has at
-    most one row per bucket, so it is broadcast.
+    with a zero norm pair with nothing.
+
+    Each book's unit vector is split into a skipped part S, taken from its
+    most common buckets, and a probe part P. S grows while an upper bound of
+    x_S . y over every book y stays below the threshold: the smaller of
+    ||x_S|| (Cauchy-Schwarz) and sum over S of x_j * max_j, where max_j is the
+    largest unit weight any book has in bucket j. A pair reaching the
+    threshold must then share a bucket of P, so only books found through
+    their probe buckets are verified. The bucket statistics have one row
+    per bucket, so they are broadcast.
     """
     w = weights.where(F.col("weight") > 0)
     norms = w.groupBy(key).agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("_norm"))
     unit = w.join(norms, key).select(key, "bucket", (F.col("weight") / F.col("_norm")).alias("_u"))
-    freq = unit.groupBy("bucket").agg(F.count(F.lit(1)).alias("_df"))
-    rarest_first = Window.partitionBy(key).orderBy(F.col("_df"), F.col("bucket")).rowsBetween(
-        Window.currentRow, Window.unboundedFollowing
-    )
-    ordered = unit.join(F.broadcast(freq), "bucket").select(
-        key, "bucket", "_u", F.sum(F.col("_u") * F.col("_u")).over(rarest_first).alias("_rest")
+    stats = unit.groupBy("bucket").agg(F.count(F.lit(1)).alias("_df"), F.max("_u").alias("_max"))
+    common_first = Window.partitionBy(key).orderBy(F.desc("_df"), F.desc("bucket")).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
     )
-    # Keep a feature in the prefix while the mass from it to the end can
-    # still reach threshold^2; a small margin guards against rounding.
-    prefix = ordered.where(F.col("_rest") >= threshold * threshold - 1e-12).select(
-        F.col(key).alias("_a"), "bucket"
+    ordered = unit.join(F.broadcast(stats), "bucket").select(
+        key,
+        "bucket",
+        F.sqrt(F.sum(F.col("_u") * F.col("_u")).over(common_first)).alias("_cs"),
+        F.sum(F.col("_u") * F.col("_max")).over(common_first).alias("_mw"),
     )
+    # A small margin keeps borderline buckets in the probe part despite rounding.
+    probe = ordered.where(F.least("_cs", "_mw") >= threshold - 1e-9).select(F.col(key).alias("_a"), "bucket")
     postings = unit.select(F.col(key).alias("_b"), "bucket")
     cands = (
-        prefix.join(postings, "bucket")
+        probe.join(postings, "bucket")
         .where(F.col("_a") != F.col("_b"))
         .select(F.least("_a", "_b").alias("file_a"), F.greatest("_a", "_b").alias("file_b"))
         .distinct()

@@ -46,9 +46,19 @@ def _remove_by_join(df: DataFrame, key: str, tokens: str, stop_words: DataFrame)
     )
 
 
-def book_tokens(books: DataFrame, stop_words: DataFrame, key: str = "file_name", text: str = "text") -> DataFrame:
-    """Ordered TF-IDF tokens of each book's body: ``key``, tokens."""
-    words = stop_word_list(stop_words)
+def book_tokens(
+    books: DataFrame,
+    stop_words: DataFrame,
+    key: str = "file_name",
+    text: str = "text",
+    words: list[str] | None = None,
+) -> DataFrame:
+    """Ordered TF-IDF tokens of each book's body: ``key``, tokens.
+
+    ``words`` may carry the stop-word list already read from ``stop_words``.
+    """
+    if words is None:
+        words = stop_word_list(stop_words)
     raw = terms(strip_boilerplate(F.col(text)))
     if words is not None:
         return books.select(key, drop_stop_words(raw, words).alias("tokens"))
