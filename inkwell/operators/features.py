@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from inkwell.functions.text import drop_stop_words, strip_boilerplate, terms
+from inkwell.sources.landing import current_books, is_book_path, name_of, newest_versions
 
 NUM_FEATURES = 10000
 
@@ -77,6 +78,35 @@ def hashed_term_counts(tokens: DataFrame, num_features: int = NUM_FEATURES, key:
     )
 
 
+def current_term_counts(
+    files: DataFrame, stop_words: DataFrame, num_features: int = NUM_FEATURES
+) -> DataFrame:
+    """Hashed term counts of current books straight from the landing table.
+
+    Every version of a book path is tokenized and hashed where it is read,
+    and only then is the newest version chosen, so the shuffle by path
+    carries sparse term vectors (at most ``num_features`` entries) instead
+    of whole texts. Returns file_name, bucket, tf like
+    :func:`hashed_term_counts`.
+    """
+    words = stop_word_list(stop_words)
+    if words is None:
+        return hashed_term_counts(book_tokens(current_books(files), stop_words), num_features)
+    tokens = drop_stop_words(terms(strip_boilerplate(F.col("content"))), words)
+    keyed = files.where(is_book_path("path")).select(
+        "path", "modified_at", "landed_at", (F.col("content") != "").alias("_has_text"), tokens.alias("tokens")
+    )
+    hashed = HashingTF(inputCol="tokens", outputCol="_tf", numFeatures=num_features).transform(keyed)
+    vec = F.unwrap_udt("_tf")
+    flat = hashed.select(
+        "path", "modified_at", "landed_at", "_has_text", vec.indices.alias("_b"), vec.values.alias("_v")
+    )
+    newest = newest_versions(flat, ["_has_text", "_b", "_v"]).where("_has_text")
+    return newest.select(
+        name_of("path").alias("file_name"), F.inline(F.arrays_zip(F.col("_b").alias("bucket"), F.col("_v").alias("tf")))
+    ).select("file_name", F.col("bucket").cast("int"), F.col("tf").cast("bigint"))
+
+
 def book_count(books: DataFrame) -> Column:
     """Number of books as a scalar-subquery column."""
     return books.agg(F.count(F.lit(1))).scalar()

@@ -25,10 +25,19 @@ def _names(spark: SparkSession, folder: str) -> DataFrame:
     return landing.current_book_names(tables.ebook_files(spark, folder))
 
 
+def _counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Hashed term counts of current books, hashed before the version shuffle."""
+    return T.current_term_counts(tables.ebook_files(spark, folder), _stop(spark, folder))
+
+
+def _corpus_weights(spark: SparkSession, folder: str) -> DataFrame:
+    counts = _counts(spark, folder)
+    return T.tfidf_weights(counts, T.idf_weights(counts, T.book_count(_names(spark, folder))))
+
+
 def _weights(spark: SparkSession, folder: str) -> DataFrame:
     """Whole-corpus TF-IDF weights, checkpointed for jobs that read them several times."""
-    weights = T.corpus_tfidf(_books(spark, folder), _stop(spark, folder), names=_names(spark, folder))
-    return cut_lineage(weights)
+    return cut_lineage(_corpus_weights(spark, folder))
 
 
 def _stop(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,18 +56,17 @@ def book_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
 def hashed_term_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Term counts per hash bucket: file_name, bucket, tf."""
-    return T.hashed_term_counts(book_tokens(spark, folder))
+    return _counts(spark, folder)
 
 
 def idf_weights(spark: SparkSession, folder: str) -> DataFrame:
     """IDF of every occurring bucket over the whole corpus: bucket, doc_freq, idf."""
-    counts = T.hashed_term_counts(T.book_tokens(_books(spark, folder), _stop(spark, folder)))
-    return T.idf_weights(counts, T.book_count(_names(spark, folder)))
+    return T.idf_weights(_counts(spark, folder), T.book_count(_names(spark, folder)))
 
 
 def tfidf_weights(spark: SparkSession, folder: str) -> DataFrame:
     """TF-IDF weights of every current book: file_name, bucket, weight."""
-    return T.corpus_tfidf(_books(spark, folder), _stop(spark, folder), names=_names(spark, folder))
+    return _corpus_weights(spark, folder)
 
 
 def target_vector(spark: SparkSession, folder: str, target: str = TARGET) -> DataFrame:
@@ -69,7 +77,7 @@ def target_vector(spark: SparkSession, folder: str, target: str = TARGET) -> Dat
 
 def fit_idf_model(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Fit the IDF model of all buckets, save it as a table and return it."""
-    counts = T.hashed_term_counts(T.book_tokens(_books(spark, folder), _stop(spark, folder)))
+    counts = _counts(spark, folder)
     target = output or fresh_folder(spark, "idf_model")
     sinks.write_table(T.fit_idf_model(counts, T.book_count(_names(spark, folder))), target)
     return spark.read.parquet(target)
