@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from inkwell.functions.text import strip_boilerplate
+from inkwell.operators.knn import pairs_above
+from inkwell.session import cut_lineage
 
 
 def exact_duplicate_books(books: DataFrame) -> DataFrame:
@@ -31,7 +33,13 @@ def exact_duplicate_books(books: DataFrame) -> DataFrame:
     return keyed.join(groups, ["_h", "_n"]).select("file_name", "group_id", "group_size")
 
 
-def cosine_pairs(weights: DataFrame, threshold: float = 0.9, key: str = "file_name") -> DataFrame:
+def cosine_pairs(
+    weights: DataFrame,
+    threshold: float = 0.9,
+    key: str = "file_name",
+    books: DataFrame | None = None,
+    dense_share: float = 0.25,
+) -> DataFrame:
     """All unordered pairs with cosine >= threshold: file_a < file_b, score.
 
     ``weights`` is (key, bucket, weight) with non-negative weights. Books
@@ -45,6 +53,11 @@ def cosine_pairs(weights: DataFrame, threshold: float = 0.9, key: str = "file_na
     threshold must then share a bucket of P, so only books found through
     their probe buckets are verified. The bucket statistics have one row
     per bucket, so they are broadcast.
+
+    When ``books`` is given and the candidates exceed ``dense_share`` of all
+    pairs (a corpus whose books all share rare words), verifying them one
+    by one costs more than scoring every pair, so blocked matrix products
+    score the pairs instead; both ways are exact.
     """
     w = weights.where(F.col("weight") > 0)
     norms = w.groupBy(key).agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("_norm"))
@@ -68,6 +81,11 @@ def cosine_pairs(weights: DataFrame, threshold: float = 0.9, key: str = "file_na
         .select(F.least("_a", "_b").alias("file_a"), F.greatest("_a", "_b").alias("file_b"))
         .distinct()
     )
+    if books is not None:
+        cands = cut_lineage(cands)
+        n_books = books.count()
+        if cands.count() > dense_share * n_books * (n_books - 1) / 2:
+            return pairs_above(weights, books, threshold)
     ua = unit.select(F.col(key).alias("file_a"), "bucket", F.col("_u").alias("_ua"))
     ub = unit.select(F.col(key).alias("file_b"), "bucket", F.col("_u").alias("_ub"))
     dots = (

@@ -23,18 +23,20 @@ from inkwell.operators.features import NUM_FEATURES
 SCORE_DECIMALS = 12
 
 
-def top_similar_all(
+def _block_products(
     weights: DataFrame,
     books: DataFrame,
-    k: int = 5,
-    block_size: int = 256,
-    num_features: int = NUM_FEATURES,
-    key: str = "file_name",
+    k: int | None,
+    threshold: float | None,
+    block_size: int,
+    num_features: int,
+    key: str,
 ) -> DataFrame:
-    """For every book its ``k`` most similar other books: file_name, rank, other, score.
+    """Blocked cosine products: per book its k best partners, or all pairs above a threshold.
 
-    Books without weight (zero norm) score 0.0 with every book and still get
-    their ``k`` partners, chosen by name.
+    Returns (key, other, score). With ``k`` each book gets its k best
+    partners from every block pair; with ``threshold`` every ordered pair
+    (book, other) with book < other and score >= threshold is emitted once.
     """
     w = weights.where(F.col("weight") != 0)
     norms = w.groupBy(key).agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("_norm"))
@@ -83,6 +85,12 @@ def top_similar_all(
             if len(dst) == 0:
                 return
             scores = np.round(scores, SCORE_DECIMALS)
+            if threshold is not None:
+                rows, cols = np.nonzero(scores >= threshold)
+                keep = src[rows] < dst[cols]
+                rows, cols = rows[keep], cols[keep]
+                out.append(pd.DataFrame({key: src[rows], "other": dst[cols], "score": scores[rows, cols]}))
+                return
             for r, name in enumerate(src):
                 s = scores[r]
                 mask = dst != name
@@ -100,10 +108,41 @@ def top_similar_all(
             return pd.DataFrame({key: [], "other": [], "score": []})
         return pd.concat(out, ignore_index=True)
 
-    partial = parts.groupBy("_i", "_j").applyInPandas(best_partners, f"{key} string, other string, score double")
+    return parts.groupBy("_i", "_j").applyInPandas(best_partners, f"{key} string, other string, score double")
+
+
+def top_similar_all(
+    weights: DataFrame,
+    books: DataFrame,
+    k: int = 5,
+    block_size: int = 256,
+    num_features: int = NUM_FEATURES,
+    key: str = "file_name",
+) -> DataFrame:
+    """For every book its ``k`` most similar other books: file_name, rank, other, score.
+
+    Books without weight (zero norm) score 0.0 with every book and still get
+    their ``k`` partners, chosen by name.
+    """
+    partial = _block_products(weights, books, k, None, block_size, num_features, key)
     rank = F.row_number().over(Window.partitionBy(key).orderBy(F.desc("score"), F.asc("other")))
     return (
         partial.select(key, "other", "score", rank.alias("rank"))
         .where(F.col("rank") <= k)
         .select(key, F.col("rank").cast("int"), "other", F.least("score", F.lit(1.0)).alias("score"))
     )
+
+
+def pairs_above(
+    weights: DataFrame,
+    books: DataFrame,
+    threshold: float,
+    block_size: int = 256,
+    num_features: int = NUM_FEATURES,
+    key: str = "file_name",
+) -> DataFrame:
+    """Every unordered pair with cosine >= threshold: file_a < file_b, score (blocked products)."""
+    found = _block_products(weights, books, None, threshold, block_size, num_features, key)
+    return found.select(
+        F.col(key).alias("file_a"), F.col("other").alias("file_b"), F.least("score", F.lit(1.0)).alias("score")
+    )

@@ -187,7 +187,7 @@ def exact_duplicate_books(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicate_pairs(spark: SparkSession, folder: str, threshold: float = 0.9) -> DataFrame:
     """Every pair of books with TF-IDF cosine at least ``threshold`` (exact)."""
-    return D.cosine_pairs(_weights(spark, folder), threshold)
+    return D.cosine_pairs(_weights(spark, folder), threshold, books=cut_lineage(_names(spark, folder)))
 
 
 def lsh_near_duplicate_pairs(spark: SparkSession, folder: str, threshold: float = 0.8) -> DataFrame:
