@@ -157,7 +157,7 @@ def pagerank(
     damping: float = 0.85,
     tol: float = 1e-9,
     max_iter: int = 300,
-    unroll: int = 10,
+    unroll: int = 4,
 ) -> DataFrame:
     """PageRank of every author on the multigraph: author, pagerank.
 
@@ -210,13 +210,15 @@ def pagerank(
     while done < max_iter:
         current = state
         for _ in range(unroll):
-            contrib = (
-                links.join(current.select(F.col("_key").alias("_src"), "_x"), "_src")
-                .groupBy(F.col("_dst").alias("_key"))
-                .agg(F.sum(F.col("_w") * F.col("_x")).alias("_in"))
+            # One join and one aggregation per step: the constant term joins
+            # the contributions as rows of its own.
+            passed = links.join(current.select(F.col("_key").alias("_src"), "_x"), "_src").select(
+                F.col("_dst").alias("_key"), (F.col("_w") * F.col("_x")).alias("_v")
             )
-            current = consts.join(contrib, "_key", "left").select(
-                "_key", (F.col("_c") + F.coalesce("_in", F.lit(0.0))).alias("_x")
+            current = (
+                passed.unionByName(consts.select("_key", F.col("_c").alias("_v")))
+                .groupBy("_key")
+                .agg(F.sum("_v").alias("_x"))
             )
         current = cut_lineage(current)
         done += unroll

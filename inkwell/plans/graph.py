@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from inkwell.operators import graph as G
 from inkwell.operators.metadata import book_fields
+from inkwell.session import cut_lineage
 from inkwell.sources import tables
 
 WINDOWS = list(range(0, 11))
@@ -56,14 +57,18 @@ def mutual_influence_pairs(spark: SparkSession, folder: str) -> DataFrame:
     return G.mutual_influence_pairs(distinct_influence_edges(spark, folder))
 
 
+def _graph(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Author-years and distinct edge pairs, checkpointed for iterative jobs that reread them."""
+    ay = cut_lineage(author_years(spark, folder))
+    return ay, cut_lineage(G.distinct_influence_edges(G.influence_edges(ay)))
+
+
 def author_pagerank(spark: SparkSession, folder: str) -> DataFrame:
-    ay = author_years(spark, folder)
-    return G.pagerank(ay, G.distinct_influence_edges(G.influence_edges(ay)))
+    return G.pagerank(*_graph(spark, folder))
 
 
 def author_components(spark: SparkSession, folder: str) -> DataFrame:
-    ay = author_years(spark, folder)
-    return G.connected_components(ay, G.distinct_influence_edges(G.influence_edges(ay)))
+    return G.connected_components(*_graph(spark, folder))
 
 
 def approx_distinct_authors_per_year(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
