@@ -1,4 +1,4 @@
-"""Column functions on small hand-made inputs."""
+"""Column functions on small inputs made up for the tests (header lines, markers, words)."""
 
 from __future__ import annotations
 

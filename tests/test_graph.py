@@ -1,4 +1,7 @@
-"""Influence graph: band join, degrees without edges, PageRank and components."""
+"""Influence graph: band join, degrees without edges, PageRank and components.
+
+Author names and years here are made up for the tests.
+"""
 
 from __future__ import annotations
 

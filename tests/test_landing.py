@@ -15,6 +15,7 @@ def t(day, hour=0):
 
 
 def files(spark):
+    # File versions made up for the test.
     rows = [
         (ROOT + "1.txt", t(1), 5, "old", t(2)),
         (ROOT + "1.txt", t(3), 5, "new", t(9)),          # newer version lands late

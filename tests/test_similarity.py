@@ -20,6 +20,7 @@ def stop(spark, sf001):
 
 
 def corpus(spark, rows):
+    # Texts passed here are made up for the tests.
     return spark.createDataFrame(rows, "file_name string, text string")
 
 
