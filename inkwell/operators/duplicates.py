@@ -21,10 +21,19 @@ from inkwell.operators.knn import pairs_above
 from inkwell.session import cut_lineage
 
 
-def exact_duplicate_books(books: DataFrame) -> DataFrame:
-    """Books whose stripped bodies are identical: file_name, group_id, group_size."""
-    body = strip_boilerplate(F.col("text"))
-    keyed = books.select("file_name", F.sha2(body, 256).alias("_h"), F.length(body).alias("_n"))
+def body_digest_columns(text: str = "text") -> dict:
+    """SHA-256 digest and length of the stripped body, the key of exact duplicates."""
+    body = strip_boilerplate(F.col(text))
+    return {"_h": F.sha2(body, 256), "_n": F.length(body)}
+
+
+def exact_duplicate_books(keyed: DataFrame) -> DataFrame:
+    """Books whose stripped bodies are identical: file_name, group_id, group_size.
+
+    ``keyed`` holds file_name and the body digest columns ``_h`` and ``_n``
+    (see :func:`body_digest_columns`), which can be computed per file version
+    before the newest one is chosen.
+    """
     groups = (
         keyed.groupBy("_h", "_n")
         .agg(F.min("file_name").alias("group_id"), F.count(F.lit(1)).alias("group_size"))

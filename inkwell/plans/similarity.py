@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from inkwell.functions.text import strip_boilerplate
+from inkwell.functions.text import drop_stop_words, strip_boilerplate, terms
 from inkwell.operators import duplicates as D
 from inkwell.operators import features as T
 from inkwell.operators import knn as K
@@ -145,8 +145,19 @@ def document_frequency(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def vocabulary_size_per_book(spark: SparkSession, folder: str) -> DataFrame:
-    """Per book: terms, distinct terms and empty tokens."""
-    return T.vocabulary_size(book_tokens(spark, folder))
+    """Per book: terms, distinct terms and empty tokens, counted per file version before the shuffle."""
+    words = T.stop_word_list(_stop(spark, folder))
+    if words is None:
+        return T.vocabulary_size(book_tokens(spark, folder))
+    tokens = drop_stop_words(terms(strip_boilerplate(F.col("content"))), words)
+    kept = F.filter(tokens, lambda t: t != "")
+    sizes = {
+        "n_tokens": F.size(kept).cast("bigint"),
+        "n_distinct": F.size(F.array_distinct(kept)).cast("bigint"),
+        "n_empty": (F.size(tokens) - F.size(kept)).cast("bigint"),
+    }
+    fields = book_fields(tables.ebook_files(spark, folder), [], sizes)
+    return fields.select("file_name", "n_tokens", "n_distinct", "n_empty")
 
 
 def keywords_per_book(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
@@ -182,7 +193,9 @@ def top_words_per_language(spark: SparkSession, folder: str, k: int = 20) -> Dat
 
 def exact_duplicate_books(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of current books with identical stripped bodies."""
-    return D.exact_duplicate_books(_books(spark, folder))
+    digests = {k: v for k, v in D.body_digest_columns("content").items()}
+    keyed = book_fields(tables.ebook_files(spark, folder), [], digests)
+    return D.exact_duplicate_books(keyed)
 
 
 def near_duplicate_pairs(spark: SparkSession, folder: str, threshold: float = 0.9) -> DataFrame:
