@@ -8,8 +8,11 @@ years. Degrees count those edge rows.
 The edge list is produced with a bucketed equi-join instead of a theta join:
 with width = window + 1, a partner's year bucket is the influencer's bucket
 or the next one, so the left side is listed under both buckets and each pair
-meets exactly once. Degrees never build edges at all: they come from a
-per-year histogram of author-years, which keeps them linear in the input.
+meets exactly once. Year buckets are few, so each bucket is further cut
+into slices by a hash of the influenced author-year, and the influencer side
+is listed once per slice: a crowded bucket then spreads over many tasks
+instead of one. Degrees never build edges at all: they come from a per-year
+histogram of author-years, which keeps them linear in the input.
 """
 
 from __future__ import annotations
@@ -21,6 +24,10 @@ from inkwell.session import cut_lineage
 
 INFLUENCE_WINDOW = 5
 
+# Slices per year bucket in the edge join; the influencer side grows by this
+# factor, the edge output (quadratic per bucket) does not.
+EDGE_SLICES = 16
+
 
 def author_years(fields: DataFrame) -> DataFrame:
     """Distinct (author, year) of books with an author and a lenient year."""
@@ -31,7 +38,7 @@ def author_years(fields: DataFrame) -> DataFrame:
     )
 
 
-def influence_edges(ay: DataFrame, window: int = INFLUENCE_WINDOW) -> DataFrame:
+def influence_edges(ay: DataFrame, window: int = INFLUENCE_WINDOW, slices: int = EDGE_SLICES) -> DataFrame:
     """Every edge row: influencer, influenced (duplicates kept, no self-loops)."""
     width = window + 1
     bucket = F.floor(F.col("year") / width)
@@ -39,11 +46,16 @@ def influence_edges(ay: DataFrame, window: int = INFLUENCE_WINDOW) -> DataFrame:
         F.col("author").alias("influencer"),
         F.col("year").alias("_ya"),
         F.explode(F.array(bucket, bucket + 1)).alias("_g"),
+    ).select("*", F.explode(F.sequence(F.lit(0), F.lit(slices - 1))).alias("_s"))
+    right = ay.select(
+        F.col("author").alias("influenced"),
+        F.col("year").alias("_yb"),
+        bucket.alias("_g"),
+        F.pmod(F.xxhash64("author", "year"), F.lit(slices)).cast("int").alias("_s"),
     )
-    right = ay.select(F.col("author").alias("influenced"), F.col("year").alias("_yb"), bucket.alias("_g"))
     gap = F.col("_yb") - F.col("_ya")
     return (
-        left.join(right, "_g")
+        left.join(right, ["_g", "_s"])
         .where((F.col("influencer") != F.col("influenced")) & (gap >= 0) & (gap <= window))
         .select("influencer", "influenced")
     )
