@@ -61,27 +61,33 @@ def influence_edges(ay: DataFrame, window: int = INFLUENCE_WINDOW, slices: int =
     )
 
 
-def degrees_by_window(ay: DataFrame, windows: list[int]) -> DataFrame:
-    """In- and out-degree of every author for each window: window, author, in_degree, out_degree.
+def _partners_by_offset(ay: DataFrame, reach: int) -> DataFrame:
+    """author, year, _d, _p: how many other author-years lie at year + _d, |_d| <= reach.
 
-    For an author-year (a, y) and offset d, the partners at year y + d are the
-    histogram count at y + d minus a itself when a also has that year. The
-    out-degree for window w sums offsets 0..w, the in-degree offsets -w..0.
-    The histogram has one row per distinct four-digit year, at most 10,000,
-    so it is broadcast. Authors without edges in a window are left out.
+    The partners of (a, y) at offset d are the histogram count at y + d minus
+    a itself when a also has that year. The histogram has one row per
+    distinct four-digit year, at most 10,000, so it is broadcast.
     """
-    top = max(windows)
     hist = ay.groupBy("year").agg(F.count(F.lit(1)).alias("_n")).select(F.col("year").alias("_y2"), "_n")
     shifted = ay.select(
-        "author", "year", F.explode(F.sequence(F.lit(-top), F.lit(top))).alias("_d")
+        "author", "year", F.explode(F.sequence(F.lit(-reach), F.lit(reach))).alias("_d")
     ).withColumn("_y2", F.col("year") + F.col("_d"))
     with_hist = shifted.join(F.broadcast(hist), "_y2")
     own = ay.select(F.col("author").alias("_a2"), F.col("year").alias("_y2"), F.lit(1).alias("_own"))
+    return with_hist.join(own, (with_hist["author"] == own["_a2"]) & (with_hist["_y2"] == own["_y2"]), "left").select(
+        "author", "year", "_d", (F.col("_n") - F.coalesce("_own", F.lit(0))).alias("_p")
+    )
+
+
+def degrees_by_window(ay: DataFrame, windows: list[int]) -> DataFrame:
+    """In- and out-degree of every author for each window: window, author, in_degree, out_degree.
+
+    The out-degree for window w sums the partners at offsets 0..w, the
+    in-degree those at offsets -w..0. Authors without edges in a window are
+    left out.
+    """
     partners = (
-        with_hist.join(own, (with_hist["author"] == own["_a2"]) & (with_hist["_y2"] == own["_y2"]), "left")
-        .select("author", "_d", (F.col("_n") - F.coalesce("_own", F.lit(0))).alias("_p"))
-        .groupBy("author", "_d")
-        .agg(F.sum("_p").alias("_p"))
+        _partners_by_offset(ay, max(windows)).groupBy("author", "_d").agg(F.sum("_p").alias("_p"))
     )
     wins = F.array(*[F.lit(w) for w in sorted(set(windows))])
     spread = partners.select(
@@ -99,6 +105,24 @@ def degrees_by_window(ay: DataFrame, windows: list[int]) -> DataFrame:
     )
 
 
+def degrees_by_decade(ay: DataFrame, window: int = INFLUENCE_WINDOW) -> DataFrame:
+    """Influence degrees split by the decade of the author's own release year.
+
+    Returns author, decade, in_degree, out_degree: out_degree counts the
+    edge rows leaving the author's years in that decade, in_degree those
+    arriving at them. Summed over decades they give the author's degrees.
+    Rows without edges are left out.
+    """
+    decade = (F.floor(F.col("year") / 10) * 10).cast("int").alias("decade")
+    result = _partners_by_offset(ay, window).groupBy("author", decade).agg(
+        F.sum(F.when(F.col("_d") <= 0, F.col("_p")).otherwise(0)).cast("bigint").alias("in_degree"),
+        F.sum(F.when(F.col("_d") >= 0, F.col("_p")).otherwise(0)).cast("bigint").alias("out_degree"),
+    )
+    return result.where((F.col("in_degree") > 0) | (F.col("out_degree") > 0)).select(
+        "author", "decade", "in_degree", "out_degree"
+    )
+
+
 def author_degrees(ay: DataFrame, window: int = INFLUENCE_WINDOW) -> DataFrame:
     """author, in_degree, out_degree for one window; authors without edges absent."""
     return degrees_by_window(ay, [window]).drop("window")

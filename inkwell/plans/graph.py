@@ -45,6 +45,11 @@ def degree_by_window(spark: SparkSession, folder: str) -> DataFrame:
     return G.degrees_by_window(author_years(spark, folder), WINDOWS)
 
 
+def author_influence_over_time(spark: SparkSession, folder: str) -> DataFrame:
+    """In- and out-degrees of every author per decade of their release years."""
+    return G.degrees_by_decade(author_years(spark, folder))
+
+
 def distinct_influence_edges(spark: SparkSession, folder: str) -> DataFrame:
     return G.distinct_influence_edges(influence_edges(spark, folder))
 

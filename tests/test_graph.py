@@ -67,6 +67,25 @@ def test_degrees_by_window_grow(spark):
         assert {k: v for k, v in got.items() if k[0] == w} == want
 
 
+def test_degrees_by_decade_match_brute_force(spark):
+    # decade edges: 2009/2010 straddle a boundary, 1999 and 2004 cross one too
+    rows = [("a", 1999), ("b", 2004), ("a", 2009), ("b", 2010), ("c", 2010), ("c", 2013), ("d", 2030)]
+    ay = spark.createDataFrame(rows, AY)
+    ins, outs = Counter(), Counter()
+    for a, ya in rows:
+        for b, yb in rows:
+            if a != b and 0 <= yb - ya <= 5:
+                outs[(a, ya // 10 * 10)] += 1
+                ins[(b, yb // 10 * 10)] += 1
+    want = {k: (ins.get(k, 0), outs.get(k, 0)) for k in set(ins) | set(outs)}
+    got = {(r.author, r.decade): (r.in_degree, r.out_degree) for r in G.degrees_by_decade(ay).collect()}
+    assert got == want
+    totals = {r.author: (r.in_degree, r.out_degree) for r in G.author_degrees(ay).collect()}
+    for author, (i, o) in totals.items():
+        assert sum(v[0] for k, v in got.items() if k[0] == author) == i
+        assert sum(v[1] for k, v in got.items() if k[0] == author) == o
+
+
 def test_pagerank_matches_dense_solution(spark):
     rows = [("a", 2000), ("b", 2001), ("c", 2003), ("d", 2009), ("e", 2030), ("a", 2008)]
     ay = spark.createDataFrame(rows, AY)
