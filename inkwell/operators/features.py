@@ -78,20 +78,24 @@ def hashed_term_counts(tokens: DataFrame, num_features: int = NUM_FEATURES, key:
     )
 
 
-def current_term_counts(
+def current_term_vectors(
     files: DataFrame, stop_words: DataFrame, num_features: int = NUM_FEATURES
 ) -> DataFrame:
-    """Hashed term counts of current books straight from the landing table.
-
-    Every version of a book path is tokenized and hashed where it is read,
-    and only then is the newest version chosen, so the shuffle by path
-    carries sparse term vectors (at most ``num_features`` entries) instead
-    of whole texts. Returns file_name, bucket, tf like
-    :func:`hashed_term_counts`.
+    """Sparse hashed term counts of current books straight from the landing table.
+
+    Returns one row per current book: file_name, bucket (indices) and tf
+    (counts). Books without terms keep a row with empty arrays, so the row
+    count is the book count. Every version of a book path is tokenized and
+    hashed where it is read, and only then is the newest version chosen, so
+    the shuffle by path carries sparse term vectors (at most
+    ``num_features`` entries) instead of whole texts.
     """
     words = stop_word_list(stop_words)
     if words is None:
-        return hashed_term_counts(book_tokens(current_books(files), stop_words), num_features)
+        tokens = book_tokens(current_books(files), stop_words)
+        hashed = HashingTF(inputCol="tokens", outputCol="_tf", numFeatures=num_features).transform(tokens)
+        vec = F.unwrap_udt("_tf")
+        return hashed.select("file_name", vec.indices.alias("bucket"), vec.values.alias("tf"))
     tokens = drop_stop_words(terms(strip_boilerplate(F.col("content"))), words)
     keyed = files.where(is_book_path("path")).select(
         "path", "modified_at", "landed_at", (F.col("content") != "").alias("_has_text"), tokens.alias("tokens")
@@ -102,9 +106,21 @@ def current_term_counts(
         "path", "modified_at", "landed_at", "_has_text", vec.indices.alias("_b"), vec.values.alias("_v")
     )
     newest = newest_versions(flat, ["_has_text", "_b", "_v"]).where("_has_text")
-    return newest.select(
-        name_of("path").alias("file_name"), F.inline(F.arrays_zip(F.col("_b").alias("bucket"), F.col("_v").alias("tf")))
-    ).select("file_name", F.col("bucket").cast("int"), F.col("tf").cast("bigint"))
+    return newest.select(name_of("path").alias("file_name"), F.col("_b").alias("bucket"), F.col("_v").alias("tf"))
+
+
+def explode_term_vectors(vectors: DataFrame) -> DataFrame:
+    """file_name, bucket, tf rows of sparse term vectors; empty vectors give no rows."""
+    return vectors.select("file_name", F.inline(F.arrays_zip("bucket", "tf"))).select(
+        "file_name", F.col("bucket").cast("int"), F.col("tf").cast("bigint")
+    )
+
+
+def current_term_counts(
+    files: DataFrame, stop_words: DataFrame, num_features: int = NUM_FEATURES
+) -> DataFrame:
+    """Hashed term counts of current books: file_name, bucket, tf like :func:`hashed_term_counts`."""
+    return explode_term_vectors(current_term_vectors(files, stop_words, num_features))
 
 
 def book_count(books: DataFrame) -> Column:

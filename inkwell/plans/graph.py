@@ -18,13 +18,23 @@ def author_years(spark: SparkSession, folder: str) -> DataFrame:
     return G.author_years(book_fields(tables.ebook_files(spark, folder), ["author", "year"]))
 
 
+def _author_years(spark: SparkSession, folder: str) -> DataFrame:
+    """Author-years checkpointed once for jobs that read them several times.
+
+    Edges join author-years with themselves and degrees join them with their
+    own histogram; without the checkpoint each use would scan the book texts
+    and run the header expressions again.
+    """
+    return cut_lineage(author_years(spark, folder))
+
+
 def influence_edges(spark: SparkSession, folder: str, window: int = G.INFLUENCE_WINDOW) -> DataFrame:
     """Every edge row of the influence multigraph."""
-    return G.influence_edges(author_years(spark, folder), window)
+    return G.influence_edges(_author_years(spark, folder), window)
 
 
 def author_degrees(spark: SparkSession, folder: str, window: int = G.INFLUENCE_WINDOW) -> DataFrame:
-    return G.author_degrees(author_years(spark, folder), window)
+    return G.author_degrees(_author_years(spark, folder), window)
 
 
 def in_degree(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,12 +52,12 @@ def influence_degree_job(spark: SparkSession, folder: str, k: int = 5) -> DataFr
 
 def degree_by_window(spark: SparkSession, folder: str) -> DataFrame:
     """In- and out-degrees of every author for windows 0..10."""
-    return G.degrees_by_window(author_years(spark, folder), WINDOWS)
+    return G.degrees_by_window(_author_years(spark, folder), WINDOWS)
 
 
 def author_influence_over_time(spark: SparkSession, folder: str) -> DataFrame:
     """In- and out-degrees of every author per decade of their release years."""
-    return G.degrees_by_decade(author_years(spark, folder))
+    return G.degrees_by_decade(_author_years(spark, folder))
 
 
 def distinct_influence_edges(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,7 +74,7 @@ def mutual_influence_pairs(spark: SparkSession, folder: str) -> DataFrame:
 
 def _graph(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     """Author-years and distinct edge pairs, checkpointed for iterative jobs that reread them."""
-    ay = cut_lineage(author_years(spark, folder))
+    ay = _author_years(spark, folder)
     return ay, cut_lineage(G.distinct_influence_edges(G.influence_edges(ay)))
 
 

@@ -30,14 +30,24 @@ def _counts(spark: SparkSession, folder: str) -> DataFrame:
     return T.current_term_counts(tables.ebook_files(spark, folder), _stop(spark, folder))
 
 
-def _corpus_weights(spark: SparkSession, folder: str) -> DataFrame:
-    counts = _counts(spark, folder)
-    return T.tfidf_weights(counts, T.idf_weights(counts, T.book_count(_names(spark, folder))))
+def _vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Sparse term vectors, one checkpointed row per current book.
 
+    TF-IDF jobs take both the term counts and the book count from it, so the
+    book texts are scanned once.
+    """
+    return cut_lineage(T.current_term_vectors(tables.ebook_files(spark, folder), _stop(spark, folder)))
 
-def _weights(spark: SparkSession, folder: str) -> DataFrame:
+
+def _corpus_weights(spark: SparkSession, folder: str, vectors: DataFrame | None = None) -> DataFrame:
+    vectors = _vectors(spark, folder) if vectors is None else vectors
+    counts = T.explode_term_vectors(vectors)
+    return T.tfidf_weights(counts, T.idf_weights(counts, T.book_count(vectors)))
+
+
+def _weights(spark: SparkSession, folder: str, vectors: DataFrame | None = None) -> DataFrame:
     """Whole-corpus TF-IDF weights, checkpointed for jobs that read them several times."""
-    return cut_lineage(_corpus_weights(spark, folder))
+    return cut_lineage(_corpus_weights(spark, folder, vectors))
 
 
 def _stop(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,7 +71,8 @@ def hashed_term_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def idf_weights(spark: SparkSession, folder: str) -> DataFrame:
     """IDF of every occurring bucket over the whole corpus: bucket, doc_freq, idf."""
-    return T.idf_weights(_counts(spark, folder), T.book_count(_names(spark, folder)))
+    vectors = _vectors(spark, folder)
+    return T.idf_weights(T.explode_term_vectors(vectors), T.book_count(vectors))
 
 
 def tfidf_weights(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,15 +82,16 @@ def tfidf_weights(spark: SparkSession, folder: str) -> DataFrame:
 
 def target_vector(spark: SparkSession, folder: str, target: str = TARGET) -> DataFrame:
     """The target book's TF-IDF vector: bucket, weight. Fails when the target is missing."""
-    S.require_book(_names(spark, folder), target)
-    return S.target_vector(tfidf_weights(spark, folder), target)
+    vectors = _vectors(spark, folder)
+    S.require_book(vectors, target)
+    return S.target_vector(_corpus_weights(spark, folder, vectors), target)
 
 
 def fit_idf_model(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Fit the IDF model of all buckets, save it as a table and return it."""
-    counts = _counts(spark, folder)
+    vectors = _vectors(spark, folder)
     target = output or fresh_folder(spark, "idf_model")
-    sinks.write_table(T.fit_idf_model(counts, T.book_count(_names(spark, folder))), target)
+    sinks.write_table(T.fit_idf_model(T.explode_term_vectors(vectors), T.book_count(vectors)), target)
     return spark.read.parquet(target)
 
 
@@ -105,9 +117,9 @@ def subset_similarity_job(
 
 def target_scores(spark: SparkSession, folder: str, target: str = TARGET) -> DataFrame:
     """Cosine of every current book other than the target, whole-corpus IDF."""
-    names = _names(spark, folder)
-    S.require_book(names, target)
-    return S.cosine_to_target(_weights(spark, folder), names, target)
+    vectors = _vectors(spark, folder)
+    S.require_book(vectors, target)
+    return S.cosine_to_target(_weights(spark, folder, vectors), vectors.select("file_name"), target)
 
 
 def whole_corpus_similarity(spark: SparkSession, folder: str, target: str = TARGET, k: int = 25) -> DataFrame:
@@ -130,10 +142,11 @@ def batch_similarity_requests(
     spark: SparkSession, folder: str, output: str | None = None, quarantine: str | None = None
 ) -> DataFrame:
     """Answer every valid stored request; invalid ones go to a quarantine table."""
-    names = cut_lineage(_names(spark, folder))
+    vectors = _vectors(spark, folder)
+    names = vectors.select("file_name")
     status = cut_lineage(_request_status(spark, folder, names))
     sinks.write_table(S.invalid_requests(status), quarantine or fresh_folder(spark, "invalid_requests"))
-    answers = S.answer_requests(status, _weights(spark, folder), names)
+    answers = S.answer_requests(status, _weights(spark, folder, vectors), names)
     target = output or fresh_folder(spark, "request_answers")
     sinks.write_table(answers, target)
     return spark.read.parquet(target)
@@ -200,7 +213,8 @@ def exact_duplicate_books(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicate_pairs(spark: SparkSession, folder: str, threshold: float = 0.9) -> DataFrame:
     """Every pair of books with TF-IDF cosine at least ``threshold`` (exact)."""
-    return D.cosine_pairs(_weights(spark, folder), threshold, books=cut_lineage(_names(spark, folder)))
+    vectors = _vectors(spark, folder)
+    return D.cosine_pairs(_weights(spark, folder, vectors), threshold, books=vectors.select("file_name"))
 
 
 def lsh_near_duplicate_pairs(spark: SparkSession, folder: str, threshold: float = 0.8) -> DataFrame:
@@ -215,4 +229,5 @@ def lsh_near_duplicate_pairs(spark: SparkSession, folder: str, threshold: float
 
 def all_books_top_similar(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     """For every current book, its ``k`` most similar other books."""
-    return K.top_similar_all(_weights(spark, folder), cut_lineage(_names(spark, folder)), k)
+    vectors = _vectors(spark, folder)
+    return K.top_similar_all(_weights(spark, folder, vectors), vectors.select("file_name"), k)
