@@ -207,7 +207,8 @@ def top_words_per_language(spark: SparkSession, folder: str, k: int = 20) -> Dat
 def exact_duplicate_books(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of current books with identical stripped bodies."""
     digests = {k: v for k, v in D.body_digest_columns("content").items()}
-    keyed = book_fields(tables.ebook_files(spark, folder), [], digests)
+    # Digests are read twice (group sizes, then members): checkpoint the short rows.
+    keyed = cut_lineage(book_fields(tables.ebook_files(spark, folder), [], digests))
     return D.exact_duplicate_books(keyed)
 
 
