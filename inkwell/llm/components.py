@@ -9,11 +9,10 @@ from inkwell.session import cut_lineage
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """The smallest reachable node of every linked node.
+    """(node, component): the smallest reachable node of every node that reaches a smaller one.
 
     ``links`` has the columns ``a`` and ``b``; direction, repetition and links
-    of a node to itself do not matter. Returns (node, component) for the nodes
-    with a link. Each round hangs every node below the smallest node next to
+    of a node to itself do not matter. Each round hangs every node below the smallest node next to
     it, first towards larger neighbours and then towards smaller ones, until
     all links point straight at the smallest node of their component. Only a
     checksum of the links passes through the driver.

@@ -108,7 +108,6 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     becomes empty. Texts that are null and rows without an id do not change.
     """
     spans = repeated_passages(documents).groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("removed"))
-    cut = F.udf(without)
-    spans = spans.select(F.col("doc_id").alias("cut_id"), "removed")
-    joined = documents.withColumnRenamed("removed", "own_removed").join(spans, F.col("doc_id") == F.col("cut_id"), "left")
-    return joined.withColumn("text", cut("text", "removed")).drop("removed", "cut_id").withColumnRenamed("own_removed", "removed")
+    joined = documents.select("doc_id", F.struct("*").alias("document")).join(spans, "doc_id", "left")
+    text = F.udf(without, "string")("document.text", "removed")
+    return joined.select(F.col("document").withField("text", text).alias("document")).select("document.*")

@@ -68,7 +68,7 @@ def spans(text: Column, kind: str, rule: Rule) -> Column:
 
     def placed(m: Column) -> Column:
         steps = F.transform(m["whole"], lambda w, i: F.length(w) + F.get(m["gaps"], i))
-        return let(steps, lambda s: let(block_sums(s), lambda b: located(m, s, b)))
+        return let(steps, lambda s: let(block_sums(s), lambda b: placed_spans(m, s, b)))
 
     def block_sums(steps: Column) -> Column:
         return F.transform(
@@ -76,7 +76,7 @@ def spans(text: Column, kind: str, rule: Rule) -> Column:
             lambda k: total(F.slice(steps, k * BLOCK + 1, BLOCK)),
         )
 
-    def located(m: Column, steps: Column, blocks: Column) -> Column:
+    def placed_spans(m: Column, steps: Column, blocks: Column) -> Column:
         def span(whole: Column, i: Column) -> Column:
             block = F.floor(i / BLOCK).cast("int")
             end = total(F.slice(blocks, 1, block)) + total(F.slice(steps, block * BLOCK + 1, i % BLOCK + 1))
@@ -129,24 +129,30 @@ def linked_secrets(texts: DataFrame) -> DataFrame:
     return secrets.groupBy("key").agg(F.collect_set("span").alias(LINKED_KIND))
 
 
-def find_secrets(documents: DataFrame) -> DataFrame:
-    """The documents with ``secrets``: all their spans by start, or an empty list.
-
-    Spans count code points, and their end is exclusive. A null text has none,
-    repeated rows are alike, and all columns of the documents stay as they are
-    but for one named ``secrets``, which is replaced.
-    """
-    kept = F.struct(*(F.col(f"`{name}`") for name in documents.columns if name != "secrets")).alias("document")
+def located(documents: DataFrame) -> DataFrame:
+    """(document, found): every row as a struct, and all its secrets by start."""
     text = F.coalesce("text", F.lit(""))
-    keyed = documents.select(kept, F.md5(F.concat_ws(":", "doc_id", text)).alias("key"), text.alias("text"))
+    keyed = documents.select(
+        F.struct("*").alias("document"), F.md5(F.concat_ws(":", "doc_id", text)).alias("key"), text.alias("text")
+    )
     base = F.concat(*(spans(F.col("text"), kind, rule) for kind, rule in BASE_RULES.items()))
     return (
-        keyed.select("document", "key", base.alias("base"))
+        keyed.withColumn("base", base)
         .join(linked_secrets(keyed.select("key", "text")), "key", "left")
-        .select("document.*", by_start(F.concat("base", F.coalesce(LINKED_KIND, F.array().cast(SPANS)))).alias("secrets"))
+        .select("document", by_start(F.concat("base", F.coalesce(LINKED_KIND, F.array().cast(SPANS)))).alias("found"))
     )
 
 
+def find_secrets(documents: DataFrame) -> DataFrame:
+    """The documents with ``secrets``: all their spans by start, or an empty list.
+
+    Spans count code points, and their end is exclusive. A null text has none,
+    and repeated rows are alike. All columns of the documents stay as they are,
+    but one named ``secrets`` is replaced.
+    """
+    return located(documents).select("document.*", "found").drop("secrets").withColumnRenamed("found", "secrets")
+
+
 def masked(text: Column, found: Column) -> Column:
     """The text with every stretch covered by spans (in order of start) replaced by a mask."""
 
@@ -162,8 +168,8 @@ def masked(text: Column, found: Column) -> Column:
 
 def mask_secrets(documents: DataFrame) -> DataFrame:
     """The documents with their secrets masked; a null text stays null."""
-    found = find_secrets(documents).withColumn("text", masked(F.col("text"), F.col("secrets")))
-    return found.select(*(f"`{name}`" for name in documents.columns if name in found.columns and name != "secrets"))
+    text = masked(F.col("document.text"), F.col("found"))
+    return located(documents).select(F.col("document").withField("text", text).alias("document")).select("document.*")
 
 
 def secret_digests(found: DataFrame) -> DataFrame:

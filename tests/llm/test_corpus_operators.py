@@ -34,8 +34,7 @@ def test_connected_components(spark):
     found = dict(map(tuple, components.connected_components(spark.createDataFrame(links, "a bigint, b bigint")).collect()))
     nodes = {n for a, b in links for n in (a, b)}
     plain = plain_components(nodes, links)
-    linked = {n for a, b in links if a != b for n in (a, b)}
-    assert found == {n: plain[n] for n in linked}
+    assert found == {n: low for n, low in plain.items() if n != low}
     assert components.connected_components(spark.createDataFrame([], "a bigint, b bigint")).count() == 0
 
 

@@ -7,14 +7,14 @@ import corpus_pipeline
 from .conftest import prose
 
 
-def test_stages_take_effect(spark, odd_documents, tmp_path):
+def test_stages_take_effect(spark, tmp_path):
     junk = "$$# " * 5
     rows = [(k, prose(k, 100)) for k in range(40)] + [(100 + k, junk + prose(k, 5)) for k in range(5)]
     rows += [(200, prose(3, 100)), (201, prose(60, 50) + ' token = "0123456789abcdef0123"'), (None, prose(70, 100)), (3, None)]
     documents = spark.createDataFrame(rows, "doc_id bigint, text string")
     folder = str(tmp_path)
     documents.write.parquet(f"{folder}/documents.parquet")
-    documents.selectExpr("doc_id", "int(doc_id < 100) as quality", "0 as toxic").where("doc_id is not null").write.parquet(
+    documents.selectExpr("doc_id", "int(doc_id not between 100 and 110) as quality", "0 as toxic").where("doc_id is not null").write.parquet(
         f"{folder}/labels.parquet"
     )
     kept = documents.where("text is not null")
@@ -28,7 +28,8 @@ def test_stages_take_effect(spark, odd_documents, tmp_path):
     assert set(single) == set(good) - {200}
     assert masked[201].endswith(' [SECRET]"') and masked[5] == prose(5, 100)
     packed = corpus_pipeline.run(spark, folder)
-    assert {r.doc_id for r in packed.collect()} == set(single) - ({3} - {r.doc_id for r in packed.collect()})
+    # The table also has a row of document 3 without a text, so that document goes and its copy stays.
+    assert {r.doc_id for r in packed.collect()} == set(single) - {3} | {200}
 
 
 def test_stages_take_odd_and_empty_documents(spark, odd_documents, no_documents, tmp_path):
