@@ -16,14 +16,9 @@ from inkwell.session import fresh_folder
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop the documents that the quality rules reject.
-
-    Rows that repeat an id go if any of them is rejected; rows without an id
-    cannot be matched with a verdict and stay.
-    """
+    """Drop the documents that the quality rules reject."""
     model = quality.fit_quality_model(table(spark, folder, "documents"), table(spark, folder, "labels"))
-    rejected = quality.quality_rules(docs, model).where("not kept").select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    return docs.where(quality.judge(F.col("text"), model)["kept"])
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -113,7 +113,7 @@ def score_documents(documents: DataFrame, target_ids: DataFrame) -> DataFrame:
     chosen = target_ids.select(F.col("doc_id").cast("bigint")).distinct().withColumn("in_target", F.lit(True))
     marked = (
         documents.select(F.col("doc_id").cast("bigint"), "text")
-        .join(chosen, "doc_id", "left")
+        .join(chosen.hint("merge"), "doc_id", "left")
         .select("doc_id", "text", F.coalesce("in_target", F.lit(False)).alias("in_target"))
     )
     models = documents.sparkSession.sparkContext.broadcast(count_grams(marked))

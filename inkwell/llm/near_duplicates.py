@@ -30,6 +30,9 @@ BINS = BANDS * ROWS
 DONORS = np.random.default_rng(7).permuted(np.tile(np.arange(BINS), (BINS, 1)), axis=1)
 #: Documents compared at once with as many others.
 BLOCK = 256
+#: Bits of the map of documents whose whole sets are needed (1 MB).
+SLOTS = 1 << 23
+GRAMS = pa.schema([("doc_id", pa.int64()), ("grams", pa.list_(pa.int64()))])
 
 
 def shingles(text: str, words: int) -> np.ndarray:
@@ -79,14 +82,31 @@ def signatures(documents: DataFrame, words: int) -> DataFrame:
     )
 
 
-def shingle_sets(documents: DataFrame, words: int) -> DataFrame:
-    """(doc_id, grams): the whole shingle set of each document."""
+def shingle_sets(documents: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
+    """(doc_id, grams): the whole shingle set of each document with a wanted id.
 
-    @F.pandas_udf("array<bigint>")
-    def grams(texts: pd.Series) -> pd.Series:
-        return texts.fillna("").map(lambda text: shingles(text, words).astype(np.int64))
+    A bitmap of fixed size sorts out most other documents where they are read,
+    so that their texts are never shuffled. A join then settles the rest.
+    """
+    slot = F.pmod("doc_id", F.lit(SLOTS))
+    marks = (
+        wanted.select(F.floor(slot / 64).alias("word"), (slot % 64).cast("int").alias("bit"))
+        .groupBy("word")
+        .agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits"))
+        .toArrow()
+    )
+    bitmap = np.zeros(SLOTS // 64, np.int64)
+    bitmap[marks["word"]] = marks["bits"]
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        marked = np.unpackbits(bitmap.view(np.uint8), bitorder="little").astype(bool)
+        for batch in batches:
+            found = batch.filter(pa.array(marked[batch.column(0).to_numpy() % SLOTS]))
+            grams = [shingles(text or "", words).astype(np.int64) for text in found.column(1).to_pylist()]
+            yield pa.RecordBatch.from_arrays([found.column(0), pa.array(grams, GRAMS.field(1).type)], schema=GRAMS)
 
-    return documents.select(F.col("doc_id").cast("bigint"), grams("text").alias("grams"))
+    known = documents.select(F.col("doc_id").cast("bigint"), "text")
+    return known.mapInArrow(cut, "doc_id bigint, grams array<bigint>").join(wanted, "doc_id", "left_semi")
 
 
 def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -108,9 +128,7 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     groups = signed.where("n_shingles > 0").groupBy("content").agg(F.min("doc_id").alias("first"), F.first("bands").alias("bands"))
     groups = cut_lineage(groups)
     pairs = cut_lineage(star_pairs(groups))
-    sets = shingle_sets(
-        known.join(pairs.selectExpr("explode(array(hub, member)) as doc_id").distinct(), "doc_id", "left_semi"), words
-    )
+    sets = shingle_sets(known, pairs.selectExpr("explode(array(hub, member)) as doc_id").distinct(), words)
     sets = cut_lineage(sets.groupBy("doc_id").agg(F.max_by("grams", F.size("grams")).alias("grams")))
     checked = cut_lineage(confirmed(pairs, sets, percent))
     links = checked.where("linked").select(F.col("hub").alias("a"), F.col("member").alias("b"))
@@ -125,10 +143,19 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
 
 
 def star_pairs(groups: DataFrame) -> DataFrame:
-    """Distinct (hub, member): every member of a bucket with the bucket's smallest id."""
+    """Distinct (hub, member): every member of a bucket with the bucket's hub.
+
+    The hub is the member with the most company over all its buckets, so that
+    the buckets of a group of copies mostly agree on the copy closest to all
+    others. The smallest id wins a tie.
+    """
     buckets = groups.select(F.col("first").alias("member"), F.explode("bands").alias("band"))
-    hubs = buckets.groupBy("band").agg(F.min("member").alias("hub"), F.count("*").alias("size")).where("size > 1")
-    return buckets.join(hubs, "band").where("member <> hub").select("hub", "member").distinct()
+    sizes = buckets.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
+    shared = cut_lineage(buckets.join(sizes, "band"))
+    company = shared.groupBy("member").agg(F.sum("size").alias("company"))
+    ranked = shared.join(company, "member").select("band", "member", F.struct("company", (-F.col("member")).alias("order")).alias("rank"))
+    hubs = ranked.groupBy("band").agg((-F.max("rank")["order"]).alias("hub"))
+    return shared.join(hubs, "band").where("member <> hub").select("hub", "member").distinct()
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:

@@ -7,14 +7,13 @@ see. Documents are scored in Arrow batches against a fixed probability.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
+import pandas as pd
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import Vectors, VectorUDT
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from inkwell.llm.hashing import gram_hashes, word_hashes
@@ -30,10 +29,11 @@ CHARACTER_GRAMS = (2, 4)
 BUCKET_BITS = 14
 MIN_PROBABILITY = 0.5
 
-SCHEMA = (
-    "doc_id bigint, n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint,"
+VERDICT = (
+    "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint,"
     " n_repeat_words bigint, base_failed boolean, probability double, kept boolean"
 )
+COLUMNS = [column.split()[0] for column in VERDICT.split(",")]
 
 
 class QualityModel(NamedTuple):
@@ -142,6 +142,24 @@ def fit_quality_model(
     )
 
 
+def judge(text: Column, model: QualityModel | None, min_probability: float = MIN_PROBABILITY) -> Column:
+    """Measures and verdict of a text as a struct; see ``quality_rules``."""
+
+    @F.pandas_udf(VERDICT)
+    def score(texts: pd.Series) -> pd.DataFrame:
+        rows = []
+        for text in texts.fillna(""):
+            raw = text.encode()
+            row = text_measures(text, raw)
+            failed = row["n_words"] < MIN_WORDS or 100 * row["n_repeat_words"] > MAX_REPEAT_PERCENT * row["n_words"]
+            chance = None if failed or model is None else model.probability(raw)
+            kept = not failed and (chance is None or chance >= min_probability)
+            rows.append(row | {"base_failed": failed, "probability": chance, "kept": kept})
+        return pd.DataFrame(rows, columns=COLUMNS)
+
+    return score(text)
+
+
 def quality_rules(
     documents: DataFrame, model: QualityModel | None, min_probability: float = MIN_PROBABILITY
 ) -> DataFrame:
@@ -153,28 +171,5 @@ def quality_rules(
     row, and a null ``doc_id`` is carried along. Without a model the fixed
     measures decide alone. Other columns are ignored.
     """
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for doc_id, text in zip(*(column.to_pylist() for column in batch.columns), strict=True):
-                text = text or ""
-                raw = text.encode()
-                row = {"doc_id": doc_id} | text_measures(text, raw)
-                failed = (
-                    row["n_words"] < MIN_WORDS
-                    or 100 * row["n_repeat_words"] > MAX_REPEAT_PERCENT * row["n_words"]
-                )
-                chance = None if failed or model is None else model.probability(raw)
-                kept = not failed and (chance is None or chance >= min_probability)
-                rows.append(row | {"base_failed": failed, "probability": chance, "kept": kept})
-            yield pa.RecordBatch.from_pylist(rows, schema=OUTPUT)
-
-    return documents.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(score, SCHEMA)
-
-
-COUNTS = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-OUTPUT = pa.schema(
-    [(name, pa.int64()) for name in COUNTS]
-    + [("base_failed", pa.bool_()), ("probability", pa.float64()), ("kept", pa.bool_())]
-)
+    verdict = judge(F.col("text"), model, min_probability).alias("verdict")
+    return documents.select(F.col("doc_id").cast("bigint"), verdict).select("doc_id", "verdict.*")

@@ -52,14 +52,14 @@ def filter_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> D
         F.sha2(F.concat("host", "path"), 256).alias("rule_digest"),
     )
     # Rules have few distinct shapes: at most one for each label count and path length.
-    shapes = keyed.agg(F.collect_set(F.struct("labels", "path_length")).alias("shapes"))
+    shapes = [F.struct(F.lit(row[0]).alias("labels"), F.lit(row[1]).alias("path_length")) for row in keyed.select("labels", "path_length").distinct().collect()]
     counted = pages.groupBy("page_id", "url").agg(F.count("*").alias("copies"))
     parsed = counted.withColumns(
         {"host": F.coalesce(url_host(F.col("url")), F.lit("")), "path": F.coalesce(url_path(F.col("url")), F.lit(""))}
     )
     labels = F.split("host", r"\.")
     possible = F.filter(
-        "shapes", lambda s: (s["labels"] <= F.size(labels)) & (s["path_length"] <= F.length("path")) & (F.col("host") != "")
+        F.array(*shapes).cast("array<struct<labels: int, path_length: int>>"), lambda s: (s["labels"] <= F.size(labels)) & (s["path_length"] <= F.length("path")) & (F.col("host") != "")
     )
     digests = F.transform(
         possible,
@@ -71,7 +71,7 @@ def filter_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> D
             256,
         ),
     )
-    expressions = parsed.join(F.broadcast(shapes)).select("*", F.explode_outer(digests).alias("digest"))
+    expressions = parsed.select("*", F.explode_outer(digests).alias("digest"))
     prefix = lambda digest: F.substring(digest, 1, HASH_PREFIX)
     best = (
         expressions.withColumn("prefix", prefix("digest"))
