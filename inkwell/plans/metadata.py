@@ -10,7 +10,7 @@ from inkwell.operators import metadata as M
 from inkwell.operators import upsert as U
 from inkwell.operators.features import stop_word_list
 from inkwell.sources import landing, sinks, tables
-from inkwell.session import fresh_folder
+from inkwell.session import cut_lineage, fresh_folder
 
 
 def _files(spark: SparkSession, folder: str) -> DataFrame:
@@ -133,29 +133,45 @@ def _slice(files: DataFrame, lo, hi) -> DataFrame:
     return files
 
 
+def _read_if_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The Parquet table at ``path``, or an empty one if nothing was written there yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def metadata_upsert(
     spark: SparkSession, folder: str, table: str | None = None, n_batches: int = 4
 ) -> DataFrame:
-    """Apply ebook_files to a metadata table in batches of increasing landed_at.
+    """Merge what the metadata table lacks of ebook_files, in batches of increasing landed_at.
 
-    Each batch writes a complete new version ``<table>/version=<k>``; a
-    rerun resumes after the last version written and rewrites a version in
-    place if it was interrupted, so batches are never lost or doubled.
+    Each batch writes a complete new version ``<table>/data/version=<k>`` and
+    then lists it in ``<table>/commits``, so an interrupted write does not
+    count. What is left to merge follows from the table itself: the file
+    versions newer than the one it holds of their path. So rows that land
+    between runs are merged by the next run, whatever their ``landed_at``.
     """
     target = table or fresh_folder(spark, "metadata_table")
-    files = tables.ebook_files(spark, folder)
-    batches = landing_batches(files, n_batches)
-    try:
-        done = spark.read.parquet(target).agg(F.max("version")).first()[0]
-    except AnalysisException:
-        done = None
+    done = _read_if_written(spark, f"{target}/commits", "version int").agg(F.max("version")).first()[0]
+    current = (
+        spark.createDataFrame([], U.STATE_SCHEMA) if done is None else spark.read.parquet(f"{target}/data/version={done}")
+    )
+    held = current.select("path", F.struct("modified_at", "landed_at").alias("held"))
+    pending = cut_lineage(
+        U.metadata_versions(tables.ebook_files(spark, folder))
+        .join(held, "path", "left")
+        .where(F.col("held").isNull() | (F.struct("modified_at", "landed_at") > F.col("held")))
+        .drop("held")
+    )
+    if pending.isEmpty():
+        return U.published_metadata(current)
     start = 0 if done is None else done + 1
-    for k in range(start, len(batches)):
-        if k == 0:
-            current = spark.createDataFrame([], U.STATE_SCHEMA)
-        else:
-            current = spark.read.parquet(f"{target}/version={k - 1}")
-        batch = U.metadata_versions(_slice(files, *batches[k]))
-        sinks.write_table(U.merge_versions(current, batch), f"{target}/version={k}")
-    last = len(batches) - 1
-    return U.published_metadata(spark.read.parquet(f"{target}/version={last}"))
+    for k, batch in enumerate(landing_batches(pending, n_batches), start):
+        written = f"{target}/data/version={k}"
+        sinks.write_table(U.merge_versions(current, _slice(pending, *batch)), written)
+        spark.range(1).select(F.lit(k).alias("version")).write.mode("append").parquet(f"{target}/commits")
+        current = spark.read.parquet(written)
+    return U.published_metadata(current)

@@ -59,6 +59,29 @@ def test_metadata_upsert_equals_batch_metadata_and_is_idempotent(spark, sf001):
     assert rows_of(metadata.metadata_upsert(spark, sf001, None, n_batches=1).collect()) == want
 
 
+def test_metadata_upsert_merges_whatever_lands_between_runs(spark, monkeypatch):
+    folder, table = scratch(), os.path.join(scratch(), "table")
+    batches = landing_rows()
+    write_batches(spark, f"{folder}/ebook_files.parquet", batches[:1])
+    metadata.metadata_upsert(spark, folder, table)
+    # A new book that landed before the last one, and a write that stops before it is committed.
+    early = (ROOT + "9.txt", dt.datetime(2023, 1, 1), 9, "Title: Early", dt.datetime(2023, 1, 1))
+    write_batches(spark, f"{folder}/ebook_files.parquet", [*batches[1:], [early]])
+    write_table = metadata.sinks.write_table
+
+    def stops(df, path):
+        write_table(df.limit(1), path)
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(metadata.sinks, "write_table", stops)
+    with pytest.raises(KeyboardInterrupt):
+        metadata.metadata_upsert(spark, folder, table)
+    monkeypatch.setattr(metadata.sinks, "write_table", write_table)
+    want = rows_of(metadata.book_metadata(spark, folder).collect())
+    assert len(want) == 3
+    assert rows_of(metadata.metadata_upsert(spark, folder, table).collect()) == want
+
+
 ROOT = "hdfs://nn/corpus/books/"
 
 
