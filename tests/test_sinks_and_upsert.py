@@ -120,3 +120,12 @@ def test_stream_state_survives_restart(spark):
     # Each distinct (path, modified_at) version counts once: three versions of 1.txt, one of 2.txt.
     assert counts["WORD"] == 3 and counts["LATE"] == 1 and counts["OTHER"] == 1
     assert counts["ANN"] == 3 and counts["BO"] == 1
+
+
+def test_versions_per_day_keeps_rows_behind_a_future_date(spark):
+    base = scratch()
+    landing = os.path.join(base, "landing")
+    future = (ROOT + "7.txt", dt.datetime(2030, 1, 1), 5, "made up", dt.datetime(2024, 1, 1))
+    write_batches(spark, landing, [[future], *landing_rows()])
+    days = jobs.stream_versions_per_day(spark, landing, os.path.join(base, "out"), os.path.join(base, "ckpt")).collect()
+    assert sum(r.n_versions for r in days) == 5
