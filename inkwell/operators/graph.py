@@ -8,11 +8,14 @@ years. Degrees count those edge rows.
 The edge list is produced with a bucketed equi-join instead of a theta join:
 with width = window + 1, a partner's year bucket is the influencer's bucket
 or the next one, so the left side is listed under both buckets and each pair
-meets exactly once. Year buckets are few, so each bucket is further cut
+meets exactly once. Year buckets are few, so a crowded bucket is further cut
 into slices by a hash of the influenced author-year, and the influencer side
-is listed once per slice: a crowded bucket then spreads over many tasks
-instead of one. Degrees never build edges at all: they come from a per-year
-histogram of author-years, which keeps them linear in the input.
+is listed once per slice: the bucket then spreads over many tasks instead of
+one.
+
+Only queries that return author pairs build edges. Whether two authors are
+linked depends on their years alone, so degrees, PageRank and components work
+on tables with at most one row per four-digit year, or per pair of years.
 """
 
 from __future__ import annotations
@@ -24,9 +27,8 @@ from inkwell.session import cut_lineage
 
 INFLUENCE_WINDOW = 5
 
-# Slices per year bucket in the edge join; the influencer side grows by this
-# factor, the edge output (quadratic per bucket) does not.
-EDGE_SLICES = 16
+# Influenced author-years per slice of a year bucket in the edge join.
+SLICE_ROWS = 2000
 
 
 def author_years(fields: DataFrame) -> DataFrame:
@@ -38,20 +40,27 @@ def author_years(fields: DataFrame) -> DataFrame:
     )
 
 
-def influence_edges(ay: DataFrame, window: int = INFLUENCE_WINDOW, slices: int = EDGE_SLICES) -> DataFrame:
+def influence_edges(ay: DataFrame, window: int = INFLUENCE_WINDOW, slice_rows: int = SLICE_ROWS) -> DataFrame:
     """Every edge row: influencer, influenced (duplicates kept, no self-loops)."""
     width = window + 1
     bucket = F.floor(F.col("year") / width)
-    left = ay.select(
-        F.col("author").alias("influencer"),
-        F.col("year").alias("_ya"),
-        F.explode(F.array(bucket, bucket + 1)).alias("_g"),
-    ).select("*", F.explode(F.sequence(F.lit(0), F.lit(slices - 1))).alias("_s"))
-    right = ay.select(
-        F.col("author").alias("influenced"),
-        F.col("year").alias("_yb"),
-        bucket.alias("_g"),
-        F.pmod(F.xxhash64("author", "year"), F.lit(slices)).cast("int").alias("_s"),
+    # One row per year bucket, so at most 10,000.
+    slices = F.broadcast(
+        ay.groupBy(bucket.alias("_g")).agg(F.ceil(F.count(F.lit(1)) / slice_rows).cast("int").alias("_slices"))
+    )
+    left = (
+        ay.select(
+            F.col("author").alias("influencer"),
+            F.col("year").alias("_ya"),
+            F.explode(F.array(bucket, bucket + 1)).alias("_g"),
+        )
+        .join(slices, "_g")
+        .select("influencer", "_ya", "_g", F.explode(F.sequence(F.lit(0), F.col("_slices") - 1)).alias("_s"))
+    )
+    right = (
+        ay.select(F.col("author").alias("influenced"), F.col("year").alias("_yb"), bucket.alias("_g"))
+        .join(slices, "_g")
+        .select("influenced", "_yb", "_g", F.pmod(F.xxhash64("influenced", "_yb"), F.col("_slices")).cast("int").alias("_s"))
     )
     gap = F.col("_yb") - F.col("_ya")
     return (
@@ -160,14 +169,38 @@ def distinct_influence_edges(edges: DataFrame) -> DataFrame:
     return edges.groupBy("influencer", "influenced").agg(F.count(F.lit(1)).alias("n_edges"))
 
 
-def distinct_neighbour_counts(pairs: DataFrame) -> DataFrame:
-    """Per author: distinct influencers and distinct influenced authors."""
-    outs = pairs.groupBy(F.col("influencer").alias("author")).agg(F.count(F.lit(1)).alias("n_influenced"))
-    ins = pairs.groupBy(F.col("influenced").alias("author")).agg(F.count(F.lit(1)).alias("n_influencers"))
-    return ins.join(outs, "author", "full").select(
-        "author",
-        F.coalesce("n_influencers", F.lit(0)).cast("bigint").alias("n_influencers"),
-        F.coalesce("n_influenced", F.lit(0)).cast("bigint").alias("n_influenced"),
+def _year_sets(ay: DataFrame) -> DataFrame:
+    """author and years, the sorted array of the author's years (at most 10,000)."""
+    return ay.groupBy("author").agg(F.sort_array(F.collect_set("year")).alias("years"))
+
+
+def distinct_neighbour_counts(ay: DataFrame, window: int = INFLUENCE_WINDOW) -> DataFrame:
+    """Per author: distinct influencers and distinct influenced authors.
+
+    Authors with equal years have the same neighbours and influence each
+    other. So the join runs over distinct sets of years, each with its number
+    of authors. Authors without neighbours are left out.
+    """
+    authors = cut_lineage(_year_sets(ay))
+    sets = cut_lineage(authors.groupBy("years").agg(F.count(F.lit(1)).alias("_n")))
+    years = sets.select(F.col("years").alias("author"), F.explode("years").alias("year"))
+    pairs = cut_lineage(influence_edges(years, window).distinct())
+
+    def reached(side: str, other: str, name: str) -> DataFrame:
+        found = pairs.join(sets.withColumnRenamed("years", other), other)
+        return found.groupBy(F.col(side).alias("years")).agg(F.sum("_n").alias(name))
+
+    counts = (
+        sets.join(reached("influenced", "influencer", "_in"), "years", "left")
+        .join(reached("influencer", "influenced", "_out"), "years", "left")
+        .select(
+            "years",
+            (F.coalesce("_in", F.lit(0)) + F.col("_n") - 1).alias("n_influencers"),
+            (F.coalesce("_out", F.lit(0)) + F.col("_n") - 1).alias("n_influenced"),
+        )
+    )
+    return authors.join(counts, "years").where("n_influencers > 0 or n_influenced > 0").select(
+        "author", "n_influencers", "n_influenced"
     )
 
 
@@ -182,130 +215,115 @@ def mutual_influence_pairs(pairs: DataFrame) -> DataFrame:
     return ab.join(ba, ["author_a", "author_b"])
 
 
-# Key of the virtual vertex that collects the mass of authors without
-# outgoing edges. Authors never contain a line break, so it cannot clash.
-_SINK = "\n"
+def _summed_over(years: DataFrame, value: str, offsets: range) -> DataFrame:
+    """year and the sum of ``value`` over the years at the given offsets before it."""
+    moved = F.explode(F.array(*[F.lit(d) for d in offsets]))
+    return (
+        years.select("*", moved.alias("_d"))
+        .groupBy((F.col("year") + F.col("_d")).alias("year"))
+        .agg(F.sum(value).alias(value))
+    )
 
 
 def pagerank(
-    vertices: DataFrame,
-    pairs: DataFrame,
-    damping: float = 0.85,
-    tol: float = 1e-9,
-    max_iter: int = 300,
-    unroll: int = 4,
+    ay: DataFrame, window: int = INFLUENCE_WINDOW, damping: float = 0.85, tol: float = 1e-12, unroll: int = 6
 ) -> DataFrame:
     """PageRank of every author on the multigraph: author, pagerank.
 
-    Parallel edges are separate links, so an author pair's link weight is
-    its edge count over the source's out-degree, and the mass of authors
-    without outgoing edges is spread evenly over all authors.
-
-    The even spread is expressed as a virtual sink vertex: authors pass the
-    share of their links that ends in dangling authors to the sink, and the
-    sink links to every author with weight d / V (V + 1 extra edges, linear
-    in the graph). Each power step is then a plain join-and-sum over the
-    augmented edges that reads the previous state once, so ``unroll`` steps
-    share one plan and one checkpoint in the shared folder. The loop stops
-    once a batch of steps moves the ranks by less than ``tol`` in L1.
+    Parallel edges are separate links, and the rank of authors without
+    outgoing edges is spread evenly over all authors. An even spread only
+    scales the ranks, so they solve rank = 1 + damping * received and are
+    divided by their sum at the end.
+
+    What an author passes along each link is the same for all its links. What
+    a year receives is therefore the sum of these amounts over the author-years
+    up to ``window`` years before, less the author's own. This turns the
+    equation into one for the amount passed on per year. Its matrix has a row
+    per pair of years that some author has both of, however many authors there
+    are, and only this table is read in each step. The loop ends when
+    ``unroll`` steps change the amounts by less than ``tol`` of their sum;
+    the steps contract, so it always ends.
     """
-    out_w = pairs.groupBy("influencer").agg(F.sum("n_edges").alias("_out"))
-    verts = cut_lineage(
-        vertices.select("author")
-        .distinct()
-        .join(out_w.select(F.col("influencer").alias("author"), F.lit(True).alias("_has_out")), "author", "left")
-        .select("author", F.col("_has_out").isNull().alias("_dangling"))
-    )
-    n, n_dang = verts.agg(F.count(F.lit(1)).cast("double"), F.sum(F.col("_dangling").cast("double"))).first()
-    n_dang = n_dang or 0.0
-    base = (1 - damping) / n
-    prob = pairs.join(out_w, "influencer").select(
-        F.col("influencer").alias("_src"),
-        F.col("influenced").alias("_dst"),
-        (F.col("n_edges") / F.col("_out")).alias("_p"),
+    reach = _summed_over(ay.groupBy("year").agg(F.count(F.lit(1)).alias("_links")), "_links", range(-window, 1))
+    years = F.col("years")
+    own = F.aggregate(
+        years,
+        F.lit(0).cast("bigint"),
+        lambda n, y: n + F.size(F.filter(years, lambda z: (z >= y) & (z <= y + window))),
     )
-    dangling = verts.where("_dangling").select(F.col("author").alias("_dst"))
-    edges = [
-        prob.select("_src", "_dst", (F.col("_p") * damping).alias("_w")),
-        # mass that the next step hands to dangling authors, gathered by the sink
-        prob.join(dangling, "_dst").groupBy("_src").agg((F.sum("_p") * damping).alias("_w"))
-        .select("_src", F.lit(_SINK).alias("_dst"), "_w"),
-        verts.select(F.lit(_SINK).alias("_src"), F.col("author").alias("_dst"), F.lit(damping / n).alias("_w")),
-        verts.limit(1).select(F.lit(_SINK).alias("_src"), F.lit(_SINK).alias("_dst"), F.lit(damping * n_dang / n).alias("_w")),
-    ]
-    links = cut_lineage(edges[0].unionByName(edges[1]).unionByName(edges[2]).unionByName(edges[3]))
-    consts = cut_lineage(
-        verts.select(F.col("author").alias("_key"), F.lit(base).alias("_c")).unionByName(
-            verts.limit(1).select(F.lit(_SINK).alias("_key"), F.lit(n_dang * base).alias("_c"))
-        )
+    links = ay.join(F.broadcast(reach), "year").groupBy("author").agg(
+        F.sort_array(F.collect_set("year")).alias("years"), F.sum("_links").alias("_links")
     )
-    state = consts.select(
-        "_key", F.when(F.col("_key") == _SINK, F.lit(n_dang / n)).otherwise(F.lit(1.0 / n)).alias("_x")
+    authors = cut_lineage(links.select("author", "years", own.alias("_own"), (F.col("_links") - own).alias("_out")))
+
+    share = 1 / (F.col("_out") + damping * F.col("_own"))
+    passing = authors.where("_out > 0").groupBy("years").agg(F.sum(share).alias("_share"))
+    passing = cut_lineage(passing.select("years", F.explode("years").alias("year"), "_share"))
+    start = cut_lineage(passing.groupBy("year").agg(F.sum("_share").alias("_x")))
+    both = passing.select(F.col("year").alias("_to"), F.explode("years").alias("year"), "_share")
+    both = both.groupBy("_to", "year").agg((F.sum("_share") * damping).alias("_w"))
+    back = F.explode(F.sequence(F.col("year") - window, F.col("year")))
+    matrix = cut_lineage(both.select("_to", back.alias("year"), "_w").groupBy("_to", "year").agg(F.sum("_w").alias("_w")))
+    # What is lost of each year's amount in a step.
+    loss = start.join(matrix.groupBy("year").agg(F.sum("_w").alias("_kept")), "year", "left").select(
+        "year", (1 - F.coalesce("_kept", F.lit(0.0))).alias("_loss")
     )
-    done = 0
-    while done < max_iter:
-        current = state
+    loss = cut_lineage(loss)
+    given = start.agg(F.sum("_x")).first()[0]
+
+    amounts = start
+    while given:
+        # Scaled so that a step loses as much as it is given, which settles the slowest part at once.
+        scale = given / amounts.join(loss, "year").agg(F.sum(F.col("_x") * F.col("_loss"))).first()[0]
+        before = amounts.withColumn("_x", F.col("_x") * scale)
+        amounts = before
         for _ in range(unroll):
-            # One join and one aggregation per step: the constant term joins
-            # the contributions as rows of its own.
-            passed = links.join(current.select(F.col("_key").alias("_src"), "_x"), "_src").select(
-                F.col("_dst").alias("_key"), (F.col("_w") * F.col("_x")).alias("_v")
-            )
-            current = (
-                passed.unionByName(consts.select("_key", F.col("_c").alias("_v")))
-                .groupBy("_key")
-                .agg(F.sum("_v").alias("_x"))
-            )
-        current = cut_lineage(current)
-        done += unroll
-        change = (
-            current.join(state.withColumnRenamed("_x", "_old"), "_key")
-            .where(F.col("_key") != _SINK)
-            .agg(F.sum(F.abs(F.col("_x") - F.col("_old"))))
-            .first()[0]
-        )
-        state = current
-        if change is None or change < tol:
+            passed = matrix.join(F.broadcast(amounts), "year").select(F.col("_to").alias("year"), (F.col("_w") * F.col("_x")).alias("_x"))
+            amounts = passed.unionByName(start).groupBy("year").agg(F.sum("_x").alias("_x"))
+        amounts = cut_lineage(amounts)
+        change = F.sum(F.abs(F.col("_x") - F.col("_old"))) / F.sum("_x")
+        if amounts.join(before.withColumnRenamed("_x", "_old"), "year").agg(change).first()[0] < tol:
             break
-    ranks = state.where(F.col("_key") != _SINK)
-    total = ranks.agg(F.sum("_x")).scalar()
-    return ranks.select(F.col("_key").alias("author"), (F.col("_x") / total).alias("pagerank"))
+
+    received = _summed_over(amounts, "_x", range(window + 1))
+    gains = (
+        authors.select("author", "_own", "_out", F.explode("years").alias("year"))
+        .join(F.broadcast(received), "year", "left")
+        .groupBy("author", "_own", "_out")
+        .agg((1 + damping * F.sum(F.coalesce("_x", F.lit(0.0)))).alias("_all"))
+    )
+    kept = F.when(F.col("_out") > 0, F.col("_out") * share).otherwise(1.0)
+    ranks = cut_lineage(gains.select("author", (F.col("_all") * kept).alias("_rank")))
+    return ranks.select("author", (F.col("_rank") / ranks.agg(F.sum("_rank")).scalar()).alias("pagerank"))
 
 
-def connected_components(vertices: DataFrame, pairs: DataFrame, max_iter: int = 1000, unroll: int = 4) -> DataFrame:
+def connected_components(ay: DataFrame, window: int = INFLUENCE_WINDOW) -> DataFrame:
     """Undirected components: author, component (smallest author), component_size.
 
-    Minimum-label propagation over the undirected distinct edges plus a
-    self-loop per author, so each round reads the previous labels once and
-    ``unroll`` rounds share one checkpoint. The loop ends when a batch of
-    rounds changes no label.
+    Years at most ``window`` apart link all their authors, so they form one
+    period, and an author with years in several periods links these. There are
+    fewer than 10,000 periods. Each round gives every period the smallest label
+    among those it shares an author with, until a round changes none.
     """
-    verts = vertices.select("author").distinct()
-    und = pairs.select(F.col("influencer").alias("a"), F.col("influenced").alias("b"))
-    loops = verts.select(F.col("author").alias("a"), F.col("author").alias("b"))
-    und = cut_lineage(
-        und.unionByName(und.select(F.col("b").alias("a"), F.col("a").alias("b"))).unionByName(loops).distinct()
-    )
-    labels = cut_lineage(verts.select("author", F.col("author").alias("component")))
-    done = 0
-    while done < max_iter:
-        current = labels
-        for _ in range(unroll):
-            current = (
-                und.join(current.select(F.col("author").alias("b"), F.col("component").alias("_offer")), "b")
-                .groupBy(F.col("a").alias("author"))
-                .agg(F.min("_offer").alias("component"))
-            )
-        current = cut_lineage(current)
-        done += unroll
-        changed = (
-            current.join(labels.withColumnRenamed("component", "_old"), "author")
-            .where(F.col("component") != F.col("_old"))
-            .limit(1)
-            .count()
-        )
-        labels = current
-        if changed == 0:
+    years = ay.select("year").distinct()
+    order = Window.orderBy("year")
+    gap = F.col("year") - F.lag("year").over(order)
+    opens = years.select("year", F.when(gap <= window, None).otherwise(F.col("year")).alias("_open"))
+    periods = opens.select("year", F.last("_open", ignorenulls=True).over(order).alias("_period"))
+    placed = cut_lineage(ay.join(F.broadcast(periods), "year").select("author", "_period").distinct())
+    firsts = cut_lineage(placed.groupBy("author").agg(F.min("_period").alias("_first")))
+    shared = placed.join(firsts, "author").select("_first", "_period").distinct()
+    both = cut_lineage(shared.unionByName(shared.select(F.col("_period").alias("_first"), F.col("_first").alias("_period"))).distinct())
+    labels = cut_lineage(both.select("_period", F.col("_period").alias("_label")).distinct())
+    while True:
+        offers = both.join(F.broadcast(labels), "_period").groupBy("_first").agg(F.min("_label").alias("_offer"))
+        # A period also takes the label that its new label has by now.
+        jumped = offers.join(F.broadcast(labels.select(F.col("_period").alias("_offer"), "_label")), "_offer")
+        lower = cut_lineage(jumped.select(F.col("_first").alias("_period"), "_label"))
+        changed = not lower.exceptAll(labels).isEmpty()
+        labels = lower
+        if not changed:
             break
-    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "component").select("author", "component", "component_size")
+    found = cut_lineage(firsts.join(F.broadcast(labels), firsts["_first"] == labels["_period"]).select("author", "_label"))
+    named = found.groupBy("_label").agg(F.min("author").alias("component"), F.count(F.lit(1)).alias("component_size"))
+    return found.join(F.broadcast(named), "_label").select("author", "component", "component_size")

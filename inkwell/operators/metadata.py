@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from inkwell.functions import headers as H
 from inkwell.functions.text import drop_stop_words, has_body, terms, strip_boilerplate
-from inkwell.sources.landing import current_book_fields, name_of
+from inkwell.operators.features import book_tokens, stop_word_list
+from inkwell.sources.landing import current_book_fields, current_books, name_of
 
 
 def _content() -> Column:
@@ -153,6 +154,20 @@ def content_term_count(stop_words: list[str]) -> Column:
     return F.size(F.filter(kept, lambda t: t != "")).cast("bigint")
 
 
+def sized_books(files: DataFrame, stop_words: DataFrame) -> DataFrame:
+    """path, language, size_bytes and n_terms of every current book.
+
+    Terms are counted per file version before the newest is chosen. A
+    stop-word list too long for an expression is removed by a join instead.
+    """
+    words = stop_word_list(stop_words)
+    if words is not None:
+        return book_fields(files, ["language", "size_bytes"], {"n_terms": content_term_count(words)})
+    tokens = book_tokens(current_books(files), stop_words, key="path")
+    n_terms = F.size(F.filter("tokens", lambda t: t != "")).cast("bigint")
+    return book_fields(files, ["language", "size_bytes"]).join(tokens.select("path", n_terms.alias("n_terms")), "path")
+
+
 def corpus_size_by_language(fields: DataFrame) -> DataFrame:
     """Per declared language: books, stored bytes, terms and the largest book."""
     return fields.groupBy("language").agg(

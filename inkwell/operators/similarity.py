@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from inkwell.session import cut_lineage
+
 SCORE_DECIMALS = 12
 
 
@@ -93,6 +95,24 @@ def invalid_requests(status: DataFrame) -> DataFrame:
     return status.where(F.col("reason").isNotNull()).select("request_id", "target_name", "reason")
 
 
+def numbered(names: DataFrame, key: str = "file_name") -> DataFrame:
+    """``key`` and _place, its place from 1 on in the order of names.
+
+    The names are sorted over all tasks. Only the sizes of the sorted parts
+    meet in one place.
+    """
+    row = F.monotonically_increasing_id()
+    # The id holds the part in its upper bits and the row within it in the lower 33.
+    placed = cut_lineage(names.select(key).orderBy(key).select(key, row.alias("_id")))
+    part, within = F.shiftright("_id", 33), F.col("_id").bitwiseAND((1 << 33) - 1)
+    sizes = placed.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_size"))
+    before = F.sum("_size").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
+    starts = sizes.select("_part", F.coalesce(before, F.lit(0)).alias("_start"))
+    return placed.select(key, part.alias("_part"), within.alias("_row")).join(F.broadcast(starts), "_part").select(
+        key, (F.col("_start") + F.col("_row") + 1).alias("_place")
+    )
+
+
 def answer_requests(
     status: DataFrame,
     weights: DataFrame,
@@ -102,23 +122,23 @@ def answer_requests(
 ) -> DataFrame:
     """Top books of every valid request: request_id, rank, file_name, score.
 
-    Dot products of all requested targets against all books come from one
-    join on the bucket. Books that share no bucket with a target can still
-    fill a short list with score 0.0; only the ``max_k + 1`` smallest names
-    can ever be needed for that, so only those are added as zero candidates.
-    Ranking uses a row_number filter that Spark turns into a per-partition
-    group limit before the shuffle, so a hot request never sorts all books
-    in one task.
+    Every requested target is scored and ranked once, up to the longest list
+    wanted for it, and requests then take their part of that ranking. Dot
+    products come from one join on the bucket, whose hot buckets Spark splits.
+    Books that share no bucket with a target can still fill a short list with
+    score 0.0. A list of k books needs only the k + 1 first names for that,
+    which are found by their place in the order of names.
     """
-    valid = status.where(F.col("reason").isNull()).select(
-        "request_id", F.col("target_name").alias("_target"), F.coalesce("top_k", F.lit(default_k)).alias("_k")
+    n_others = books.count() - 1
+    valid = cut_lineage(
+        status.where(F.col("reason").isNull()).select(
+            "request_id",
+            F.col("target_name").alias("_target"),
+            F.least(F.coalesce("top_k", F.lit(default_k)), F.lit(n_others)).cast("int").alias("_k"),
+        )
     )
-    max_k = valid.agg(F.max("_k")).first()[0]
-    if max_k is None:
-        return valid.select(
-            "request_id", F.lit(0).alias("rank"), F.lit("").alias(key), F.lit(0.0).alias("score")
-        ).limit(0)
-    targets = valid.select("_target").distinct()
+    targets = cut_lineage(valid.groupBy("_target").agg(F.max("_k").alias("_most")))
+    longest = targets.agg(F.max("_most")).first()[0] or 0
     tvecs = weights.join(targets, weights[key] == targets["_target"]).select(
         "_target", "bucket", F.col("weight").alias("_tw")
     )
@@ -131,11 +151,18 @@ def answer_requests(
         .groupBy("_target", key)
         .agg(F.sum(F.col("weight") * F.col("_tw")).alias("_dot"))
     )
-    fill_names = (
-        books.select(key).orderBy(key).limit(int(max_k) + 1).agg(F.collect_list(key)).scalar()
+    # Places 1 to k + 1, listed in blocks so that no row holds a long array.
+    block = 1000
+    places = targets.select(
+        "_target", "_most", F.explode(F.sequence(F.lit(0), F.floor(F.col("_most") / block))).alias("_block")
+    ).select(
+        "_target",
+        F.explode(
+            F.sequence(F.col("_block") * block + 1, F.least((F.col("_block") + 1) * block, F.col("_most") + 1))
+        ).alias("_place"),
     )
     fill = (
-        targets.select("_target", F.explode(fill_names).alias(key))
+        places.join(numbered(books, key), "_place")
         .where(F.col(key) != F.col("_target"))
         .select("_target", key, F.lit(0.0).alias("_dot"))
     )
@@ -145,9 +172,8 @@ def answer_requests(
         .join(b_norms, key, "left")
         .select("_target", key, cosine_score(F.col("_dot"), F.col("_bnorm"), F.col("_tnorm")).alias("score"))
     )
-    per_request = valid.join(scored, "_target")
-    rank = F.row_number().over(Window.partitionBy("request_id").orderBy(F.desc("score"), F.asc(key)))
-    ranked = per_request.select("request_id", "_k", key, "score", rank.alias("rank"))
-    return ranked.where((F.col("rank") <= int(max_k)) & (F.col("rank") <= F.col("_k"))).select(
+    rank = F.row_number().over(Window.partitionBy("_target").orderBy(F.desc("score"), F.asc(key)))
+    ranked = scored.select("_target", key, "score", rank.alias("rank")).where(F.col("rank") <= longest)
+    return valid.join(ranked, "_target").where(F.col("rank") <= F.col("_k")).select(
         "request_id", F.col("rank").cast("int"), key, "score"
     )

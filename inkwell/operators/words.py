@@ -15,9 +15,34 @@ from inkwell.functions.text import raw_words
 from inkwell.session import cut_lineage
 
 
-def distinct_lines(lines: DataFrame) -> DataFrame:
-    """Drop re-read lines: each (path, byte_offset) counts once."""
-    return lines.dropDuplicates(["path", "byte_offset"])
+# Bits of the map that tells lines read once from those that may repeat (4 MB).
+LINE_SLOTS = 1 << 25
+
+
+def distinct_lines(lines: DataFrame, slots: int = LINE_SLOTS) -> DataFrame:
+    """Drop re-read lines: each (path, byte_offset) counts once.
+
+    Few lines are read twice. A first pass over the two key columns marks the
+    hashes of repeated keys in a bitmap. Lines whose hash is not marked are
+    unique and pass straight through; only the rest are shuffled with their
+    text to be told apart. Once a table repeats many more keys than there are
+    bits, most lines take the second way; the result is the same.
+    """
+    key = F.xxhash64("path", "byte_offset")
+    slot = F.pmod(F.col("_key"), F.lit(slots))
+    repeated = lines.groupBy(key.alias("_key")).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    marks = (
+        repeated.select(F.floor(slot / 64).alias("id"), (slot % 64).cast("int").alias("_bit"))
+        .groupBy("id")
+        .agg(F.expr("bit_or(shiftleft(1L, _bit))").alias("_bits"))
+    )
+    blocks = lines.sparkSession.range(slots // 64).join(F.broadcast(marks), "id", "left")
+    pairs = F.sort_array(F.collect_list(F.struct("id", F.coalesce("_bits", F.lit(0).cast("bigint")).alias("_bits"))))
+    bitmap = blocks.agg(pairs["_bits"]).scalar()
+    keyed = lines.withColumn("_key", key)
+    marked = F.getbit(bitmap[F.floor(slot / 64).cast("int")], (slot % 64).cast("int")) == 1
+    unique = keyed.where(~marked).drop("_key")
+    return unique.unionByName(keyed.where(marked).drop("_key").dropDuplicates(["path", "byte_offset"]))
 
 
 def explode_words(df: DataFrame, text_col: str, keep: list[str] | None = None) -> DataFrame:
@@ -42,16 +67,24 @@ def top_words(counts: DataFrame, k: int = 100) -> DataFrame:
 
 
 def line_stats_per_file(lines: DataFrame) -> DataFrame:
-    """Per path: lines, blank lines, UTF-8 bytes, longest line and re-read rows."""
-    per_line = lines.groupBy("path", "byte_offset").agg(
-        F.count(F.lit(1)).alias("_rows"), F.first("line").alias("line")
+    """Per path: lines, blank lines, UTF-8 bytes, longest line and re-read rows.
+
+    Lines are measured where they are read, so re-reads are found by shuffling
+    three short values a line instead of its text.
+    """
+    measures = F.struct(
+        F.col("line").rlike("^[ \\t\\x0B\\f\\r]*$").alias("blank"),
+        F.octet_length("line").alias("bytes"),
+        F.length("line").alias("chars"),
+    )
+    per_line = lines.select("path", "byte_offset", measures.alias("_line")).groupBy("path", "byte_offset").agg(
+        F.count(F.lit(1)).alias("_rows"), F.first("_line").alias("_line")
     )
-    blank = F.col("line").rlike("^[ \\t\\x0B\\f\\r]*$")
     return per_line.groupBy("path").agg(
         F.count(F.lit(1)).alias("n_lines"),
-        F.sum(blank.cast("bigint")).alias("n_blank"),
-        F.sum(F.octet_length("line")).cast("bigint").alias("n_bytes"),
-        F.max(F.length("line")).cast("bigint").alias("max_line_chars"),
+        F.sum(F.col("_line.blank").cast("bigint")).alias("n_blank"),
+        F.sum("_line.bytes").cast("bigint").alias("n_bytes"),
+        F.max("_line.chars").cast("bigint").alias("max_line_chars"),
         F.sum(F.col("_rows") - 1).cast("bigint").alias("n_repeated_rows"),
     )
 

@@ -65,31 +65,26 @@ def distinct_influence_edges(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def distinct_neighbour_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return G.distinct_neighbour_counts(distinct_influence_edges(spark, folder))
+    return G.distinct_neighbour_counts(_author_years(spark, folder))
 
 
 def mutual_influence_pairs(spark: SparkSession, folder: str) -> DataFrame:
     return G.mutual_influence_pairs(distinct_influence_edges(spark, folder))
 
 
-def _graph(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """Author-years and distinct edge pairs, checkpointed for iterative jobs that reread them."""
-    ay = _author_years(spark, folder)
-    return ay, cut_lineage(G.distinct_influence_edges(G.influence_edges(ay)))
-
-
 def author_pagerank(spark: SparkSession, folder: str) -> DataFrame:
-    return G.pagerank(*_graph(spark, folder))
+    return G.pagerank(_author_years(spark, folder))
 
 
 def author_components(spark: SparkSession, folder: str) -> DataFrame:
-    return G.connected_components(*_graph(spark, folder))
+    return G.connected_components(_author_years(spark, folder))
 
 
 def approx_distinct_authors_per_year(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct authors per year."""
     return (
-        author_years(spark, folder)
+        book_fields(tables.ebook_files(spark, folder), ["author", "year"])
+        .where((F.col("author") != "") & F.col("year").isNotNull())
         .groupBy("year")
         .agg(F.approx_count_distinct("author", rsd).cast("double").alias("n_authors_est"))
     )

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from inkwell.operators import metadata as M
 from inkwell.operators import upsert as U
-from inkwell.operators.features import stop_word_list
 from inkwell.sources import landing, sinks, tables
 from inkwell.session import cut_lineage, fresh_folder
 
@@ -77,13 +76,8 @@ def decode_problem_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def corpus_size_by_language(spark: SparkSession, folder: str) -> DataFrame:
-    stop = stop_word_list(tables.stop_words(spark, folder))
-    if stop is None:
-        raise ValueError("stop-word list too long to inline for per-version term counts")
-    fields = M.book_fields(
-        _files(spark, folder), ["language", "size_bytes"], {"n_terms": M.content_term_count(stop)}
-    )
-    return M.corpus_size_by_language(fields)
+    """Books, stored bytes and TF-IDF terms per declared language."""
+    return M.corpus_size_by_language(M.sized_books(_files(spark, folder), tables.stop_words(spark, folder)))
 
 
 def approx_book_length_quantiles(

@@ -97,20 +97,26 @@ def fit_idf_model(spark: SparkSession, folder: str, output: str | None = None) -
 
 def comparison_set(spark: SparkSession, folder: str, target: str = TARGET, n: int = 25) -> DataFrame:
     """The target plus the first ``n`` other books by name."""
-    names = _names(spark, folder).select("file_name")
+    names = cut_lineage(_names(spark, folder).select("file_name"))
     S.require_book(names, target)
     return S.comparison_set(names, target, n)
 
 
+def chosen_files(files: DataFrame, names: DataFrame) -> DataFrame:
+    """The file versions of the named books, picked where they are read.
+
+    ``names`` holds a comparison set of a fixed size, so it is broadcast, and
+    no other text takes part in the choice of versions.
+    """
+    return files.join(F.broadcast(names), landing.name_of("path") == names["file_name"], "left_semi")
+
+
 def subset_similarity_job(
     spark: SparkSession, folder: str, target: str = TARGET, n: int = 25, k: int = 25
 ) -> DataFrame:
     """Rank a subset (target plus ``n`` books) by cosine to the target, IDF fitted on the subset."""
-    names = _names(spark, folder).select("file_name")
-    S.require_book(names, target)
-    # The subset has n + 1 names, so it is broadcast; only its texts are read.
-    subset = cut_lineage(S.comparison_set(names, target, n))
-    chosen = _books(spark, folder).join(F.broadcast(subset), "file_name", "left_semi")
+    subset = cut_lineage(comparison_set(spark, folder, target, n))
+    chosen = landing.current_books(chosen_files(tables.ebook_files(spark, folder, spread_out=False), subset))
     weights = cut_lineage(T.corpus_tfidf(chosen, _stop(spark, folder), names=subset))
     return S.top_k(S.cosine_to_target(weights, subset, target), k)
 

@@ -10,17 +10,19 @@ SIMILARITY_REQUESTS = "similarity_requests"
 STOP_WORDS = "stop_words"
 
 
+# A scan of fewer splits is dealt out over all cores; see :func:`spread`.
+FEW_SPLITS = 8
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over the cluster when it arrives in fewer splits than cores.
+    """Deal the rows of a scan with under ``FEW_SPLITS`` splits out over all cores.
 
-    A table written as a single row group is read by one task; the regular
-    expression work that follows is CPU-bound, so such a scan is split
-    round-robin. Large tables already arrive in many splits and pass through
-    unchanged, so no shuffle is added at scale.
+    A table written as a single row group is read by one task, and the regular
+    expression work that follows is CPU-bound. Larger tables pass through
+    unchanged on a cluster of any size, so this shuffles at most about 1 GB.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+    if df.rdd.getNumPartitions() < FEW_SPLITS:
+        return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
     return df
 
 

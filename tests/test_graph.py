@@ -86,12 +86,10 @@ def test_degrees_by_decade_match_brute_force(spark):
         assert sum(v[1] for k, v in got.items() if k[0] == author) == o
 
 
-def test_pagerank_matches_dense_solution(spark):
-    rows = [("a", 2000), ("b", 2001), ("c", 2003), ("d", 2009), ("e", 2030), ("a", 2008)]
-    ay = spark.createDataFrame(rows, AY)
-    pairs = G.distinct_influence_edges(G.influence_edges(ay))
-    got = {r.author: r.pagerank for r in G.pagerank(ay, pairs).collect()}
+def brute_pagerank(rows):
     names = sorted({a for a, _ in rows})
+    if not names:
+        return {}
     idx = {a: i for i, a in enumerate(names)}
     n = len(names)
     m = np.zeros((n, n))
@@ -100,19 +98,58 @@ def test_pagerank_matches_dense_solution(spark):
     out = m.sum(axis=0)
     m = np.divide(m, out, out=np.zeros_like(m), where=out > 0)
     x = np.full(n, 1 / n)
-    for _ in range(1000):
+    for _ in range(300):
         x = 0.15 / n + 0.85 * (m @ x + x[out == 0].sum() / n)
-    assert abs(sum(got.values()) - 1) < 1e-9
-    for a in names:
-        assert abs(got[a] - x[idx[a]]) < 1e-8
+    return dict(zip(names, x))
+
+
+def brute_components(rows):
+    group = {a: {a} for a, _ in rows}
+    for a, b in brute_edges(rows, 5):
+        if group[a] is not group[b]:
+            group[a] |= group[b]
+            for c in group[b]:
+                group[c] = group[a]
+    return {a: (min(g), len(g)) for a, g in group.items()}
 
 
-def test_components(spark):
-    rows = [("b", 2000), ("a", 2003), ("c", 2020), ("d", 2024), ("e", 2050)]
+def check_graph_measures(spark, rows):
     ay = spark.createDataFrame(rows, AY)
-    pairs = G.distinct_influence_edges(G.influence_edges(ay))
-    got = {r.author: (r.component, r.component_size) for r in G.connected_components(ay, pairs).collect()}
-    assert got == {"a": ("a", 2), "b": ("a", 2), "c": ("c", 2), "d": ("c", 2), "e": ("e", 1)}
+    ranks, want = {r.author: r.pagerank for r in G.pagerank(ay).collect()}, brute_pagerank(rows)
+    assert ranks.keys() == want.keys()
+    assert all(abs(ranks[a] - want[a]) < 1e-9 for a in want)
+    got = {r.author: (r.component, r.component_size) for r in G.connected_components(ay).collect()}
+    assert got == brute_components(rows)
+    pairs = set(brute_edges(rows, 5))
+    ins, outs = Counter(b for _, b in pairs), Counter(a for a, _ in pairs)
+    got = {r.author: (r.n_influencers, r.n_influenced) for r in G.distinct_neighbour_counts(ay).collect()}
+    assert got == {a: (ins[a], outs[a]) for a in set(ins) | set(outs)}
+
+
+scattered = st.lists(st.tuples(st.sampled_from("abcdefgh"), st.integers(0, 60)), max_size=20).map(lambda r: sorted(set(r)))
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=scattered)
+def test_measures_match_brute_force(spark, rows):
+    check_graph_measures(spark, rows)
+
+
+def test_measures_of_dangling_and_equal_authors(spark):
+    check_graph_measures(spark, [("a", 2000), ("b", 2001), ("c", 2003), ("d", 2009), ("e", 2030), ("a", 2008), ("f", 2003)])
+
+
+def test_component_of_a_long_chain(spark):
+    # Author n has a year near the next author's, 100 years on: one chain of 90 links.
+    rows = [(f"w{n:02}", year) for n in range(90) for year in (n * 100, n * 100 + 97)]
+    got = {tuple(r)[1:] for r in G.connected_components(spark.createDataFrame(rows, AY)).collect()}
+    assert got == {("w00", 90)}
+
+
+def test_crowded_years_are_sliced(spark):
+    rows = [(f"w{n}", 2000 + n % 3) for n in range(40)]
+    edges = G.influence_edges(spark.createDataFrame(rows, AY), slice_rows=7)
+    assert Counter(tuple(r) for r in edges.collect()) == brute_edges(rows, 5)
 
 
 def test_mutual_and_neighbours(spark):
@@ -121,5 +158,5 @@ def test_mutual_and_neighbours(spark):
     pairs = G.distinct_influence_edges(G.influence_edges(ay))
     mutual = {tuple(r) for r in G.mutual_influence_pairs(pairs).collect()}
     assert mutual == {("a", "b", 1, 2)}
-    nb = {r.author: (r.n_influencers, r.n_influenced) for r in G.distinct_neighbour_counts(pairs).collect()}
+    nb = {r.author: (r.n_influencers, r.n_influenced) for r in G.distinct_neighbour_counts(ay).collect()}
     assert nb == {"a": (1, 2), "b": (1, 2), "c": (2, 0)}

@@ -12,6 +12,7 @@ from inkwell.operators import features as T
 from inkwell.operators import knn as K
 from inkwell.operators import similarity as S
 from inkwell.plans import similarity as plans
+from inkwell.sources import landing
 
 
 @pytest.fixture(scope="module")
@@ -131,3 +132,40 @@ def test_batch_requests_agree_with_single_target(spark, sf001):
         want = [(r.file_name, r.score) for r in plans.whole_corpus_similarity(spark, sf001, req.target_name, k).collect()]
         got = sorted((r.rank, r.file_name, r.score) for r in answers if r.request_id == req.request_id)
         assert [(f, s) for _, f, s in got] == want
+
+
+def test_requests_for_more_books_than_there_are(spark, stop):
+    books = corpus(spark, [("10.txt", "whale ship"), ("2.txt", "whale ship sea"), ("3.txt", "rose"), ("1.txt", "garden"), ("4.txt", "")])
+    requests = spark.createDataFrame(
+        [(1, "10.txt", 2147483647), (2, "10.txt", 2), (3, "4.txt", None), (4, "5.txt", 1), (5, "10.txt", 0)],
+        "request_id bigint, target_name string, top_k int",
+    )
+    status = S.request_status(requests, books)
+    got = {}
+    for r in S.answer_requests(status, T.corpus_tfidf(books, stop), books).orderBy("request_id", "rank").collect():
+        got.setdefault(r.request_id, []).append(r.file_name)
+    assert got == {1: ["2.txt", "1.txt", "3.txt", "4.txt"], 2: ["2.txt", "1.txt"], 3: ["1.txt", "10.txt", "2.txt", "3.txt"]}
+    assert S.answer_requests(status.where("request_id = 4"), T.corpus_tfidf(books, stop), books).count() == 0
+
+
+def test_names_are_numbered_over_many_parts(spark):
+    names = spark.range(500).selectExpr("cast(id as string) as file_name").repartition(7)
+    got = {r.file_name: r._2 for r in S.numbered(names).withColumnRenamed("_place", "_2").collect()}
+    assert got == {n: i for i, n in enumerate(sorted(got), 1)} and len(got) == 500
+
+
+def test_long_stop_word_lists_are_removed_alike(spark, sf001, stop):
+    from inkwell.operators import metadata as M
+
+    files = spark.read.parquet(f"{sf001}/ebook_files.parquet")
+    # Words that no text holds make the list too long to inline.
+    longer = stop.unionByName(spark.range(T.INLINE_STOP_WORDS).selectExpr("concat('0', id) as word"))
+    rows = lambda words: sorted(map(tuple, M.sized_books(files, words).select("path", "n_terms").collect()))
+    assert rows(longer) == rows(stop)
+
+
+def test_only_chosen_files_reach_the_version_shuffle(spark, sf001):
+    files = spark.read.parquet(f"{sf001}/ebook_files.parquet")
+    names = spark.createDataFrame([("10.txt",)], "file_name string")
+    plan = landing.current_books(plans.chosen_files(files, names))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Aggregate") < plan.index("LeftSemi")
