@@ -20,6 +20,8 @@ on tables with at most one row per four-digit year, or per pair of years.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -225,9 +227,7 @@ def _summed_over(years: DataFrame, value: str, offsets: range) -> DataFrame:
     )
 
 
-def pagerank(
-    ay: DataFrame, window: int = INFLUENCE_WINDOW, damping: float = 0.85, tol: float = 1e-12, unroll: int = 6
-) -> DataFrame:
+def pagerank(ay: DataFrame, window: int = INFLUENCE_WINDOW, damping: float = 0.85, tol: float = 1e-12) -> DataFrame:
     """PageRank of every author on the multigraph: author, pagerank.
 
     Parallel edges are separate links, and the rank of authors without
@@ -238,11 +238,9 @@ def pagerank(
     What an author passes along each link is the same for all its links. What
     a year receives is therefore the sum of these amounts over the author-years
     up to ``window`` years before, less the author's own. This turns the
-    equation into one for the amount passed on per year. Its matrix has a row
-    per pair of years that some author has both of, however many authors there
-    are, and only this table is read in each step. The loop ends when
-    ``unroll`` steps change the amounts by less than ``tol`` of their sum;
-    the steps contract, so it always ends.
+    equation into one for the amount passed on per year, with a weight for
+    every pair of years that some author has both of. However many authors
+    there are, these are few numbers, so one task solves it.
     """
     reach = _summed_over(ay.groupBy("year").agg(F.count(F.lit(1)).alias("_links")), "_links", range(-window, 1))
     years = F.col("years")
@@ -257,34 +255,29 @@ def pagerank(
     authors = cut_lineage(links.select("author", "years", own.alias("_own"), (F.col("_links") - own).alias("_out")))
 
     share = 1 / (F.col("_out") + damping * F.col("_own"))
-    passing = authors.where("_out > 0").groupBy("years").agg(F.sum(share).alias("_share"))
-    passing = cut_lineage(passing.select("years", F.explode("years").alias("year"), "_share"))
-    start = cut_lineage(passing.groupBy("year").agg(F.sum("_share").alias("_x")))
-    both = passing.select(F.col("year").alias("_to"), F.explode("years").alias("year"), "_share")
-    both = both.groupBy("_to", "year").agg((F.sum("_share") * damping).alias("_w"))
-    back = F.explode(F.sequence(F.col("year") - window, F.col("year")))
-    matrix = cut_lineage(both.select("_to", back.alias("year"), "_w").groupBy("_to", "year").agg(F.sum("_w").alias("_w")))
-    # What is lost of each year's amount in a step.
-    loss = start.join(matrix.groupBy("year").agg(F.sum("_w").alias("_kept")), "year", "left").select(
-        "year", (1 - F.coalesce("_kept", F.lit(0.0))).alias("_loss")
+    passing = authors.where("_out > 0").groupBy("years").agg(F.sum(share).alias("weight"))
+    pairs = (
+        passing.select("years", F.explode("years").alias("year"), "weight")
+        .select("year", F.explode("years").alias("other"), "weight")
+        .groupBy("year", "other")
+        .agg(F.sum("weight").alias("weight"))
     )
-    loss = cut_lineage(loss)
-    given = start.agg(F.sum("_x")).first()[0]
-
-    amounts = start
-    while given:
-        # Scaled so that a step loses as much as it is given, which settles the slowest part at once.
-        scale = given / amounts.join(loss, "year").agg(F.sum(F.col("_x") * F.col("_loss"))).first()[0]
-        before = amounts.withColumn("_x", F.col("_x") * scale)
-        amounts = before
-        for _ in range(unroll):
-            passed = matrix.join(F.broadcast(amounts), "year").select(F.col("_to").alias("year"), (F.col("_w") * F.col("_x")).alias("_x"))
-            amounts = passed.unionByName(start).groupBy("year").agg(F.sum("_x").alias("_x"))
-        amounts = cut_lineage(amounts)
-        change = F.sum(F.abs(F.col("_x") - F.col("_old"))) / F.sum("_x")
-        if amounts.join(before.withColumnRenamed("_x", "_old"), "year").agg(change).first()[0] < tol:
-            break
 
+    def solve(pairs: pd.DataFrame) -> pd.DataFrame:
+        # A year's weight with itself is what its authors pass on of their first 1.
+        given = pairs[pairs.year == pairs.other].sort_values("year")
+        known, start = given.year.to_numpy(), given.weight.to_numpy()
+        to, other = np.searchsorted(known, pairs.year), np.searchsorted(known, pairs.other)
+        low, high = np.searchsorted(known, known - window), np.arange(1, len(known) + 1)
+        weights, amounts = damping * pairs.weight.to_numpy(), start
+        while True:
+            sums = np.append(0.0, np.cumsum(amounts))
+            after = start + np.bincount(to, weights * (sums[high] - sums[low])[other], len(known))
+            if np.abs(after - amounts).sum() <= tol * after.sum():
+                return pd.DataFrame({"year": known, "_x": after})
+            amounts = after
+
+    amounts = cut_lineage(pairs.groupBy().applyInPandas(solve, "year int, _x double"))
     received = _summed_over(amounts, "_x", range(window + 1))
     gains = (
         authors.select("author", "_own", "_out", F.explode("years").alias("year"))

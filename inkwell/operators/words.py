@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from inkwell.functions.text import raw_words
-from inkwell.session import cut_lineage
 
 
 # Bits of the map that tells lines read once from those that may repeat (4 MB).
@@ -89,61 +88,20 @@ def line_stats_per_file(lines: DataFrame) -> DataFrame:
     )
 
 
-def heavy_hitters(words: DataFrame, word_col: str = "word", capacity: int = 20000) -> DataFrame:
-    """Mergeable Misra-Gries summary of a word column in one pass.
-
-    Each task folds its Arrow batches into at most ``capacity`` counters and
-    emits them with its word total; the summaries are merged by a sum and
-    shrunk once more. Returns ``word, weight, total, error`` where ``weight``
-    undercounts the true count by at most ``error`` = total / (capacity+1).
-    Memory per task is bounded by ``capacity`` plus one batch.
-    """
-
-    def summarise(batches):
-        # Self-contained so that it ships to Python workers by value.
-        import pandas as pd
-
-        def shrink(counts):
-            # Subtract the (capacity+1)-th largest counter from all and keep
-            # the positive ones: each word loses at most total / (capacity+1).
-            if len(counts) <= capacity:
-                return counts
-            cut = counts.nlargest(capacity + 1).iloc[-1]
-            return counts[counts > cut] - cut
-
-        counters = pd.Series(dtype="int64")
-        total = 0
-        for pdf in batches:
-            col = pdf[word_col]
-            total += len(col)
-            counters = shrink(counters.add(col.value_counts(), fill_value=0).astype("int64"))
-        out = pd.DataFrame({"word": counters.index.astype(object), "weight": counters.values.astype("int64")})
-        out = pd.concat([out, pd.DataFrame({"word": [None], "weight": [total]})], ignore_index=True)
-        yield out
-
-    partial = words.select(F.col(word_col)).mapInPandas(summarise, "word string, weight bigint")
-    merged = cut_lineage(partial.groupBy("word").agg(F.sum("weight").alias("weight")))
-    total = merged.where(F.col("word").isNull()).agg(F.sum("weight")).scalar()
-    counters = merged.where(F.col("word").isNotNull())
-    cut = counters.orderBy(F.desc("weight")).offset(capacity).limit(1).select("weight").scalar()
-    shrunk = counters.select(
-        "word", (F.col("weight") - F.coalesce(cut, F.lit(0))).alias("weight")
-    ).where(F.col("weight") > 0)
-    return shrunk.select(
-        "word",
-        "weight",
-        total.alias("total"),
-        (total / F.lit(capacity + 1)).alias("error"),
-    )
-
-
-def approx_top_words(words: DataFrame, support: float = 0.001, capacity: int = 20000) -> DataFrame:
+def approx_top_words(words: DataFrame, support: float = 0.001, tracked: int = 50_000) -> DataFrame:
     """Words whose share of all words may reach ``support``: word, count_est.
 
-    Every word at or above ``support`` of the total is reported, none below
-    ``support - 2 * error`` is, and estimates are centred so each lies within
-    half the summary error of the exact count.
+    Every task keeps a sketch of about ``tracked`` words, so memory is bounded
+    and the sketches are all that is merged. An estimate is never below the
+    exact count and exceeds it by at most 3.5 / ``tracked`` of all words. So
+    every word at or above ``support`` is reported, and none is that lies
+    further below it than this.
     """
-    hh = heavy_hitters(words, capacity=capacity)
-    reported = hh.where(F.col("weight") >= F.col("total") * support - F.col("error"))
-    return reported.select("word", F.round(F.col("weight") + F.col("error") / 2).cast("bigint").alias("count_est"))
+    most = min(int(2 / support), tracked)
+    sketch = F.call_function("approx_top_k", F.col("word"), F.lit(most), F.lit(tracked))
+    found = words.agg(sketch.alias("top"), F.count(F.lit(1)).alias("total"))
+    return (
+        found.select("total", F.inline("top"))
+        .where(F.col("count") >= F.col("total") * support)
+        .select(F.col("item").alias("word"), F.col("count").alias("count_est"))
+    )

@@ -1,56 +1,45 @@
-"""File-folder sources: a corpus delivered as plain files rather than tables.
-
-These read the same shapes the landing tables hold, so every job can run on
-a folder of ``*.txt`` files as well.
-"""
+"""A corpus delivered as a folder of text files rather than as tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inkwell.functions.headers import file_basename
+from inkwell.sources.landing import name_of
 
 
 def scan_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """Lines of a file or folder: path, line.
 
-    Split size follows the session's ``spark.sql.files.maxPartitionBytes``.
+    Paths are spelled as in :func:`scan_whole_files`. Split size follows the
+    session's ``spark.sql.files.maxPartitionBytes``.
     """
-    return spark.read.text(path).select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("line"))
+    # The source reports an encoded URI, in which a plus sign stands for itself.
+    encoded = F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))
+    # Slashes after the scheme differ between the two sources.
+    plain = F.regexp_replace(F.url_decode(encoded), "^file:/+", "file:/")
+    return spark.read.text(path).select(plain.alias("path"), F.col("value").alias("line"))
 
 
-def scan_whole_files(spark: SparkSession, pattern: str, min_partitions: int | None = None) -> DataFrame:
-    """One row per matching file: file_name (full URI) and text.
+def scan_whole_files(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """One row per file of a folder, pattern or list of files: path, file_name, text.
 
     Bytes are decoded as UTF-8 with invalid sequences replaced by U+FFFD.
-    Files whose names start with '_' or '.' are skipped by the file source,
-    and so are zero-byte files.
+    Files whose names start with '_' or '.' are skipped by the file source.
     """
-    df = spark.read.format("binaryFile").load(pattern)
-    out = df.select(F.col("path").alias("file_name"), F.make_valid_utf8(F.col("content").cast("string")).alias("text"))
-    return out.repartition(min_partitions) if min_partitions else out
+    df = spark.read.format("binaryFile").load(path)
+    return df.select("path", name_of("path").alias("file_name"), F.make_valid_utf8(F.col("content").cast("string")).alias("text"))
 
 
 def list_text_files(spark: SparkSession, folder: str, suffix: str = ".txt") -> DataFrame:
-    """Files of one folder ending in ``suffix`` (case-sensitive): path, file_name, size, modified_at.
+    """Files of one folder ending in ``suffix`` (case-sensitive): path, file_name, size_bytes, modified_at.
 
     Only file metadata is read; the content column is pruned away.
     """
     df = spark.read.format("binaryFile").option("pathGlobFilter", f"*{suffix}").load(folder)
     return df.select(
         "path",
-        file_basename(F.col("path")).alias("file_name"),
+        name_of("path").alias("file_name"),
         F.col("length").alias("size_bytes"),
         F.col("modificationTime").alias("modified_at"),
     )
-
-
-def scan_selected_files(spark: SparkSession, folder: str, names: list[str]) -> DataFrame:
-    """Read only the named files of a folder: file_name (base name), text."""
-    paths = [f"{folder.rstrip('/')}/{n}" for n in names]
-    df = spark.read.format("binaryFile").load(paths)
-    return df.select(
-        file_basename(F.col("path")).alias("file_name"),
-        F.make_valid_utf8(F.col("content").cast("string")).alias("text"),
-    )

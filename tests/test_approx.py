@@ -27,20 +27,22 @@ def test_approx_top_words_bounds(spark, folder):
     assert all(abs(est - exact.get(w, 0)) <= 0.0001 * total for w, est in got.items())
 
 
-def test_heavy_hitter_summary_bound_when_shrinking(spark):
-    # Made-up skewed word column: word i appears about 2000 / (i + 1) times.
-    rows = [(f"W{i}",) for i in range(400) for _ in range(2000 // (i + 1))]
+def test_top_words_bound_when_words_outnumber_the_sketch(spark):
+    # Made-up skewed word column: word i appears about 4000 / (i + 1) times.
+    exact = {f"W{i}": 4000 // (i + 1) for i in range(3000)}
+    rows = [(w,) for w, n in exact.items() for _ in range(n)]
     words = spark.createDataFrame(rows, "word string").repartition(4)
-    exact = {}
-    for (w,) in rows:
-        exact[w] = exact.get(w, 0) + 1
-    hh = {r.word: (r.weight, r.total, r.error) for r in W.heavy_hitters(words, capacity=30).collect()}
-    total = len(rows)
-    assert all(t == total for _, t, _ in hh.values())
-    bound = total / 31
-    for w, c in exact.items():
-        est = hh.get(w, (0, total, bound))[0]
-        assert c - bound - 1e-9 <= est <= c
+    got = {r.word: r.count_est for r in W.approx_top_words(words, support=0.02, tracked=400).collect()}
+    total, bound = len(rows), 3.5 / 400 * len(rows)
+    assert {w for w, n in exact.items() if n >= 0.02 * total} <= set(got)
+    assert all(exact[w] <= n <= exact[w] + bound for w, n in got.items())
+
+
+def test_repeated_lines_count_once_with_a_full_bitmap(spark):
+    rows = [("a", n % 90, f"w {n % 90}") for n in range(100)] + [("b", n, "x y") for n in range(50)]
+    lines = spark.createDataFrame(rows, "path string, byte_offset bigint, line string")
+    for slots in (64, 1 << 16):
+        assert sorted(map(tuple, W.distinct_lines(lines, slots).collect())) == sorted(set(rows))
 
 
 def test_approx_distinct_words_per_book(spark, folder):

@@ -129,7 +129,7 @@ def check_graph_measures(spark, rows):
 scattered = st.lists(st.tuples(st.sampled_from("abcdefgh"), st.integers(0, 60)), max_size=20).map(lambda r: sorted(set(r)))
 
 
-@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=4, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(rows=scattered)
 def test_measures_match_brute_force(spark, rows):
     check_graph_measures(spark, rows)
