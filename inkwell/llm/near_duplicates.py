@@ -143,28 +143,43 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
 
 
 def star_pairs(groups: DataFrame) -> DataFrame:
-    """Distinct (hub, member): every member of a bucket with the bucket's hub.
+    """Distinct (hub, member, slices): every member of a bucket with the bucket's hub.
 
     The hub is the member with the most company over all its buckets, so that
     the buckets of a group of copies mostly agree on the copy closest to all
-    others. The smallest id wins a tie.
+    others. The smallest id wins a tie. ``slices`` is the number of parts that
+    the members of a hub are cut into for comparison. It follows from the hub's
+    company, in which a close copy counts once per band.
     """
     buckets = groups.select(F.col("first").alias("member"), F.explode("bands").alias("band"))
     sizes = buckets.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
     shared = cut_lineage(buckets.join(sizes, "band"))
     company = shared.groupBy("member").agg(F.sum("size").alias("company"))
     ranked = shared.join(company, "member").select("band", "member", F.struct("company", (-F.col("member")).alias("order")).alias("rank"))
-    hubs = ranked.groupBy("band").agg((-F.max("rank")["order"]).alias("hub"))
-    return shared.join(hubs, "band").where("member <> hub").select("hub", "member").distinct()
+    hubs = ranked.groupBy("band").agg(F.max("rank").alias("rank")).select(
+        "band", (-F.col("rank.order")).alias("hub"), F.ceil(F.col("rank.company") / (BANDS * BLOCK)).alias("slices")
+    )
+    return shared.join(hubs, "band").where("member <> hub").select("hub", "member", "slices").distinct()
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs with ``linked``, decided on their whole shingle sets."""
+    """The pairs with ``linked``, decided on their whole shingle sets.
+
+    A hub's set is copied to each of its slices, so that the members of a large
+    group are compared in many tasks.
+    """
     shared = F.size(F.array_intersect("grams", "hub_grams"))
     union = F.size("grams") + F.size("hub_grams") - shared
-    return (
-        pairs.join(sets.withColumnRenamed("doc_id", "member"), "member")
+    hubs = (
+        pairs.select("hub", "slices")
+        .distinct()
         .join(sets.select(F.col("doc_id").alias("hub"), F.col("grams").alias("hub_grams")), "hub")
+        .select("hub", "hub_grams", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("slices") - 1)).alias("slice"))
+    )
+    return (
+        pairs.select("hub", "member", F.pmod(F.xxhash64("member"), "slices").alias("slice"))
+        .join(sets.withColumnRenamed("doc_id", "member"), "member")
+        .join(hubs, ["hub", "slice"])
         .select("hub", "member", (100 * shared >= percent * union).alias("linked"))
     )
 
