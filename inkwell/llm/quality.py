@@ -28,6 +28,8 @@ WORD_GRAMS = (1, 2)
 CHARACTER_GRAMS = (2, 4)
 BUCKET_BITS = 14
 MIN_PROBABILITY = 0.5
+#: Each training step sends one gradient per partition, so the sample gets few, however many the corpus has.
+TRAINING_PARTITIONS = 24
 
 VERDICT = (
     "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint,"
@@ -122,6 +124,7 @@ def fit_quality_model(
         .where(F.col("text").isNotNull())
         .join(F.broadcast(chosen), "doc_id")
         .select("label", shares("text").alias("features"), F.pmod(F.hash("doc_id"), F.lit(5)).alias("fold"))
+        .repartition(TRAINING_PARTITIONS)
         .persist()
     )
     try:
