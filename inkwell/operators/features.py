@@ -79,7 +79,10 @@ def hashed_term_counts(tokens: DataFrame, num_features: int = NUM_FEATURES, key:
 
 
 def current_term_vectors(
-    files: DataFrame, stop_words: DataFrame, num_features: int = NUM_FEATURES
+    files: DataFrame,
+    stop_words: DataFrame,
+    num_features: int = NUM_FEATURES,
+    keep_empty_tokens: bool = True,
 ) -> DataFrame:
     """Sparse hashed term counts of current books straight from the landing table.
 
@@ -88,15 +91,18 @@ def current_term_vectors(
     count is the book count. Every version of a book path is tokenized and
     hashed where it is read, and only then is the newest version chosen, so
     the shuffle by path carries sparse term vectors (at most
-    ``num_features`` entries) instead of whole texts.
+    ``num_features`` entries) instead of whole texts. Without
+    ``keep_empty_tokens``, the empty tokens between neighbouring separators
+    are not counted.
     """
     words = stop_word_list(stop_words)
+    counted = lambda tokens: tokens if keep_empty_tokens else F.filter(tokens, lambda t: t != "")
     if words is None:
-        tokens = book_tokens(current_books(files), stop_words)
+        tokens = book_tokens(current_books(files), stop_words).withColumn("tokens", counted(F.col("tokens")))
         hashed = HashingTF(inputCol="tokens", outputCol="_tf", numFeatures=num_features).transform(tokens)
         vec = F.unwrap_udt("_tf")
         return hashed.select("file_name", vec.indices.alias("bucket"), vec.values.alias("tf"))
-    tokens = drop_stop_words(terms(strip_boilerplate(F.col("content"))), words)
+    tokens = counted(drop_stop_words(terms(strip_boilerplate(F.col("content"))), words))
     keyed = files.where(is_book_path("path")).select(
         "path", "modified_at", "landed_at", (F.col("content") != "").alias("_has_text"), tokens.alias("tokens")
     )

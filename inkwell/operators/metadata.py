@@ -9,13 +9,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from inkwell.functions import headers as H
 from inkwell.functions.text import drop_stop_words, has_body, terms, strip_boilerplate
 from inkwell.operators.features import book_tokens, stop_word_list
-from inkwell.sources.landing import current_book_fields, current_books, name_of
+from inkwell.sources.landing import current_book_fields, current_books, is_book_path, name_of
 
 
 def _content() -> Column:
@@ -176,3 +176,31 @@ def corpus_size_by_language(fields: DataFrame) -> DataFrame:
         F.sum("n_terms").cast("bigint").alias("n_terms"),
         F.max("size_bytes").cast("bigint").alias("max_book_bytes"),
     )
+
+
+def metadata_change_log(files: DataFrame) -> DataFrame:
+    """What each revision of a book file changed in its header: path, changed_at, field, old_value, new_value.
+
+    The versions of a path are its distinct ``modified_at``, a missing one
+    being the oldest; of several rows the one that landed last stands. They
+    follow one another by that time, so neither repeated deliveries nor the
+    order of arrival matter. The first version of a path changes nothing.
+    """
+    names = [*METADATA_COLUMNS, "author"]
+    versions = (
+        files.where(is_book_path("path") & (F.col("content") != ""))
+        .select("path", "modified_at", "landed_at", F.struct(*[FIELDS[n]().alias(n) for n in names]).alias("new"))
+        .groupBy("path", "modified_at")
+        .agg(F.max_by("new", "landed_at").alias("new"))
+    )
+    in_time = Window.partitionBy("path").orderBy(F.asc_nulls_first("modified_at"))
+    changes = [
+        F.struct(F.lit(n).alias("field"), F.col(f"old.{n}").alias("old_value"), F.col(f"new.{n}").alias("new_value"))
+        for n in names
+    ]
+    return (
+        versions.withColumn("old", F.lag("new").over(in_time))
+        .where("old is not null and old <> new")
+        .select("path", F.col("modified_at").alias("changed_at"), F.inline(F.array(*changes)))
+        .where("old_value <> new_value")
+    )

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from inkwell.functions.text import raw_words
+from inkwell.functions.text import raw_words, words
 
 
 # Bits of the map that tells lines read once from those that may repeat (4 MB).
@@ -105,3 +105,15 @@ def approx_top_words(words: DataFrame, support: float = 0.001, tracked: int = 50
         .where(F.col("count") >= F.col("total") * support)
         .select(F.col("item").alias("word"), F.col("count").alias("count_est"))
     )
+
+
+def word_index(bodies: DataFrame) -> DataFrame:
+    """Where each word stands in each book: word, file_name, positions.
+
+    ``bodies`` has file_name and body. Words count from 1 in reading order,
+    and the positions ascend.
+    """
+    places = bodies.select("file_name", F.posexplode(words("body")).alias("place", "word"))
+    return places.groupBy("word", "file_name").agg(
+        F.array_sort(F.collect_list(F.col("place") + 1)).alias("positions")
+    )

@@ -70,6 +70,11 @@ def release_year_rule_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return M.release_year_rule_gaps(M.book_fields(_files(spark, folder), ["strict_year", "year"]))
 
 
+def metadata_change_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Audit trail of the header fields: one row per revision of a file and field that it changed."""
+    return M.metadata_change_log(_files(spark, folder))
+
+
 def decode_problem_files(spark: SparkSession, folder: str) -> DataFrame:
     names = ["n_replacement", "has_bom", "encoding", "size_bytes", "utf8_bytes"]
     return M.decode_problem_files(M.book_fields(_files(spark, folder), names))

@@ -30,13 +30,14 @@ def _counts(spark: SparkSession, folder: str) -> DataFrame:
     return T.current_term_counts(tables.ebook_files(spark, folder), _stop(spark, folder))
 
 
-def _vectors(spark: SparkSession, folder: str) -> DataFrame:
+def _vectors(spark: SparkSession, folder: str, keep_empty_tokens: bool = True) -> DataFrame:
     """Sparse term vectors, one checkpointed row per current book.
 
     TF-IDF jobs take both the term counts and the book count from it, so the
     book texts are scanned once.
     """
-    return cut_lineage(T.current_term_vectors(tables.ebook_files(spark, folder), _stop(spark, folder)))
+    files = tables.ebook_files(spark, folder)
+    return cut_lineage(T.current_term_vectors(files, _stop(spark, folder), keep_empty_tokens=keep_empty_tokens))
 
 
 def _corpus_weights(spark: SparkSession, folder: str, vectors: DataFrame | None = None) -> DataFrame:
@@ -121,9 +122,11 @@ def subset_similarity_job(
     return S.top_k(S.cosine_to_target(weights, subset, target), k)
 
 
-def target_scores(spark: SparkSession, folder: str, target: str = TARGET) -> DataFrame:
+def target_scores(
+    spark: SparkSession, folder: str, target: str = TARGET, keep_empty_tokens: bool = True
+) -> DataFrame:
     """Cosine of every current book other than the target, whole-corpus IDF."""
-    vectors = _vectors(spark, folder)
+    vectors = _vectors(spark, folder, keep_empty_tokens)
     S.require_book(vectors, target)
     return S.cosine_to_target(_weights(spark, folder, vectors), vectors.select("file_name"), target)
 
@@ -133,6 +136,18 @@ def whole_corpus_similarity(spark: SparkSession, folder: str, target: str = TARG
     return S.top_k(target_scores(spark, folder, target), k)
 
 
+def empty_token_effect(spark: SparkSession, folder: str, target: str = TARGET) -> DataFrame:
+    """Every other book's score with and without empty tokens: file_name, score, score_without_empty.
+
+    Splitting at single separators leaves empty tokens, which count as a term.
+    The second score shows what a book's similarity to the target is without them.
+    """
+    without = target_scores(spark, folder, target, keep_empty_tokens=False)
+    return target_scores(spark, folder, target).join(
+        without.withColumnRenamed("score", "score_without_empty"), "file_name"
+    )
+
+
 def _request_status(spark: SparkSession, folder: str, books: DataFrame) -> DataFrame:
     return S.request_status(tables.similarity_requests(spark, folder), books.select("file_name"))
 

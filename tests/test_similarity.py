@@ -169,3 +169,25 @@ def test_only_chosen_files_reach_the_version_shuffle(spark, sf001):
     names = spark.createDataFrame([("10.txt",)], "file_name string")
     plan = landing.current_books(plans.chosen_files(files, names))._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("Aggregate") < plan.index("LeftSemi")
+
+
+def test_scores_without_empty_tokens(spark, stop, tmp_path):
+    """Made-up books: without empty tokens, doubled separators score like single ones."""
+    texts = {"10.txt": "whale,, ship", "1.txt": "whale, sea, , sea", "2.txt": "rose,  garden", "3.txt": "", "4.txt": ", ,"}
+
+    def landed(name, separator):
+        rows = [(f"hdfs://h/corpus/books/{n}", None, 1, t if separator is None else separator.join(t.replace(",", " ").split()) or t, None)
+                for n, t in texts.items()]
+        folder = str(tmp_path / name)
+        schema = "path string, modified_at timestamp, size_bytes bigint, content string, landed_at timestamp"
+        spark.createDataFrame(rows, schema).write.parquet(f"{folder}/ebook_files.parquet")
+        stop.write.parquet(f"{folder}/stop_words.parquet")
+        return folder
+
+    got = {r.file_name: r for r in plans.empty_token_effect(spark, landed("doubled", None)).collect()}
+    single = {r.file_name: r.score for r in plans.target_scores(spark, landed("single", " ")).collect()}
+    assert {n: r.score_without_empty for n, r in got.items()} == single
+    assert set(single) == {"1.txt", "2.txt", "4.txt"}
+    assert got["2.txt"].score > 0 == got["2.txt"].score_without_empty
+    with pytest.raises(S.MissingTargetError):
+        plans.empty_token_effect(spark, str(tmp_path / "single"), target="9.txt")
