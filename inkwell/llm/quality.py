@@ -29,7 +29,7 @@ CHARACTER_GRAMS = (2, 4)
 BUCKET_BITS = 14
 MIN_PROBABILITY = 0.5
 #: Each training step sends one gradient per partition, so the sample gets few, however many the corpus has.
-TRAINING_PARTITIONS = 24
+TRAINING_PARTITIONS = 8
 
 VERDICT = (
     "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint,"
