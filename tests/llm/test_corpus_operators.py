@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 import re
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -168,6 +168,41 @@ def test_difference_of_losses_finds_unseen_documents_like_the_target(spark):
     assert abs(np.mean(seen) - np.mean(like)) < 0.2 * (np.mean(unlike) - np.mean(like))
 
 
+def plain_losses(rows, target) -> dict:
+    """Losses by counting words and pairs as text."""
+    split = {doc_id: text.lower().split() for doc_id, text in rows}
+    grams = {k: (Counter(w), Counter(zip(w, w[1:]))) for k, w in split.items()}
+    models = [[sum((grams[k][n] for k in ids), Counter()) for n in (0, 1)] for ids in (target, split)]
+    scale, found = models[1][0].total() / models[0][0].total(), {}
+    for doc_id, words in split.items():
+        found[doc_id] = []
+        for (word, pair), size, learnt in zip(models, (scale, 1), (doc_id in target, True), strict=True):
+            left = [Counter(c) for c in (word, pair)]
+            for counts, own in zip(left, grams[doc_id], strict=True):
+                counts.subtract(own if learnt else {})
+            total, loss = left[0].total() * size + len(models[1][0]), 0
+            for k, w in enumerate(words):
+                chance = (left[0][w] * size + 1) / total
+                if k:
+                    before = words[k - 1]
+                    chance = (left[1][before, w] * size + 20 * chance) / (left[0][before] * size + 20)
+                loss -= np.log(chance) / len(words)
+            found[doc_id].append(loss)
+    return found
+
+
+@pytest.mark.parametrize("chunk", [3_000, 4_000_000])
+def test_losses_count_every_word_and_pair_by_itself(spark, monkeypatch, chunk):
+    monkeypatch.setattr(language_models, "CHUNK", chunk)
+    rows = [(k, f"{prose(k, 60)} " + " ".join(f"w{k * 7 % 50}x{j}" for j in range(400))) for k in range(60)]
+    documents = spark.createDataFrame(rows, "doc_id bigint, text string")
+    scores = language_models.score_documents(documents, documents.where("doc_id % 4 = 0")).collect()
+    plain = plain_losses(rows, set(range(0, 60, 4)))
+    assert len(scores) == len(rows)
+    for s in scores:
+        assert [s.target_loss, s.background_loss] == pytest.approx(plain[s.doc_id])
+
+
 def test_odd_documents(spark, odd_documents, no_documents):
     path = tokens.vocabulary("byte_bpe_50k.json")
     assert near_duplicates.near_duplicates(no_documents).count() == 0
