@@ -3,6 +3,7 @@
 A unit is a sentence or line, cut every ``MOST`` words from its end so that a
 passage put into the middle of another sentence still gives equal units. Its
 digest covers at least ``LEAST`` words, reaching back where the unit is short.
+Every whole line is a unit too, however short and whatever stands before it.
 Digests are grouped globally, the earliest occurrence stays, and the others go.
 """
 
@@ -28,30 +29,43 @@ UNITS = pa.schema([("doc_id", pa.int64()), ("start", pa.int32()), ("end", pa.int
 def units(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start, end (code points) and digest of every unit; A-Z and the white space do not matter.
 
-    Units before which the text has fewer than ``LEAST`` words are left out.
+    Parts of lines that end within the first ``LEAST - 1`` words of the text are left out.
     """
     codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
     inside = np.concatenate([[False], ~np.isin(codes, SEPARATORS), [False]])
     edges = np.flatnonzero(inside[1:] != inside[:-1])
     starts, ends = edges[::2], edges[1::2]
     count = len(starts)
-    if count < LEAST:
-        return starts[:0], ends[:0], np.empty(0, np.uint64)
+    if not count:
+        return starts, ends, np.empty(0, np.uint64)
     lines = np.searchsorted(np.flatnonzero(codes == 10), starts)
-    closing = np.isin(codes[ends - 1], SENTENCE_ENDS) | np.append(lines[1:] != lines[:-1], True)
-    last = np.flatnonzero(closing)
+    line_end = np.append(lines[1:] != lines[:-1], True)
+    closing = np.isin(codes[ends - 1], SENTENCE_ENDS) | line_end
     # Words from here to the end of the sentence; a multiple of MOST ends a unit.
+    last = np.flatnonzero(closing)
     to_end = last[np.searchsorted(last, np.arange(count))] - np.arange(count)
+    hashes = mixed(word_hashes(text.encode().lower()))
     stop = np.flatnonzero(to_end % MOST == 0) + 1
     begin = np.append(0, stop[:-1])
     first = np.minimum(begin, stop - LEAST)
     power = np.multiply.accumulate(np.full(count, ODD))
     inverse = np.multiply.accumulate(np.full(count, INVERSE))
-    sums = np.append(np.uint64(0), np.cumsum(mixed(word_hashes(text.encode().lower())) * inverse))
+    sums = np.append(np.uint64(0), np.cumsum(hashes * inverse))
     whole = first >= 0
     begin, stop, first = begin[whole], stop[whole], first[whole]
     digests = mixed((sums[stop] - sums[first]) * power[stop - 1])
-    return starts[begin], ends[stop - 1], digests
+    line_stop = np.flatnonzero(line_end) + 1
+    line_begin = np.append(0, line_stop[:-1])
+    # A line that is one unit with a digest of its own needs no second one.
+    alone = np.isin(line_begin, begin[(first == begin) & line_end[stop - 1] & np.isin(begin, line_begin)])
+    line_begin, line_stop = line_begin[~alone], line_stop[~alone]
+    # Lines have digests apart from those of other units, which may cover the same words but cut fewer.
+    line_digests = mixed(mixed((sums[line_stop] - sums[line_begin]) * power[line_stop - 1]) + ODD)
+    return (
+        starts[np.append(begin, line_begin)],
+        ends[np.append(stop, line_stop) - 1],
+        np.append(digests, line_digests),
+    )
 
 
 def document_units(documents: DataFrame) -> DataFrame:
@@ -75,9 +89,9 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
 
     The occurrence with the smallest id, and then the smallest start, is the
     one that stays; it is named in the last two columns. Offsets count code
-    points of the original text, and ``end`` is exclusive. Texts that are null,
-    empty or under ``LEAST`` words have no units, and rows without an id are
-    left out. Rows that repeat an id count as one document. Other columns are
+    points of the original text, and ``end`` is exclusive. Units can overlap, since
+    a whole line counts beside its sentences. Texts that are null or have no
+    words have no units, and rows without an id are left out. Rows that repeat an id count as one document. Other columns are
     ignored.
     """
     found = document_units(documents)

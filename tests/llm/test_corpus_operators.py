@@ -114,6 +114,15 @@ def test_repeated_passages_are_cut_wherever_they_stand(spark):
         assert left[k].startswith(prose(k, 40)[:100]) and left[k].endswith(prose(k + 100, 45)[-100:])
 
 
+def test_repeated_lines_are_cut_whatever_stands_before_them(spark):
+    lines = ["Contents", "All rights reserved. Do not copy.", "One two three. Four five six seven eight nine.", "A b c. D e f g h."]
+    rows = [(k, "\n".join(f"{prose(10 * k + j, 9)}\n{line}" for j, line in enumerate(lines))) for k in range(1, 4)]
+    left = passages.remove_repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    for r in left:
+        expected = dict(rows)[r.doc_id] if r.doc_id == 1 else "\n".join(prose(10 * r.doc_id + j, 9) for j in range(4)) + "\n"
+        assert r.text == expected
+
+
 def test_packing_places_every_token_once(spark):
     path = tokens.vocabulary("byte_bpe_50k.json")
     rows = [(k, prose(k, (k * 37) % 700)) for k in range(400)] + [(900, None), (901, "word " * 5000)]
