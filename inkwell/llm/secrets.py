@@ -33,8 +33,13 @@ BASE_RULES = {
 }
 LINKED_KIND = "linked"
 LINKED_RULES = {
-    LINKED_KIND: Rule(r"(?i:pass|pwd|password|passwd|passphrase|secret|pin)" + GIVEN + r"([^\s\"',;]+)", 1, 4),
-    "login": Rule(r"(?i:user|username|user_?id|login|client_?id|access_?key_?id)" + GIVEN + r"([^\s\"',;]+)", 1, 2),
+    LINKED_KIND: Rule(
+        r"(?i:pass|pwd|password|passwd|passphrase|secret|pin|(?:secret|private)[\x20_-]?(?:access[\x20_-]?)?key)" + GIVEN + r"([^\s\"',;]+)", 1, 4
+    ),
+    # An access key id is known by its form, with or without a name before it.
+    "login": Rule(
+        r"(?:(?i:user|username|user_?id|login|client_?id|access_?key_?id)" + GIVEN + r"|(?=AKIA[A-Z0-9]{14}))([^\s\"',;]+)", 1, 2
+    ),
     "endpoint": Rule(r"(?:(?i:host|server|endpoint)" + GIVEN + r"|[a-z][a-z0-9+]*://)([^\s\"',;]+)", 1, 4),
 }
 #: Parts of one credential start within this many characters of each other.
