@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 
 from inkwell.llm.hashing import gram_hashes
 
-GRAM = 20
-WINDOW = 81
+#: Together they find 20 shared characters, half of a text of 40.
+GRAM = 10
+WINDOW = 11
 LOW_HALF = np.uint64(0xFFFFFFFF)
 
 
