@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inkwell.llm import (
+    alignment,
     fingerprints,
     language_models,
     near_duplicates,
@@ -18,6 +19,7 @@ from inkwell.llm import (
     personal_data,
     quality,
     secrets,
+    set_join,
     tokens,
     url_filter,
 )
@@ -92,3 +94,14 @@ def document_losses(spark: SparkSession, folder: str) -> DataFrame:
     """Score every document by how much it resembles the good and harmless ones."""
     good = table(spark, folder, "labels").where("quality = 1 and toxic = 0")
     return language_models.score_documents(table(spark, folder, "documents"), good)
+
+
+def document_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Align two tokenizers over every document and score how usual their links are."""
+    paths = tokens.vocabulary("byte_bpe_50k.tiktoken"), tokens.vocabulary("piece_bpe_32k.model")
+    return alignment.link_scores(table(spark, folder, "documents"), *paths)
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Group documents whose sets of three-word shingles are at least 90 % alike."""
+    return set_join.jaccard_join(table(spark, folder, "documents"), words=3, percent=90)
