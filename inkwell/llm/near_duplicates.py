@@ -16,6 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,8 +31,8 @@ BINS = BANDS * ROWS
 DONORS = np.random.default_rng(7).permuted(np.tile(np.arange(BINS), (BINS, 1)), axis=1)
 #: Documents compared at once with as many others.
 BLOCK = 256
-#: Bits of the map of documents whose whole sets are needed (1 MB).
-SLOTS = 1 << 23
+#: Bits for each document in the map of those whose whole sets are needed, and the most it may have (32 MB).
+BITS_EACH, MOST_BITS = 16, 1 << 28
 GRAMS = pa.schema([("doc_id", pa.int64()), ("grams", pa.list_(pa.int64()))])
 
 
@@ -85,28 +86,32 @@ def signatures(documents: DataFrame, words: int) -> DataFrame:
 def shingle_sets(documents: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
     """(doc_id, grams): the whole shingle set of each document with a wanted id.
 
-    A bitmap of fixed size sorts out most other documents where they are read,
-    so that their texts are never shuffled. A join then settles the rest.
+    A bitmap sorts out most other documents where they are read, so that their
+    texts are never shuffled. A join then settles the rest, and rows that
+    repeat an id leave the largest set. The result is kept by doc_id in the
+    executors' storage, where the joins that follow find it; unpersist it after use.
     """
-    slot = F.pmod("doc_id", F.lit(SLOTS))
+    slots = min(max(64, 1 << (BITS_EACH * wanted.count()).bit_length()), MOST_BITS)
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(slots)).alias("slot")
     marks = (
-        wanted.select(F.floor(slot / 64).alias("word"), (slot % 64).cast("int").alias("bit"))
+        wanted.select(slot).select(F.expr("slot div 64 as word"), F.expr("cast(slot % 64 as int) as bit"))
         .groupBy("word")
         .agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits"))
         .toArrow()
     )
-    bitmap = np.zeros(SLOTS // 64, np.int64)
+    bitmap = np.zeros(slots // 64, np.int64)
     bitmap[marks["word"]] = marks["bits"]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         marked = np.unpackbits(bitmap.view(np.uint8), bitorder="little").astype(bool)
         for batch in batches:
-            found = batch.filter(pa.array(marked[batch.column(0).to_numpy() % SLOTS]))
-            grams = [shingles(text or "", words).astype(np.int64) for text in found.column(1).to_pylist()]
+            found = batch.filter(pa.array(marked[batch["slot"].to_numpy()]))
+            grams = [shingles(text or "", words).astype(np.int64) for text in found["text"].to_pylist()]
             yield pa.RecordBatch.from_arrays([found.column(0), pa.array(grams, GRAMS.field(1).type)], schema=GRAMS)
 
-    known = documents.select(F.col("doc_id").cast("bigint"), "text")
-    return known.mapInArrow(cut, "doc_id bigint, grams array<bigint>").join(wanted, "doc_id", "left_semi")
+    known = documents.select(F.col("doc_id").cast("bigint"), "text").select("doc_id", "text", slot)
+    found = known.mapInArrow(cut, "doc_id bigint, grams array<bigint>").join(wanted, "doc_id", "left_semi")
+    return found.groupBy("doc_id").agg(F.max_by("grams", F.size("grams")).alias("grams")).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -125,17 +130,16 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
         signatures(known, words).groupBy("doc_id").agg(F.max_by(F.struct("n_shingles", "content", "bands"), F.struct("n_shingles", "content")).alias("s")).select("doc_id", "s.*")
     )
     # Equal sets count once: their smallest id stands for them all.
-    groups = signed.where("n_shingles > 0").groupBy("content").agg(F.min("doc_id").alias("first"), F.first("bands").alias("bands"))
-    groups = cut_lineage(groups)
-    pairs = cut_lineage(star_pairs(groups))
+    groups = signed.where("n_shingles > 0").groupBy("content").agg(F.min("doc_id").alias("first"))
+    pairs = cut_lineage(star_pairs(signed.join(groups.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").select(F.col("doc_id").alias("first"), "bands")))
     sets = shingle_sets(known, pairs.selectExpr("explode(array(hub, member)) as doc_id").distinct(), words)
-    sets = cut_lineage(sets.groupBy("doc_id").agg(F.max_by("grams", F.size("grams")).alias("grams")))
     checked = cut_lineage(confirmed(pairs, sets, percent))
     links = checked.where("linked").select(F.col("hub").alias("a"), F.col("member").alias("b"))
     links = links.union(links_beside_hubs(checked, sets, percent))
     components = connected_components(links).withColumnRenamed("node", "first")
+    sets.unpersist()
     return (
-        signed.join(groups.select("content", "first"), "content", "left")
+        signed.join(groups, "content", "left")
         .join(components, "first", "left")
         .select("doc_id", "n_shingles", F.coalesce("component", "first", "doc_id").alias("component_id"))
         .withColumn("kept", F.col("doc_id") == F.col("component_id"))

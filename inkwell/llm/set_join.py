@@ -191,12 +191,12 @@ def jaccard_join(documents: DataFrame, words: int = 5, percent: int = 80) -> Dat
     crowded = lengths.where("crowded").select(F.col("first").alias("doc_id"))
     wanted = pairs.selectExpr("explode(array(hub, member)) as doc_id").union(crowded).distinct()
     sets = shingle_sets(known, wanted, words)
-    sets = cut_lineage(sets.groupBy("doc_id").agg(F.max_by("grams", F.size("grams")).alias("grams")))
     stars = star_pairs(cut_lineage(rarest_shingles(sets.join(crowded, "doc_id", "left_semi"), percent)))
     checked = cut_lineage(confirmed(stars, sets, percent))
     links = confirmed(pairs, sets, percent).union(checked).where("linked").select(F.col("hub").alias("a"), F.col("member").alias("b"))
     links = links.union(links_beside_hubs(checked, sets, percent))
     components = connected_components(links).withColumnRenamed("node", "first")
+    sets.unpersist()
     return (
         signed.join(groups, "content", "left")
         .join(components, "first", "left")
