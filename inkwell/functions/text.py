@@ -76,7 +76,3 @@ def words(text: Column | str) -> Column:
     """
     return F.transform(raw_words(text), lambda w: F.upper(w))
 
-
-def normalize_upper(text: Column | str) -> Column:
-    """Every non-letter other than ASCII white space becomes a space; then upper-case."""
-    return F.upper(F.regexp_replace(_col(text), "[^a-zA-Z \\t\\n\\x0B\\f\\r]", " "))

@@ -103,16 +103,28 @@ def current_term_vectors(
         vec = F.unwrap_udt("_tf")
         return hashed.select("file_name", vec.indices.alias("bucket"), vec.values.alias("tf"))
     tokens = counted(drop_stop_words(terms(strip_boilerplate(F.col("content"))), words))
+    return hashed_versions(files, tokens, {}, num_features).select("file_name", "bucket", "tf")
+
+
+def hashed_versions(
+    files: DataFrame, tokens: Column, fields: dict[str, Column], num_features: int = NUM_FEATURES
+) -> DataFrame:
+    """Sparse hashed counts of ``tokens`` and other ``fields`` of current books, in one scan.
+
+    Returns file_name, bucket, tf and the fields. Both are taken from every
+    version where it is read, before the newest one is chosen.
+    """
     keyed = files.where(is_book_path("path")).select(
-        "path", "modified_at", "landed_at", (F.col("content") != "").alias("_has_text"), tokens.alias("tokens")
+        "path", "modified_at", "landed_at", (F.col("content") != "").alias("_has_text"), tokens.alias("tokens"),
+        *(column.alias(name) for name, column in fields.items()),
     )
     hashed = HashingTF(inputCol="tokens", outputCol="_tf", numFeatures=num_features).transform(keyed)
     vec = F.unwrap_udt("_tf")
     flat = hashed.select(
-        "path", "modified_at", "landed_at", "_has_text", vec.indices.alias("_b"), vec.values.alias("_v")
+        "path", "modified_at", "landed_at", "_has_text", vec.indices.alias("bucket"), vec.values.alias("tf"), *fields
     )
-    newest = newest_versions(flat, ["_has_text", "_b", "_v"]).where("_has_text")
-    return newest.select(name_of("path").alias("file_name"), F.col("_b").alias("bucket"), F.col("_v").alias("tf"))
+    newest = newest_versions(flat, ["_has_text", "bucket", "tf", *fields]).where("_has_text")
+    return newest.select(name_of("path").alias("file_name"), "bucket", "tf", *fields)
 
 
 def explode_term_vectors(vectors: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inkwell.operators import graph as G
+from inkwell.operators.author_names import author_variants
 from inkwell.operators.metadata import book_fields
 from inkwell.session import cut_lineage
 from inkwell.sources import tables
@@ -88,3 +89,8 @@ def approx_distinct_authors_per_year(spark: SparkSession, folder: str, rsd: floa
         .groupBy("year")
         .agg(F.approx_count_distinct("author", rsd).cast("double").alias("n_authors_est"))
     )
+
+
+def author_name_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Spellings of each author's name, grouped into persons: author, person, n_variants, n_books."""
+    return author_variants(book_fields(tables.ebook_files(spark, folder), ["author"]))

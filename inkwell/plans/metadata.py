@@ -6,8 +6,12 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from inkwell.functions.headers import extract_language
+from inkwell.functions.text import strip_boilerplate, terms
+from inkwell.operators import features as T
 from inkwell.operators import metadata as M
 from inkwell.operators import upsert as U
+from inkwell.operators.languages import fit_languages, guess_languages
 from inkwell.sources import landing, sinks, tables
 from inkwell.session import cut_lineage, fresh_folder
 
@@ -174,3 +178,23 @@ def metadata_upsert(
         spark.range(1).select(F.lit(k).alias("version")).write.mode("append").parquet(f"{target}/commits")
         current = spark.read.parquet(written)
     return U.published_metadata(current)
+
+
+def book_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Declared language ('' if none) and hashed term counts of each current book."""
+    tokens = terms(strip_boilerplate(F.col("content")))
+    return T.hashed_versions(tables.ebook_files(spark, folder), tokens, {"language": extract_language("content")})
+
+
+def missing_language_guesses(spark: SparkSession, folder: str) -> DataFrame:
+    """Guess the language of books that declare none: file_name, language, probability.
+
+    The guess is one of the languages that other books declare, learnt from the terms of their
+    bodies. Without such books there are no guesses.
+    """
+    books = cut_lineage(book_languages(spark, folder))
+    declared = books.where("language <> ''")
+    if declared.isEmpty():
+        return spark.createDataFrame([], "file_name string, language string, probability double")
+    guesses = guess_languages(fit_languages(declared), books.where("language = ''"))
+    return guesses.select("file_name", F.col("guess").alias("language"), "probability")

@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from inkwell.functions.text import drop_stop_words, strip_boilerplate, terms
+from inkwell.operators import clusters as C
 from inkwell.operators import duplicates as D
 from inkwell.operators import features as T
 from inkwell.operators import knn as K
 from inkwell.operators import similarity as S
+from inkwell.operators import text_influence as I
+from inkwell.operators import vectors as V
 from inkwell.operators.metadata import book_fields
 from inkwell.sources import landing, sinks, tables
 from inkwell.session import cut_lineage, fresh_folder
@@ -253,3 +256,20 @@ def all_books_top_similar(spark: SparkSession, folder: str, k: int = 5) -> DataF
     """For every current book, its ``k`` most similar other books."""
     vectors = _vectors(spark, folder)
     return K.top_similar_all(_weights(spark, folder, vectors), vectors.select("file_name"), k)
+
+
+def _unit_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    vectors = _vectors(spark, folder)
+    return V.unit_vectors(_corpus_weights(spark, folder, vectors), vectors)
+
+
+def book_clusters(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """All current books in ``k`` groups of similar vocabulary: file_name, cluster, similarity."""
+    return C.cluster_books(cut_lineage(_unit_vectors(spark, folder)), k)
+
+
+def likely_influences(spark: SparkSession, folder: str) -> DataFrame:
+    """For each book the most similar one by another author from the five years before it."""
+    fields = book_fields(tables.ebook_files(spark, folder), ["author", "year"])
+    known = fields.where("author <> '' and year is not null").select("file_name", "author", "year")
+    return I.likely_influences(cut_lineage(known.join(_unit_vectors(spark, folder), "file_name")))

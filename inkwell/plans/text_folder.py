@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inkwell.functions.text import raw_words
 from inkwell.operators import features as T
 from inkwell.operators import graph as G
+from inkwell.operators import knn as K
 from inkwell.operators import metadata as M
 from inkwell.operators import similarity as S
 from inkwell.operators import words as W
@@ -59,3 +62,22 @@ def text_folder_report(
             F.coalesce("out_degree", F.lit(0)).cast("bigint").alias("out_degree"),
         )
     )
+
+
+def requested_books_compared(spark: SparkSession, texts: str, requested: DataFrame, stop_words: DataFrame) -> DataFrame:
+    """Compare the requested files of a folder with one another: book_a, book_b, score.
+
+    ``requested`` has a ``file_name`` per row; repeated, null and unknown names
+    do no harm. Files are chosen by name from the folder's listing, and no other
+    file is opened. Document frequencies are those of the chosen files. Every two of
+    them give one row, so their paths are few beside the result.
+    """
+    listed = files.list_text_files(spark, texts)
+    chosen = [row.path for row in listed.join(requested, "file_name", "left_semi").select("path").collect()]
+    if not chosen:
+        return spark.createDataFrame([], "book_a string, book_b string, score double")
+    books = files.scan_whole_files(spark, [re.sub(r"([*?{}\[\]\\])", r"\\\1", path) for path in chosen])
+    counts = cut_lineage(T.hashed_term_counts(T.book_tokens(books, stop_words)))
+    names = spark.createDataFrame([(path.rsplit("/", 1)[1],) for path in chosen], "file_name string")
+    weights = cut_lineage(T.tfidf_weights(counts, T.idf_weights(counts, F.lit(len(chosen)))))
+    return K.pairs_above(weights, names, 0.0).select(F.col("file_a").alias("book_a"), F.col("file_b").alias("book_b"), "score")

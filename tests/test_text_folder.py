@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from inkwell.operators.similarity import MissingTargetError
-from inkwell.plans.text_folder import text_folder_report
+from inkwell.plans.text_folder import requested_books_compared, text_folder_report
 from inkwell.sources import files, sinks
 
 HEAD = "Title: {}\nAuthor: {}\nRelease Date: May, {}\nLanguage: English\n"
@@ -45,3 +45,23 @@ def test_report(spark, texts, sf001, tmp_path):
     assert [tuple(r) for r in spark.read.parquet(f"{out}/top_authors").orderBy("direction").collect()] == [("in", 1, "Bob", 1), ("out", 1, "Ann", 1)]
     with pytest.raises(MissingTargetError):
         text_folder_report(spark, texts, stop, "10.txt")
+
+
+def test_only_requested_files_are_opened(spark, texts, sf001, tmp_path):
+    """A limit on the size of files that may be read makes the long one unreadable."""
+    (tmp_path / "texts" / "long.txt").write_text("whale " * 5_000)
+    (tmp_path / "texts" / "[x]*{y}?.txt").write_text("whale garden")
+    stop = spark.read.parquet(f"{sf001}/stop_words.parquet")
+    names = ["book 10.txt", "a+b 50%.txt", "[x]*{y}?.txt", "c.txt", "c.txt", None, "missing.txt", "C.txt"]
+    requested = spark.createDataFrame([(n,) for n in names], "file_name string")
+    spark.conf.set("spark.sql.sources.binaryFile.maxLength", 20_000)
+    try:
+        found = {(r.book_a, r.book_b): r.score for r in requested_books_compared(spark, texts, requested, stop).collect()}
+        with pytest.raises(Exception, match="long.txt"):
+            files.scan_whole_files(spark, texts).agg({"text": "max"}).collect()
+    finally:
+        spark.conf.unset("spark.sql.sources.binaryFile.maxLength")
+    chosen = sorted(set(names[:4]))
+    assert set(found) == {(a, b) for a in chosen for b in chosen if a < b}
+    assert found["a+b 50%.txt", "book 10.txt"] > found["book 10.txt", "c.txt"]
+    assert requested_books_compared(spark, texts, requested.where("file_name = 'no'"), stop).count() == 0
