@@ -10,7 +10,8 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from inkwell.llm import components, language_models, near_duplicates, packing, passages, tokens
+from inkwell.llm import language_models, near_duplicates, packing, passages, tokens
+from inkwell.operators import components
 
 from .conftest import prose
 
