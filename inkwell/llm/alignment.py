@@ -356,7 +356,7 @@ def link_scores(documents: DataFrame, byte_path: str, piece_path: str) -> DataFr
     stored = fresh_folder(documents.sparkSession, "alignment")
     aligned = align_documents(documents, byte_path, piece_path).select("doc_id", "n_a", "n_b", "links", digest)
     aligned.write.option("compression", "zstd").parquet(stored)
-    aligned = documents.sparkSession.read.parquet(stored)
+    aligned = documents.sparkSession.read.schema(aligned.schema).parquet(stored)
     table = count_links(aligned, kind).orderBy("link").toArrow()
     known, counts = (table[name].to_numpy() for name in ("link", "count"))
     highest = np.zeros(base, np.int64)

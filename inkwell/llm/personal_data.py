@@ -38,7 +38,8 @@ DIGIT_RUN = re.compile(r"[0-9]+")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 LOGIN_LINK = re.compile(r"[A-Za-z0-9._~%!$&'*+,;=-]+(?::[^\s/@]*)?@[A-Za-z0-9.-]+")
-ACCOUNT = re.compile(r"[ \t]*(?:number|no\.?|nr\.?)?[ \t]*[:=#]?[ \t]*([A-Za-z0-9](?:[ -]?[A-Za-z0-9]){5,33})")
+# Blanks are taken once and never given back, so a long run of them is read once.
+ACCOUNT = re.compile(r"[ \t]*+(?:(?:number|no\.?|nr\.?)[ \t]*+)?(?:[:=#][ \t]*+)?([A-Za-z0-9](?:[ -]?[A-Za-z0-9]){5,33})")
 
 SCHEMES = ("http://", "https://", "ftp://")
 ACCOUNT_CUES = ("iban", "account", "passport", "ssn")

@@ -40,7 +40,10 @@ LINKED_RULES = {
     "login": Rule(
         r"(?:(?i:user|username|user_?id|login|client_?id|access_?key_?id)" + GIVEN + r"|(?=AKIA[A-Z0-9]{14}))([^\s\"',;]+)", 1, 2
     ),
-    "endpoint": Rule(r"(?:(?i:host|server|endpoint)" + GIVEN + r"|[a-z][a-z0-9+]*://)([^\s\"',;]+)", 1, 4),
+    # A scheme starts where its run of characters does, so that each run is read once.
+    "endpoint": Rule(
+        r"(?:(?i:host|server|endpoint)" + GIVEN + r"|(?<![a-z0-9+])[0-9+]*+[a-z][a-z0-9+]*+://)([^\s\"',;]+)", 1, 4
+    ),
 }
 #: Parts of one credential start within this many characters of each other.
 SCOPE = 300
@@ -155,7 +158,7 @@ def find_secrets(documents: DataFrame) -> DataFrame:
     and repeated rows are alike. All columns of the documents stay as they are,
     but one named ``secrets`` is replaced.
     """
-    return located(documents).select("document.*", "found").drop("secrets").withColumnRenamed("found", "secrets")
+    return located(documents).select(F.col("document").withField("secrets", F.col("found")).alias("document")).select("document.*")
 
 
 def masked(text: Column, found: Column) -> Column:

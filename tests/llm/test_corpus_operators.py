@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 
 from inkwell.llm import language_models, near_duplicates, packing, passages, tokens
+from inkwell.llm.hashing import mixed, word_hashes
 from inkwell.operators import components
 
 from .conftest import prose
@@ -124,6 +125,77 @@ def test_repeated_lines_are_cut_whatever_stands_before_them(spark):
         assert r.text == expected
 
 
+def plain_units(text):
+    """(start, end, key) of every unit; keys are the words that the digest stands for."""
+    words, line = [], 0
+    for m in re.finditer(r"[^\x20\x09-\x0D]+|\n", text):
+        line += m[0] == "\n"
+        if m[0] != "\n":
+            words.append((m.start(), m.end(), re.sub("[A-Z]", lambda c: c[0].lower(), m[0]), line))
+    hashes = [int(h) for h in mixed(word_hashes(" ".join(w[2] for w in words).encode()))]
+    line_end = [k + 1 == len(words) or words[k + 1][3] != w[3] for k, w in enumerate(words)]
+    closing = [end or w[2][-1] in ".!?。！？" for end, w in zip(line_end, words)]
+    begin = line_begin = 0
+    after = [k + 1 for k, last in enumerate(closing) if last]
+    for start, stop in zip([0, *after], after):
+        for k in range(start, stop):
+            if (stop - 1 - k) % 16 == 0:
+                first = min(begin, k + 1 - 8)
+                alone = line_end[k] and first == begin == line_begin
+                if first >= 0:
+                    yield words[begin][0], words[k][1], tuple(w[2] for w in words[first : k + 1])
+                begin = k + 1
+        if line_end[stop - 1]:
+            if not alone:
+                yield words[line_begin][0], words[stop - 1][1], ("line", *(w[2] for w in words[line_begin:stop]))
+            line_begin = stop
+        for k in range(start, stop - 7 if stop - start > 16 else start):
+            run = hashes[k : k + 8]
+            if min(run) in (run[0], run[-1]) and run.count(min(run)) == 1:
+                yield words[k][0], words[k + 7][1], ("run", *(w[2] for w in words[k : k + 8]))
+
+
+@pytest.mark.parametrize("share", [0.001, 0.02, 2])
+def test_repeated_passages_match_a_plain_search(spark, monkeypatch, share):
+    """Common units are joined in another way, with the same result."""
+    monkeypatch.setattr(passages, "COMMON_SHARE", share)
+    rng = random.Random(6)
+    sentences = [prose(k, rng.randint(1, 60)).replace("\n", "").replace(".", "") for k in range(25)]
+    ends = [". ", "! ", "\n", " \n\n  ", " ", "? "]
+    rows = [(k // 2, "".join(rng.choice(sentences) + rng.choice(ends) for _ in range(rng.randint(0, 12)))) for k in range(60)]
+    places = defaultdict(list)
+    for doc_id, text in set(rows):
+        for start, end, key in plain_units(text):
+            places[key].append((doc_id, start, text, end))
+    found = Counter((r.doc_id, r.start, r.end, r.kept_doc_id, r.kept_start) for r in passages.repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string")).collect())
+    plain = Counter()
+    for own in places.values():
+        kept = min(own)
+        if len(own) > 1:
+            plain.update((doc_id, start, end, *kept[:2]) for doc_id, start, text, end in own if (doc_id, start) != kept[:2])
+    assert {k: n for k, n in found.items() if k[:2] != k[3:]} == dict(plain)
+
+
+def test_cut_texts_keep_their_lines(spark):
+    """Code made up for the test: indentation goes with its line, and texts of one id keep their own cuts."""
+    shared = "    return sorted(values, key=lambda value: (value.size, value.name))"
+    first, second = f"def a(values):\n{shared}\n\nprint(1)", f"def b(values):\n{shared}\n    # so\nprint(2)"
+    rows = [(1, first), (2, second), (2, "entirely different words stand here and none of them are repeated anywhere")]
+    left = [r.text for r in passages.remove_repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()]
+    assert sorted(left) == sorted([first, "def b(values):\n    # so\nprint(2)", rows[2][1]])
+    assert passages.without("Keep. Cut this.\nNext", [(6, 15)]) == "Keep.\nNext"
+    assert passages.without("  Cut this. Keep.\nNext", [(2, 11)]) == "  Keep.\nNext"
+    assert passages.without("a b c", [(2, 3)]) == "a c"
+
+
+def test_passages_that_stop_in_mid_sentence_are_found(spark):
+    passage = prose(70, 60).replace(".", "").replace("\n", "")
+    rows = [(k, f"{prose(k, 40)} {passage} {prose(k + 100, 40)}") for k in range(1, 9)]
+    left = {r.doc_id: r.text for r in passages.remove_repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    cut = [len(text.split()) - len(left[k].split()) for k, text in rows]
+    assert cut[0] == 0 and min(cut[1:]) >= 20
+
+
 def test_packing_places_every_token_once(spark):
     path = tokens.vocabulary("byte_bpe_50k.json")
     rows = [(k, prose(k, (k * 37) % 700)) for k in range(400)] + [(900, None), (901, "word " * 5000)]
