@@ -25,8 +25,9 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
     """Drop all but one document of each group of near duplicates, and repeats of an id."""
     copies = near_duplicates.near_duplicates(docs).where("not kept").select("doc_id")
     left = docs.join(copies, "doc_id", "left_anti").select(docs.columns)
-    # Rows without an id are told apart by their text.
-    return left.withColumn("_text", F.when(F.col("doc_id").isNull(), F.col("text"))).dropDuplicates(["doc_id", "_text"]).drop("_text")
+    # Different texts under one id are different documents.
+    keyed = left.select(F.struct("*").alias("document"), F.col("doc_id").alias("id"), F.md5("text").alias("digest"))
+    return keyed.dropDuplicates(["id", "digest"]).select("document.*")
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
