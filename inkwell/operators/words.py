@@ -8,40 +8,59 @@ ships one row per distinct word it saw.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from inkwell.functions.text import raw_words, words
+from inkwell.session import cut_lineage
 
+# Bits for each repeated line in the map that tells lines read once from those that may
+# repeat, and the most it may have (32 MB).
+BITS_EACH, MOST_BITS = 16, 1 << 28
 
-# Bits of the map that tells lines read once from those that may repeat (4 MB).
-LINE_SLOTS = 1 << 25
 
+def may_repeat(lines: DataFrame, slots: int | None = None) -> Column:
+    """Whether another row may have the same (path, byte_offset); false only if none has.
 
-def distinct_lines(lines: DataFrame, slots: int = LINE_SLOTS) -> DataFrame:
-    """Drop re-read lines: each (path, byte_offset) counts once.
-
-    Few lines are read twice. A first pass over the two key columns marks the
-    hashes of repeated keys in a bitmap. Lines whose hash is not marked are
-    unique and pass straight through; only the rest are shuffled with their
-    text to be told apart. Once a table repeats many more keys than there are
-    bits, most lines take the second way; the result is the same.
+    Few lines are read twice. A pass over the two key columns marks the hashes
+    of repeated keys in a bitmap, so that no text is shuffled to tell the others apart.
+    The bitmap has ``slots`` bits, or as many as suit the number of repeated keys.
     """
     key = F.xxhash64("path", "byte_offset")
-    slot = F.pmod(F.col("_key"), F.lit(slots))
-    repeated = lines.groupBy(key.alias("_key")).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    repeated = cut_lineage(lines.groupBy(key.alias("key")).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key"))
+    slots = slots or min(max(64, 1 << (BITS_EACH * repeated.count()).bit_length()), MOST_BITS)
+    slot = lambda hashed: F.pmod(hashed, F.lit(slots))
     marks = (
-        repeated.select(F.floor(slot / 64).alias("id"), (slot % 64).cast("int").alias("_bit"))
+        repeated.select(F.floor(slot(F.col("key")) / 64).alias("id"), (slot(F.col("key")) % 64).cast("int").alias("bit"))
         .groupBy("id")
-        .agg(F.expr("bit_or(shiftleft(1L, _bit))").alias("_bits"))
+        .agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits"))
     )
-    blocks = lines.sparkSession.range(slots // 64).join(F.broadcast(marks), "id", "left")
-    pairs = F.sort_array(F.collect_list(F.struct("id", F.coalesce("_bits", F.lit(0).cast("bigint")).alias("_bits"))))
-    bitmap = blocks.agg(pairs["_bits"]).scalar()
-    keyed = lines.withColumn("_key", key)
-    marked = F.getbit(bitmap[F.floor(slot / 64).cast("int")], (slot % 64).cast("int")) == 1
-    unique = keyed.where(~marked).drop("_key")
-    return unique.unionByName(keyed.where(marked).drop("_key").dropDuplicates(["path", "byte_offset"]))
+    blocks = lines.sparkSession.range(0, slots // 64, 1, 1).join(F.broadcast(marks), "id", "left")
+    pairs = F.sort_array(F.collect_list(F.struct("id", F.coalesce("bits", F.lit(0).cast("bigint")).alias("bits"))))
+    bitmap = blocks.agg(pairs["bits"]).scalar()
+    return F.getbit(bitmap[F.floor(slot(key) / 64).cast("int")], (slot(key) % 64).cast("int")) == 1
+
+
+def count_line_words(lines: DataFrame, by: list[str] | None = None) -> DataFrame:
+    """Occurrences of every word in lines that may have been read twice: ``by`` columns, word, count.
+
+    ``by`` may name the ``path``. Rows equal in (path, byte_offset) are one line. The text is read once: words
+    of lines that may repeat keep their place until copies have been counted as
+    one, and all others are added up where they are read.
+    """
+    by = by or []
+    marked = lines.withColumn("_marked", may_repeat(lines))
+    words = marked.select("path", "byte_offset", "_marked", F.posexplode(raw_words("line")).alias("_place", "_word"))
+    place = F.when(F.col("_marked"), F.struct("path", "byte_offset", "_place"))
+    counted = words.groupBy(*by, F.upper("_word").alias("word"), place.alias("_copy")).agg(F.count(F.lit(1)).alias("_n"))
+    once = F.when(F.col("_copy").isNull(), F.col("_n")).otherwise(1)
+    return counted.groupBy(*by, "word").agg(F.sum(once).alias("count"))
+
+
+def distinct_lines(lines: DataFrame, slots: int | None = None) -> DataFrame:
+    """Drop re-read lines: each (path, byte_offset) counts once, and only rows that may repeat are shuffled."""
+    marked = may_repeat(lines, slots)
+    return lines.where(~marked).unionByName(lines.where(marked).dropDuplicates(["path", "byte_offset"]))
 
 
 def explode_words(df: DataFrame, text_col: str, keep: list[str] | None = None) -> DataFrame:

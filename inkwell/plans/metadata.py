@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -136,16 +135,6 @@ def _slice(files: DataFrame, lo, hi) -> DataFrame:
     return files
 
 
-def _read_if_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The Parquet table at ``path``, or an empty one if nothing was written there yet."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], schema)
-
-
 def metadata_upsert(
     spark: SparkSession, folder: str, table: str | None = None, n_batches: int = 4
 ) -> DataFrame:
@@ -158,7 +147,7 @@ def metadata_upsert(
     between runs are merged by the next run, whatever their ``landed_at``.
     """
     target = table or fresh_folder(spark, "metadata_table")
-    done = _read_if_written(spark, f"{target}/commits", "version int").agg(F.max("version")).first()[0]
+    done = tables.read_if_written(spark, f"{target}/commits", "version int").agg(F.max("version")).first()[0]
     current = (
         spark.createDataFrame([], U.STATE_SCHEMA) if done is None else spark.read.parquet(f"{target}/data/version={done}")
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 EBOOK_FILES = "ebook_files"
@@ -50,3 +51,13 @@ def similarity_requests(spark: SparkSession, folder: str) -> DataFrame:
 def stop_words(spark: SparkSession, folder: str) -> DataFrame:
     """The English stop-word list, one ``word`` per row."""
     return read_table(spark, folder, STOP_WORDS, spread_out=False)
+
+
+def read_if_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The Parquet table at ``path``, or an empty one if nothing was written there yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
