@@ -27,10 +27,14 @@ from inkwell.session import fresh_folder
 
 #: Characters of a range; longer texts are aligned in several.
 RANGE = 1 << 16
+#: Words that the piece model encodes at once.
+WORDS = 500
 #: Fragments that one join of the tree takes.
 FAN = 8
 #: Both tokenizers begin a new token at a single space between two words, whatever else stands in the text.
 WORD_START = re.compile(r"(?<=\S) (?=\S)")
+#: Spaces beside other white space, or at the ends of a text, which begin no word.
+OTHER_SPACE = re.compile(r"\s | \s|^ | \Z")
 
 
 class Tokenizer(NamedTuple):
@@ -132,6 +136,45 @@ class Aligner:
                 a, a_ends, b, b_ends = a[a_own], a_ends[a_own], b[b_own], b_ends[b_own]
             yield self.fragment(a, a_ends, b, b_ends)
 
+    def whole_texts(self, texts: list[str]) -> Iterator[Fragment]:
+        """One fragment per text, which stands without the space before it.
+
+        Each different word of all texts is aligned once. Its groups are whole,
+        so those of a text are those of its words in a row.
+        """
+        places: dict[str, int] = {}
+        words = []
+        for text in texts:
+            parts = WORD_START.split(text) if OTHER_SPACE.search(text) else text.split(" ")
+            words.append([places.setdefault(word, len(places)) for word in parts])
+        names = list(places)
+        # The piece model is much faster on short texts.
+        parts = [" ".join(names[k : k + WORDS]) for k in range(0, len(names), WORDS)]
+        joined = "".join(f" {part}" for part in parts)
+        b = [k for ids in self.piece_encoder.encode(parts, num_threads=1) for k in ids]
+        if b"".join([self.b.pieces[i] for i in b]) != joined.encode():
+            # Some word is not given back byte by byte; the texts with it have to be found.
+            yield from self.fragments([" " + text for text in texts])
+            return
+        a, b = np.array(self.byte_encoder.encode_ordinary(joined), ID), np.array(b, ID)
+        a_ends, b_ends = np.cumsum(self.a.lengths[a]), np.cumsum(self.b.lengths[b])
+        word_ends = np.cumsum([len(word.encode()) + 1 for word in places])
+        n_a, n_b = (np.diff(np.searchsorted(ends, word_ends, side="right"), prepend=0) for ends in (a_ends, b_ends))
+        found = self.joined(BORDER, self.fragment(a, a_ends, b, b_ends))
+        n_groups = np.searchsorted(np.intersect1d(a_ends, b_ends, assume_unique=True), word_ends, side="right")
+        group_ends = np.flatnonzero(np.frombuffer(found.groups, np.uint8) == ord(";")) + 1
+        groups = cut(found.groups, group_ends[n_groups - 1])
+        links = cut(found.links, n_groups * self.link_type.itemsize)
+        for own in words:
+            yield Fragment(
+                True,
+                int(n_a[own].sum()),
+                int(n_b[own].sum()),
+                True,
+                groups=b"".join([groups[k] for k in own]),
+                links=b"".join([links[k] for k in own]),
+            )
+
     def fragment(self, a: np.ndarray, a_ends: np.ndarray, b: np.ndarray, b_ends: np.ndarray) -> Fragment:
         """The fragment of the given tokens and their end offsets."""
         a_last = np.flatnonzero(np.isin(a_ends, b_ends, assume_unique=True)) + 1
@@ -190,6 +233,12 @@ class Aligner:
         )
 
 
+def cut(data: bytes, ends: np.ndarray) -> list[bytes]:
+    """The parts of ``data`` that end at the given offsets."""
+    offsets = [0, *ends.tolist()]
+    return [data[start:end] for start, end in zip(offsets, offsets[1:])]
+
+
 def link_type(n_a: int, n_b: int) -> np.dtype:
     """The smallest type that holds every link."""
     return np.min_scalar_type(n_a * n_b - 1)
@@ -298,7 +347,7 @@ def align_documents(documents: DataFrame, byte_path: str, piece_path: str) -> Da
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         both = aligner(byte_path, piece_path)
         for doc_ids, texts in text_groups(batches):
-            found = list(both.fragments([" " + text for text in texts]))
+            found = list(both.whole_texts(texts))
             yield with_fragments([pa.array(doc_ids, pa.int64())], ["doc_id"], found)
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -4,9 +4,9 @@ A unit is a sentence or line, cut every ``MOST`` words from its end so that a
 passage put into the middle of another sentence still gives equal units. Its
 digest covers at least ``LEAST`` words, reaching back where the unit is short.
 Every whole line is a unit too, however short and whatever stands before it.
-Long sentences also give short runs of words, chosen by the words alone, so that
-a passage that stops in mid-sentence is found. Digests are grouped globally,
-the earliest occurrence stays, and the others go.
+Long sentences also give runs of words, chosen by the words alone, so that a
+passage that stops in mid-sentence is found. Digests are grouped globally, the
+earliest occurrence stays, and the others go.
 """
 
 from __future__ import annotations
@@ -36,21 +36,19 @@ BLANKS = re.compile(r"[^\S\n]*")
 
 
 def inner_runs(hashes: np.ndarray, closing: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """First word and end of runs of ``LEAST`` words inside sentences of over ``MOST`` words.
+    """First word and end of runs of ``MOST`` words inside longer sentences.
 
-    A run counts if its first or last word has the smallest hash of all, so it
-    counts wherever it stands. ``closing`` marks the last words of sentences.
+    A run counts if its last word has the smallest hash of all, so it counts
+    wherever it stands. ``closing`` marks the last words of sentences.
     """
     places, last = np.arange(len(hashes)), np.flatnonzero(closing)
     sentence = np.searchsorted(last, places)
-    begin, end = np.append(0, last + 1)[sentence], last[sentence]
-    opens = (end - begin >= MOST) & (end - places >= LEAST - 1)
-    closes = (end - begin >= MOST) & (places - begin >= LEAST - 1)
-    for k in range(1, LEAST):
-        opens[:-k] &= hashes[:-k] < hashes[k:]
-        closes[k:] &= hashes[k:] < hashes[:-k]
-    first = np.append(np.flatnonzero(opens), np.flatnonzero(closes) - LEAST + 1)
-    return first, first + LEAST
+    begin = np.append(0, last + 1)[sentence]
+    found = (last[sentence] - begin >= MOST) & (places - begin >= MOST - 1)
+    for k in range(1, MOST):
+        found[k:] &= hashes[k:] < hashes[:-k]
+    stop = np.flatnonzero(found) + 1
+    return stop - MOST, stop
 
 
 def units(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -93,6 +93,15 @@ def test_joining_is_associative(paths):
         assert reduce(both.joined, parts) == right == whole
 
 
+def test_words_give_the_alignment_of_their_texts(paths):
+    """Texts with a word that is not given back send all texts of their batch another way."""
+    both = alignment.aligner(*paths)
+    plain = [text for text in TEXTS if text and "▁" not in text]
+    for texts in (plain, plain[:1], [*plain, "no▁good"]):
+        whole = [both.joined(alignment.BORDER, f) for f in both.whole_texts(texts)]
+        assert whole == [both.joined(alignment.BORDER, f) for f in both.fragments([" " + text for text in texts])]
+
+
 def test_odd_documents(odd_documents, no_documents, paths):
     found = alignment.link_scores(odd_documents, *paths).collect()
     assert sorted(str(r.doc_id) for r in found) == sorted(str(r.doc_id) for r in odd_documents.collect())

@@ -149,10 +149,10 @@ def plain_units(text):
             if not alone:
                 yield words[line_begin][0], words[stop - 1][1], ("line", *(w[2] for w in words[line_begin:stop]))
             line_begin = stop
-        for k in range(start, stop - 7 if stop - start > 16 else start):
-            run = hashes[k : k + 8]
-            if min(run) in (run[0], run[-1]) and run.count(min(run)) == 1:
-                yield words[k][0], words[k + 7][1], ("run", *(w[2] for w in words[k : k + 8]))
+        for k in range(start, stop - 15 if stop - start > 16 else start):
+            run = hashes[k : k + 16]
+            if run[-1] < min(run[:-1]):
+                yield words[k][0], words[k + 15][1], ("run", *(w[2] for w in words[k : k + 16]))
 
 
 @pytest.mark.parametrize("share", [0.001, 0.02, 2])
