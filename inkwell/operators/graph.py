@@ -320,3 +320,34 @@ def connected_components(ay: DataFrame, window: int = INFLUENCE_WINDOW) -> DataF
     found = cut_lineage(firsts.join(F.broadcast(labels), firsts["_first"] == labels["_period"]).select("author", "_label"))
     named = found.groupBy("_label").agg(F.min("author").alias("component"), F.count(F.lit(1)).alias("component_size"))
     return found.join(F.broadcast(named), "_label").select("author", "component", "component_size")
+
+
+def influence_paths(ay: DataFrame, start: str, window: int = INFLUENCE_WINDOW) -> DataFrame:
+    """The shortest chain of influence from ``start`` to every author it reaches: author, n_steps, chain.
+
+    Each step takes the years that authors were reached in for the first time.
+    One author stands for each of these years, so a step carries at most one
+    chain per four-digit year, and there are no more steps than years.
+    """
+    spark = ay.sparkSession
+    chains = "year int, chain array<string>"
+    found = spark.createDataFrame([], "author string, n_steps int, chain array<string>")
+    rest, seen = ay.where(F.col("author") != start), set()
+    new = {r.year: [start] for r in ay.where(F.col("author") == start).collect()}
+    while new:
+        seen |= set(new)
+        influenced = spark.createDataFrame(list(new.items()), chains).select(
+            F.explode(F.sequence("year", F.col("year") + window)).alias("year"), "chain"
+        )
+        nearest = influenced.groupBy("year").agg(F.min("chain").alias("chain"))
+        reached = cut_lineage(
+            rest.join(F.broadcast(nearest), "year")
+            .groupBy("author")
+            .agg(F.min("chain").alias("chain"))
+            .select("author", F.size("chain").alias("n_steps"), F.concat("chain", F.array("author")).alias("chain"))
+        )
+        found = found.union(reached)
+        years = rest.join(reached, "author").groupBy("year").agg(F.min("chain").alias("chain")).collect()
+        new = {r.year: r.chain for r in years if r.year not in seen}
+        rest = cut_lineage(rest.join(reached, "author", "left_anti"))
+    return found

@@ -94,3 +94,10 @@ def approx_distinct_authors_per_year(spark: SparkSession, folder: str, rsd: floa
 def author_name_variants(spark: SparkSession, folder: str) -> DataFrame:
     """Spellings of each author's name, grouped into persons: author, person, n_variants, n_books."""
     return author_variants(book_fields(tables.ebook_files(spark, folder), ["author"]))
+
+
+def influence_paths(spark: SparkSession, folder: str) -> DataFrame:
+    """Shortest chains of influence from the author of highest out-degree: author, n_steps, chain."""
+    ay = _author_years(spark, folder)
+    first = G.top_degrees(G.author_degrees(ay)).where("direction = 'out' and rank = 1").first()
+    return G.influence_paths(ay, first.author if first else "")

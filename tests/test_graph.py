@@ -5,6 +5,7 @@ Author names and years here are made up for the tests.
 
 from __future__ import annotations
 
+import random
 from collections import Counter
 
 import numpy as np
@@ -12,6 +13,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from inkwell.operators import graph as G
+from inkwell.plans import graph
 
 AY = "author string, year int"
 
@@ -160,3 +162,29 @@ def test_mutual_and_neighbours(spark):
     assert mutual == {("a", "b", 1, 2)}
     nb = {r.author: (r.n_influencers, r.n_influenced) for r in G.distinct_neighbour_counts(ay).collect()}
     assert nb == {"a": (1, 2), "b": (1, 2), "c": (2, 0)}
+
+
+def test_influence_paths_are_the_shortest(spark):
+    rng = random.Random(4)
+    years = {f"a{k}": rng.sample(range(1900, 2000), rng.randint(1, 2)) for k in range(40)}
+    years |= {"start": [1920, 1960], "late": [1890], "twin": [1920]}
+    edge = lambda a, b: a != b and any(0 <= y - x <= 5 for x in years[a] for y in years[b])
+    steps, front = {"start": 0}, ["start"]
+    while front:
+        front = [b for b in years if b not in steps and any(edge(a, b) for a in front)]
+        steps |= dict.fromkeys(front, 1 + max(steps.values()))
+    ay = spark.createDataFrame([(a, y) for a, ys in years.items() for y in ys], "author string, year int")
+    found = G.influence_paths(ay, "start").collect()
+    assert {r.author: r.n_steps for r in found} == {a: n for a, n in steps.items() if n}
+    for r in found:
+        assert r.chain[0] == "start" and r.chain[-1] == r.author and len(r.chain) == r.n_steps + 1
+        assert all(edge(a, b) for a, b in zip(r.chain, r.chain[1:]))
+    assert G.influence_paths(ay, "nobody").count() == 0
+
+
+def test_corpus_influence_paths(spark, sf001):
+    top = graph.influence_degree_job(spark, sf001).where("direction = 'out' and rank = 1").first()
+    edges = set(map(tuple, graph.influence_edges(spark, sf001).collect()))
+    found = graph.influence_paths(spark, sf001).collect()
+    assert found and all(r.chain[0] == top.author for r in found)
+    assert all(pair in edges for r in found for pair in zip(r.chain, r.chain[1:]))
