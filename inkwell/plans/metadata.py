@@ -11,6 +11,7 @@ from inkwell.operators import features as T
 from inkwell.operators import metadata as M
 from inkwell.operators import upsert as U
 from inkwell.operators.languages import fit_languages, guess_languages
+from inkwell.operators.revisions import text_changes
 from inkwell.sources import landing, sinks, tables
 from inkwell.session import cut_lineage, fresh_folder
 
@@ -169,6 +170,11 @@ def metadata_upsert(
     return U.published_metadata(current)
 
 
+def revision_text_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines that each revision of a book file removed and inserted."""
+    return text_changes(_files(spark, folder))
+
+
 def book_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Declared language ('' if none) and hashed term counts of each current book."""
     tokens = terms(strip_boilerplate(F.col("content")))
