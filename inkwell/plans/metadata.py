@@ -10,6 +10,7 @@ from inkwell.functions.text import strip_boilerplate, terms
 from inkwell.operators import features as T
 from inkwell.operators import metadata as M
 from inkwell.operators import upsert as U
+from inkwell.operators.growth import growth
 from inkwell.operators.languages import fit_languages, guess_languages
 from inkwell.operators.revisions import text_changes
 from inkwell.sources import landing, sinks, tables
@@ -170,6 +171,11 @@ def metadata_upsert(
     return U.published_metadata(current)
 
 
+def corpus_growth_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Books, words, vocabulary, authors and influence edges as they stood at each month's end."""
+    return growth(_files(spark, folder))
+
+
 def revision_text_changes(spark: SparkSession, folder: str) -> DataFrame:
     """The lines that each revision of a book file removed and inserted."""
     return text_changes(_files(spark, folder))

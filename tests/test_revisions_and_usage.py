@@ -1,4 +1,4 @@
-"""Changed lines of revisions and phrase places, against plain versions."""
+"""Changed lines of revisions, phrase places, word use and growth, against plain versions."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from inkwell.operators.growth import growth
 from inkwell.operators.phrases import phrase_places
 from inkwell.operators.revisions import changed_stretches, text_changes
 from inkwell.operators.usage import collocations, word_pairs, word_trends
@@ -128,3 +129,26 @@ def test_collocations_and_trends_of_small_corpora(spark):
     assert trends["en", "RED"] == (4, 2000, 2002, round((1e6 - 3e6 / 9) / 2, 6))
     total = word_trends(books).where("language = 'en'").agg(F.sum("trend")).first()[0]
     assert total == pytest.approx(0, abs=1e-5)
+
+
+def test_growth_follows_what_has_landed(spark):
+    """Made-up books: revisions, a late older version, an emptied book and a month without landings."""
+    book = lambda author, year, text: f"Author: {author}\nRelease Date: May, {year}\n{text}"
+    at = lambda month, day=1: datetime(2020, month, day, 12)
+    rows = [
+        (BOOKS + "a.txt", at(1), book("A", 2000, "x y"), at(1)),
+        (BOOKS + "b.txt", at(1), book("B", 2003, "x"), at(1)),
+        (BOOKS + "b.txt", at(1), book("B", 2003, "x"), at(1)),
+        (BOOKS + "a.txt", None, book("Z", 1999, "late and older"), at(2)),
+        (BOOKS + "c.txt", at(2), book("A", 2003, "z"), at(2)),
+        (BOOKS + "a.txt", at(4), book("A", 2009, "y"), at(4)),
+        (BOOKS + "b.txt", at(4, 2), "", at(4, 2)),
+        ("file:/other/d.txt", at(5), "no book", at(5)),
+    ]
+    files = spark.createDataFrame(rows, "path string, modified_at timestamp, content string, landed_at timestamp")
+    found = [(r.month.month, *tuple(r)[1:]) for r in growth(files).collect()]
+    # AUTHOR A (or B) RELEASE DATE MAY are five words of each book.
+    assert sorted(found) == [
+        (1, 2, 13, 8, 2, 1), (2, 3, 19, 9, 2, 3), (3, 3, 19, 9, 2, 3), (4, 2, 12, 7, 1, 0), (5, 2, 12, 7, 1, 0),
+    ]
+    assert growth(files.limit(0)).count() == 0
