@@ -27,6 +27,8 @@ from inkwell.session import fresh_folder
 
 #: Characters of a range; longer texts are aligned in several.
 RANGE = 1 << 16
+#: Characters of the texts that are aligned together. More would find more words repeated, but take more memory.
+TOGETHER = 1_000_000
 #: Words that the piece model encodes at once.
 WORDS = 500
 #: Fragments that one join of the tree takes.
@@ -346,7 +348,7 @@ def align_documents(documents: DataFrame, byte_path: str, piece_path: str) -> Da
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         both = aligner(byte_path, piece_path)
-        for doc_ids, texts in text_groups(batches):
+        for doc_ids, texts in text_groups(batches, TOGETHER):
             found = list(both.whole_texts(texts))
             yield with_fragments([pa.array(doc_ids, pa.int64())], ["doc_id"], found)
 

@@ -36,15 +36,15 @@ def fast_encoder(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding(path, pat_str=SPLIT_PATTERN, mergeable_ranks=read_ranks(path), special_tokens={})
 
 
-def text_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list[str]]]:
-    """(ids, texts) in groups of bounded size; a null text becomes an empty one."""
+def text_groups(batches: Iterator[pa.RecordBatch], characters: int = CHARACTERS_AT_ONCE) -> Iterator[tuple[list, list[str]]]:
+    """(ids, texts) in groups that end once they have so many characters; a null text becomes an empty one."""
     for batch in batches:
         ids, texts, size = [], [], 0
         for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
             ids.append(doc_id)
             texts.append(text or "")
             size += len(texts[-1])
-            if size >= CHARACTERS_AT_ONCE:
+            if size >= characters:
                 yield ids, texts
                 ids, texts, size = [], [], 0
         if ids:
