@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import cache, reduce
 from typing import NamedTuple
 
@@ -28,9 +28,11 @@ from inkwell.session import fresh_folder
 #: Characters of a range; longer texts are aligned in several.
 RANGE = 1 << 16
 #: Characters of the texts that are aligned together. More would find more words repeated, but take more memory.
-TOGETHER = 1_000_000
+TOGETHER = 400_000
 #: Words that the piece model encodes at once.
 WORDS = 500
+#: Links that are counted at once, in bytes.
+COUNTED = 1 << 22
 #: Fragments that one join of the tree takes.
 FAN = 8
 #: Both tokenizers begin a new token at a single space between two words, whatever else stands in the text.
@@ -149,16 +151,16 @@ class Aligner:
         for text in texts:
             parts = WORD_START.split(text) if OTHER_SPACE.search(text) else text.split(" ")
             words.append([places.setdefault(word, len(places)) for word in parts])
-        names = list(places)
         # The piece model is much faster on short texts.
-        parts = [" ".join(names[k : k + WORDS]) for k in range(0, len(names), WORDS)]
+        parts = word_runs(places)
         joined = "".join(f" {part}" for part in parts)
         b = [k for ids in self.piece_encoder.encode(parts, num_threads=1) for k in ids]
         if b"".join([self.b.pieces[i] for i in b]) != joined.encode():
             # Some word is not given back byte by byte; the texts with it have to be found.
             yield from self.fragments([" " + text for text in texts])
             return
-        a, b = np.array(self.byte_encoder.encode_ordinary(joined), ID), np.array(b, ID)
+        a = np.concatenate([np.array(self.byte_encoder.encode_ordinary(f" {part}"), ID) for part in parts])
+        b = np.array(b, ID)
         a_ends, b_ends = np.cumsum(self.a.lengths[a]), np.cumsum(self.b.lengths[b])
         word_ends = np.cumsum([len(word.encode()) + 1 for word in places])
         n_a, n_b = (np.diff(np.searchsorted(ends, word_ends, side="right"), prepend=0) for ends in (a_ends, b_ends))
@@ -235,6 +237,23 @@ class Aligner:
         )
 
 
+def word_runs(words: Iterable[str]) -> list[str]:
+    """The words in order, up to ``WORDS`` of them joined by single spaces.
+
+    The first and the last word of a text may have white space at their ends,
+    which would merge with that of a neighbour. Such a word stands alone.
+    """
+    runs: list[list[str]] = [[]]
+    for word in words:
+        if word != word.strip():
+            runs += [word], []
+        elif len(runs[-1]) == WORDS:
+            runs.append([word])
+        else:
+            runs[-1].append(word)
+    return [" ".join(run) for run in runs if run]
+
+
 def cut(data: bytes, ends: np.ndarray) -> list[bytes]:
     """The parts of ``data`` that end at the given offsets."""
     offsets = [0, *ends.tolist()]
@@ -378,10 +397,19 @@ ALIGNED_SQL = "doc_id bigint, n_a bigint, n_b bigint, groups binary, links binar
 def count_links(aligned: DataFrame, kind: np.dtype) -> DataFrame:
     """(link, count): how often each two tokens are linked in all documents."""
 
+    def counted(found: bytearray) -> pa.RecordBatch:
+        links, counts = np.unique(np.frombuffer(found, kind), return_counts=True)
+        return pa.RecordBatch.from_pydict({"link": links.astype(np.int64), "count": counts.astype(np.int64)})
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = bytearray()
         for batch in batches:
-            links, counts = np.unique(np.frombuffer(b"".join(batch.column(0).to_pylist()), kind), return_counts=True)
-            yield pa.RecordBatch.from_pydict({"link": links.astype(np.int64), "count": counts.astype(np.int64)})
+            for links in batch.column(0):
+                found += links.as_py()
+                if len(found) >= COUNTED:
+                    yield counted(found)
+                    found = bytearray()
+        yield counted(found)
 
     return aligned.select("links").mapInArrow(count, "link bigint, count bigint").groupBy("link").agg(F.sum("count").alias("count"))
 

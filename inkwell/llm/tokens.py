@@ -40,9 +40,9 @@ def text_groups(batches: Iterator[pa.RecordBatch], characters: int = CHARACTERS_
     """(ids, texts) in groups that end once they have so many characters; a null text becomes an empty one."""
     for batch in batches:
         ids, texts, size = [], [], 0
-        for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-            ids.append(doc_id)
-            texts.append(text or "")
+        for doc_id, text in zip(batch.column(0), batch.column(1), strict=True):
+            ids.append(doc_id.as_py())
+            texts.append(text.as_py() or "")
             size += len(texts[-1])
             if size >= characters:
                 yield ids, texts

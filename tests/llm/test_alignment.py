@@ -102,6 +102,14 @@ def test_words_give_the_alignment_of_their_texts(paths):
         assert whole == [both.joined(alignment.BORDER, f) for f in both.fragments([" " + text for text in texts])]
 
 
+def test_white_space_at_the_ends_of_texts_stays_with_them(paths):
+    """Texts that are aligned together must not share the white space where one ends and the next begins."""
+    texts = ["some words ", "  more words\n", "\nand more \n", "more  ", " end", "\u2003x\t", "\t", "  "]
+    both = alignment.aligner(*paths)
+    found = [both.joined(alignment.BORDER, f).groups.decode().removesuffix(";") for f in both.whole_texts(texts)]
+    assert found == [";".join("|".join(",".join(map(str, ids)) for ids in group) for group in groups) for groups in plain_groups(texts)]
+
+
 def test_odd_documents(odd_documents, no_documents, paths):
     found = alignment.link_scores(odd_documents, *paths).collect()
     assert sorted(str(r.doc_id) for r in found) == sorted(str(r.doc_id) for r in odd_documents.collect())
