@@ -1,148 +1,71 @@
-"""Exact top-k most similar books for every book (blocked matrix product).
+"""Exact similarity of all books with one another (blocked matrix product).
 
-Books are hashed into blocks of at most ``block_size``. Each unordered pair
-of blocks forms one group in which the two blocks' unit vectors are densified
-and multiplied with NumPy; the group emits only each book's k best partners
-from the other block. A row_number filter, which Spark runs as a group limit
-before and after its shuffle, then keeps the k best per book. A task holds
-at most two blocks, so memory is bounded by ``2 * block_size * num_features``
-whatever the corpus size, and no list of all pairs is ever materialised.
+Books lie in stored blocks, and each unordered pair of blocks is multiplied
+once. Of a product only each book's k best partners, or the pairs above a
+threshold, are kept. A task holds two blocks as matrices, whatever the size of
+the corpus, and vectors are read where they are stored instead of being shuffled.
 The work is still quadratic in the number of books, as exact all-pairs
 ranking must be.
 """
 
 from __future__ import annotations
 
-import math
+from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from inkwell.operators.features import NUM_FEATURES
+from inkwell.operators.vectors import BLOCK, best_partners, blocks, compared, unit_vectors
+from inkwell.session import cut_lineage
 
 SCORE_DECIMALS = 12
 
 
-def _block_products(
-    weights: DataFrame,
-    books: DataFrame,
-    k: int | None,
-    threshold: float | None,
-    block_size: int,
-    num_features: int,
-    key: str,
-) -> DataFrame:
-    """Blocked cosine products: per book its k best partners, or all pairs above a threshold.
-
-    Returns (key, other, score). With ``k`` each book gets its k best
-    partners from every block pair; with ``threshold`` every ordered pair
-    (book, other) with book < other and score >= threshold is emitted once.
-    """
-    w = weights.where(F.col("weight") != 0)
-    norms = w.groupBy(key).agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("_norm"))
-    unit = w.join(norms, key).select(key, "bucket", (F.col("weight") / F.col("_norm")).alias("u"))
-    names = books.select(key).distinct()
-    n_books = names.count()
-    n_blocks = max(1, math.ceil(n_books / block_size))
-    block = F.pmod(F.xxhash64(F.col(key)), F.lit(n_blocks)).cast("int")
-    rows = names.join(unit, key, "left").select(key, "bucket", "u", block.alias("_blk"))
-    others = F.sequence(F.lit(0), F.lit(n_blocks - 1))
-    # A book in block b is the left side of pairs (b, j >= b) and the right
-    # side of pairs (i < b, b); the diagonal pair sees the block once.
-    left = rows.select(
-        key, "bucket", "u", F.col("_blk").alias("_i"), F.explode(F.filter(others, lambda j: j >= F.col("_blk"))).alias("_j"),
-        F.lit("L").alias("_side"),
-    )
-    right = rows.select(
-        key, "bucket", "u", F.explode(F.filter(others, lambda i: i < F.col("_blk"))).alias("_i"), F.col("_blk").alias("_j"),
-        F.lit("R").alias("_side"),
-    )
-    parts = left.unionByName(right)
-
-    def best_partners(pdf):
-        # Self-contained so that it ships to Python workers by value.
-        import numpy as np
-        import pandas as pd
-
-        def dense(side):
-            sub = pdf[pdf["_side"] == side]
-            order = sorted(sub[key].unique())
-            pos = {n: i for i, n in enumerate(order)}
-            mat = np.zeros((len(order), num_features))
-            has = sub["bucket"].notna()
-            if has.any():
-                rr = sub.loc[has, key].map(pos).to_numpy()
-                cc = sub.loc[has, "bucket"].astype("int64").to_numpy()
-                mat[rr, cc] = sub.loc[has, "u"].to_numpy()
-            return np.array(order, dtype=object), mat
-
-        ln, lm = dense("L")
-        diagonal = (pdf["_side"] == "R").sum() == 0
-        rn, rm = (ln, lm) if diagonal else dense("R")
-        out = []
-
-        def emit(src, dst, scores):
-            if len(dst) == 0:
-                return
-            scores = np.round(scores, SCORE_DECIMALS)
-            if threshold is not None:
-                rows, cols = np.nonzero(scores >= threshold)
-                keep = src[rows] < dst[cols]
-                rows, cols = rows[keep], cols[keep]
-                out.append(pd.DataFrame({key: src[rows], "other": dst[cols], "score": scores[rows, cols]}))
-                return
-            for r, name in enumerate(src):
-                s = scores[r]
-                mask = dst != name
-                cand_s, cand_n = s[mask], dst[mask]
-                if len(cand_n) == 0:
-                    continue
-                order = np.lexsort((cand_n, -cand_s))[:k]
-                out.append(pd.DataFrame({key: name, "other": cand_n[order], "score": cand_s[order]}))
-
-        prod = lm @ rm.T
-        emit(ln, rn, prod)
-        if not diagonal:
-            emit(rn, ln, prod.T)
-        if not out:
-            return pd.DataFrame({key: [], "other": [], "score": []})
-        return pd.concat(out, ignore_index=True)
-
-    return parts.groupBy("_i", "_j").applyInPandas(best_partners, f"{key} string, other string, score double")
-
-
 def top_similar_all(
-    weights: DataFrame,
-    books: DataFrame,
-    k: int = 5,
-    block_size: int = 256,
-    num_features: int = NUM_FEATURES,
-    key: str = "file_name",
+    weights: DataFrame, books: DataFrame, k: int = 5, block_size: int = BLOCK, num_features: int = NUM_FEATURES
 ) -> DataFrame:
     """For every book its ``k`` most similar other books: file_name, rank, other, score.
 
     Books without weight (zero norm) score 0.0 with every book and still get
     their ``k`` partners, chosen by name.
     """
-    partial = _block_products(weights, books, k, None, block_size, num_features, key)
-    rank = F.row_number().over(Window.partitionBy(key).orderBy(F.desc("score"), F.asc("other")))
+
+    def both_ways(a: pd.DataFrame, b: pd.DataFrame, scores: np.ndarray) -> Iterator[pd.DataFrame]:
+        yield best_partners(a, b, scores, k)
+        if not a["file_name"].equals(b["file_name"]):
+            yield best_partners(b, a, scores.T, k)
+
+    stored = blocks(cut_lineage(unit_vectors(weights, books)), block_size)
+    schema = "file_name string, other string, score double"
+    partial = compared(stored, stored, F.expr("a.block <= b.block"), both_ways, schema, num_features)
+    rank = F.row_number().over(Window.partitionBy("file_name").orderBy(F.desc("score"), F.asc("other")))
     return (
-        partial.select(key, "other", "score", rank.alias("rank"))
+        partial.select("file_name", "other", "score", rank.alias("rank"))
         .where(F.col("rank") <= k)
-        .select(key, F.col("rank").cast("int"), "other", F.least("score", F.lit(1.0)).alias("score"))
+        .select("file_name", F.col("rank").cast("int"), "other", "score")
     )
 
 
 def pairs_above(
-    weights: DataFrame,
-    books: DataFrame,
-    threshold: float,
-    block_size: int = 256,
-    num_features: int = NUM_FEATURES,
-    key: str = "file_name",
+    weights: DataFrame, books: DataFrame, threshold: float, block_size: int = BLOCK, num_features: int = NUM_FEATURES
 ) -> DataFrame:
     """Every unordered pair with cosine >= threshold: file_a < file_b, score (blocked products)."""
-    found = _block_products(weights, books, None, threshold, block_size, num_features, key)
-    return found.select(
-        F.col(key).alias("file_a"), F.col("other").alias("file_b"), F.least("score", F.lit(1.0)).alias("score")
+
+    def above(a: pd.DataFrame, b: pd.DataFrame, scores: np.ndarray) -> Iterator[pd.DataFrame]:
+        scores = np.minimum(np.round(scores, SCORE_DECIMALS), 1.0)
+        if a["file_name"].equals(b["file_name"]):
+            # Names are in order, so each pair of the block stands once above the diagonal.
+            scores[np.tril_indices(len(a))] = -1.0
+        i, j = np.nonzero((scores >= threshold) & (scores >= 0))
+        names = a["file_name"].to_numpy()[i], b["file_name"].to_numpy()[j]
+        swap = names[0] > names[1]
+        first, second = np.where(swap, names[1], names[0]), np.where(swap, names[0], names[1])
+        yield pd.DataFrame({"file_a": first, "file_b": second, "score": scores[i, j]})
+
+    stored = blocks(cut_lineage(unit_vectors(weights, books)), block_size)
+    return compared(
+        stored, stored, F.expr("a.block <= b.block"), above, "file_a string, file_b string, score double", num_features
     )
