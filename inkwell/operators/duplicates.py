@@ -47,7 +47,7 @@ def cosine_pairs(
     threshold: float = 0.9,
     key: str = "file_name",
     books: DataFrame | None = None,
-    dense_share: float = 0.25,
+    most_each: int = 10,
 ) -> DataFrame:
     """All unordered pairs with cosine >= threshold: file_a < file_b, score.
 
@@ -63,10 +63,10 @@ def cosine_pairs(
     their probe buckets are verified. The bucket statistics have one row
     per bucket, so they are broadcast.
 
-    When ``books`` is given and the candidates exceed ``dense_share`` of all
-    pairs (a corpus whose books all share rare words), verifying them one
-    by one costs more than scoring every pair, so blocked matrix products
-    score the pairs instead; both ways are exact.
+    When ``books`` is given and its probe buckets may lead to more than
+    ``most_each`` candidates for each book (a corpus whose books share rare words),
+    listing them costs more than scoring every pair, so blocked matrix
+    products score the pairs instead; both ways are exact.
     """
     w = weights.where(F.col("weight") > 0)
     norms = w.groupBy(key).agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("_norm"))
@@ -84,17 +84,17 @@ def cosine_pairs(
     # A small margin keeps borderline buckets in the probe part despite rounding.
     probe = ordered.where(F.least("_cs", "_mw") >= threshold - 1e-9).select(F.col(key).alias("_a"), "bucket")
     postings = unit.select(F.col(key).alias("_b"), "bucket")
+    if books is not None:
+        probe = cut_lineage(probe)
+        met = probe.groupBy("bucket").count().join(stats, "bucket").agg(F.sum(F.col("count") * F.col("_df"))).first()[0] or 0
+        if met > most_each * books.count():
+            return pairs_above(weights, books, threshold)
     cands = (
         probe.join(postings, "bucket")
         .where(F.col("_a") != F.col("_b"))
         .select(F.least("_a", "_b").alias("file_a"), F.greatest("_a", "_b").alias("file_b"))
         .distinct()
     )
-    if books is not None:
-        cands = cut_lineage(cands)
-        n_books = books.count()
-        if cands.count() > dense_share * n_books * (n_books - 1) / 2:
-            return pairs_above(weights, books, threshold)
     ua = unit.select(F.col(key).alias("file_a"), "bucket", F.col("_u").alias("_ua"))
     ub = unit.select(F.col(key).alias("file_b"), "bucket", F.col("_u").alias("_ub"))
     dots = (

@@ -95,7 +95,9 @@ def compared(
             for left, right in zip(batch.column(0), batch.column(1)):
                 (a_books, a_matrix), (b_books, b_matrix) = matrix(left.values, num_features), matrix(right.values, num_features)
                 for found in choose(a_books, b_books, a_matrix @ b_matrix.T):
-                    yield pa.RecordBatch.from_pandas(found, preserve_index=False)
+                    # Columns without values would have no type.
+                    if len(found):
+                        yield pa.RecordBatch.from_pandas(found, preserve_index=False)
 
     return pairs.select("a.books", "b.books").toDF("a", "b").mapInArrow(multiply, schema)
 

@@ -119,6 +119,26 @@ def test_all_books_top_similar_matches_brute_force(spark, sf001, block_size):
     assert got == want
 
 
+def test_vectors_are_not_copied_for_comparisons(spark, stop):
+    """Blocks are read where they are stored; only the best partners are shuffled."""
+    books = corpus(spark, [(f"{n}.txt", f"whale ship{'s' * n}") for n in range(9)])
+    weights = T.corpus_tfidf(books, stop)
+    for found in (K.top_similar_all(weights, books, 2, block_size=2), D.cosine_pairs(weights, 0.1, books=books, most_each=0)):
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert "CartesianProduct" in plan and "FlatMapGroups" not in plan
+    alone = books.where("file_name = '1.txt'")
+    assert K.top_similar_all(T.corpus_tfidf(alone, stop), alone).count() == 0
+
+
+def test_requested_books_meet_other_books_in_blocks(spark, stop):
+    """Scores are not summed up from a row for every shared term of every pair."""
+    books = corpus(spark, [("1.txt", "whale ship"), ("2.txt", "whale sea"), ("3.txt", "rose")])
+    requests = spark.createDataFrame([(1, "1.txt", 2)], "request_id bigint, target_name string, top_k int")
+    answers = S.answer_requests(S.request_status(requests, books), T.corpus_tfidf(books, stop), books)
+    assert "CartesianProduct" in answers._jdf.queryExecution().executedPlan().toString()
+    assert [r.file_name for r in answers.orderBy("rank").collect()] == ["2.txt", "3.txt"]
+
+
 def test_batch_requests_agree_with_single_target(spark, sf001):
     answers = plans.batch_similarity_requests(spark, sf001).collect()
     reqs = spark.read.parquet(f"{sf001}/similarity_requests.parquet").dropDuplicates(["request_id"]).collect()
