@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from inkwell.functions import headers as H
 from inkwell.functions.text import drop_stop_words, strip_boilerplate, terms
 from inkwell.operators import clusters as C
 from inkwell.operators import duplicates as D
@@ -215,11 +216,11 @@ def keywords_per_book(spark: SparkSession, folder: str, k: int = 10) -> DataFram
 
 def top_words_per_language(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
     """The ``k`` most frequent content terms of each declared language."""
-    files = tables.ebook_files(spark, folder)
-    books = landing.current_books(files)
-    langs = book_fields(files, ["language"]).select("path", "language")
-    tf = T.term_counts(T.book_tokens(books, _stop(spark, folder), key="path"), key="path")
-    per_lang = tf.join(langs, "path").groupBy("language", "term").agg(F.sum("tf").cast("bigint").alias("count"))
+    book = F.struct("path", H.extract_language("text").alias("language")).alias("book")
+    tokens = T.book_tokens(_books(spark, folder).select(book, "text"), _stop(spark, folder), key="book")
+    # Terms are counted by language at once, so no task holds the vocabulary of every single book.
+    terms_found = tokens.select("book.language", F.explode("tokens").alias("term")).where(F.col("term") != "")
+    per_lang = terms_found.groupBy("language", "term").agg(F.count("*").alias("count"))
     rank = F.row_number().over(Window.partitionBy("language").orderBy(F.desc("count"), F.asc("term")))
     return (
         per_lang.select("language", rank.alias("rank"), "term", "count")
