@@ -1,11 +1,13 @@
 """The earlier book by another author that each book resembles most.
 
-Books are cut into blocks of one release year. A block meets only blocks of
-the years in the window before it, and a task holds two blocks at a time.
+Books lie in stored blocks of one release year. A block is compared only with
+blocks of the years in the window before it, and a task holds two blocks at a time.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -13,10 +15,8 @@ from pyspark.sql import functions as F
 
 from inkwell.operators.features import NUM_FEATURES
 from inkwell.operators.graph import INFLUENCE_WINDOW
-from inkwell.operators.vectors import dense
+from inkwell.operators.vectors import BLOCK, blocks, compared
 
-#: Books of a block; a task holds two blocks as matrices.
-BLOCK = 256
 SCORE_DECIMALS = 9
 
 
@@ -29,39 +29,23 @@ def likely_influences(
     Returns file_name, author, influencer_file, influencer, years_between and
     score, the cosine rounded to 9 decimals. Ties go to the smallest file name.
     """
-    # One row per year, so at most 10,000.
-    sizes = F.broadcast(books.groupBy("year").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks")))
-    own = sizes.select("year", F.col("blocks").alias("own_blocks"))
-    placed = books.join(own, "year").withColumn("own", F.pmod(F.xxhash64("file_name"), "own_blocks").cast("int"))
-
-    def side(earlier: bool) -> DataFrame:
-        """Each book once for every block of other books that it meets."""
-        step = F.explode(F.sequence(F.lit(0), F.lit(window)))
-        met = placed.withColumn("lag", step).withColumn("other_year", F.col("year") + (F.col("lag") if earlier else -F.col("lag")))
-        met = met.join(sizes.withColumnRenamed("year", "other_year"), "other_year")
-        met = met.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        old, new = ("own", "other") if earlier else ("other", "own")
-        old_year = F.col("year") if earlier else F.col("other_year")
-        return met.select(
-            old_year.alias("old_year"), "lag", F.col(old).alias("old_block"), F.col(new).alias("new_block"),
-            F.lit(earlier).alias("earlier"), "file_name", "author", "buckets", "values",
-        )
+    names = ["file_name", "author", "influencer_file", "influencer", "years_between", "score"]
 
-    def best(rows: pd.DataFrame) -> pd.DataFrame:
-        old, new = rows[rows.earlier].sort_values("file_name"), rows[~rows.earlier]
-        if old.empty or new.empty:
-            return pd.DataFrame(columns=names)
-        scores = np.round(dense(new, num_features) @ dense(old, num_features).T, SCORE_DECIMALS)
-        scores[new.author.to_numpy()[:, None] == old.author.to_numpy()] = -1.0
+    def best(new: pd.DataFrame, old: pd.DataFrame, scores: np.ndarray) -> Iterator[pd.DataFrame]:
+        scores = np.round(scores, SCORE_DECIMALS)
+        scores[new["author"].to_numpy()[:, None] == old["author"].to_numpy()] = -1.0
+        # Books are in the order of their names, so the first of equal scores is the right one.
         first = scores.argmax(axis=1)
-        score = scores[np.arange(len(new)), first]
         source = old.iloc[first]
-        columns = (new.file_name, new.author, source.file_name, source.author, rows["lag"].iloc[0], score)
-        return pd.DataFrame({n: c if np.isscalar(c) else np.asarray(c) for n, c in zip(names, columns)})[score >= 0]
-
-    names = ["file_name", "author", "influencer_file", "influencer", "years_between", "score"]
-    found = side(True).union(side(False)).groupBy("old_year", "lag", "old_block", "new_block").applyInPandas(
-        best, "file_name string, author string, influencer_file string, influencer string, years_between int, score double"
+        years = new["year"].to_numpy() - source["year"].to_numpy()
+        columns = (new["file_name"], new["author"], source["file_name"], source["author"], years, scores[np.arange(len(new)), first])
+        found = pd.DataFrame({name: np.asarray(column) for name, column in zip(names, columns)})
+        yield found[found["score"] >= 0].astype({"years_between": "int32"})
+
+    stored = blocks(books, block, by=("year",))
+    found = compared(
+        stored, stored, F.expr(f"a.year - b.year between 0 and {window}"), best,
+        "file_name string, author string, influencer_file string, influencer string, years_between int, score double", num_features,
     )
     first = F.min_by(F.struct(*names[1:]), F.struct(-F.col("score"), "influencer_file")).alias("best")
     return found.groupBy("file_name").agg(first).select("file_name", "best.*")

@@ -149,6 +149,25 @@ def test_small_blocks_find_the_same_influences(spark):
     assert not found
 
 
+def test_influences_shuffle_no_copies_of_vectors(spark):
+    """A year whose books all have one author gives nothing, and each vector stays in its block."""
+    facts = [("1.txt", "a", 1990), ("2.txt", "a", 1991), ("3.txt", "b", 1980)]
+    dated = spark.createDataFrame(facts, "file_name string, author string, year int")
+    vectors = dated.join(made_up_weights(spark, {name: {1: 2} for name, _, _ in facts}), "file_name")
+    found = likely_influences(vectors, num_features=20)
+    assert "CartesianProduct" in found._jdf.queryExecution().executedPlan().toString()
+    assert found.count() == 0
+
+
+def test_titles_are_sought_a_few_books_at_a_time(spark):
+    """Whole books must not reach Python by the thousand."""
+    phrases = spark.createDataFrame([("SEA VOL",)], "phrase string")
+    texts = spark.createDataFrame([("the sea. Vol. 9",), (None,)], "text string")
+    found = texts.select(P.mentions(F.col("text"), phrases).alias("found"))
+    assert "BatchEvalPython" in found._jdf.queryExecution().executedPlan().toString()
+    assert sorted([tuple(m) for m in r.found] for r in found.collect()) == [[], [("SEA VOL", 1)]]
+
+
 def test_languages_of_held_out_books(spark, tables_root):
     """Guesses are far better than the commonest language."""
     books = cut_lineage(metadata.book_languages(spark, str(tables_root / "sf0.1")).where("language <> ''"))
