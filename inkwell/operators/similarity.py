@@ -8,9 +8,15 @@ summation order of the shuffle cannot reorder exact ties.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from inkwell.operators.features import NUM_FEATURES
+from inkwell.operators.vectors import best_partners, blocks, compared, unit_vectors
 from inkwell.session import cut_lineage
 
 SCORE_DECIMALS = 12
@@ -118,16 +124,14 @@ def answer_requests(
     weights: DataFrame,
     books: DataFrame,
     default_k: int = 25,
-    key: str = "file_name",
+    num_features: int = NUM_FEATURES,
 ) -> DataFrame:
     """Top books of every valid request: request_id, rank, file_name, score.
 
     Every requested target is scored and ranked once, up to the longest list
-    wanted for it, and requests then take their part of that ranking. Dot
-    products come from one join on the bucket, whose hot buckets Spark splits.
-    Books that share no bucket with a target can still fill a short list with
-    score 0.0. A list of k books needs only the k + 1 first names for that,
-    which are found by their place in the order of names.
+    wanted for it, and requests then take their part of that ranking. Blocks of
+    targets are multiplied with blocks of books, and only the best partners
+    within each block go on to the ranking.
     """
     n_others = books.count() - 1
     valid = cut_lineage(
@@ -137,43 +141,19 @@ def answer_requests(
             F.least(F.coalesce("top_k", F.lit(default_k)), F.lit(n_others)).cast("int").alias("_k"),
         )
     )
-    targets = cut_lineage(valid.groupBy("_target").agg(F.max("_k").alias("_most")))
-    longest = targets.agg(F.max("_most")).first()[0] or 0
-    tvecs = weights.join(targets, weights[key] == targets["_target"]).select(
-        "_target", "bucket", F.col("weight").alias("_tw")
-    )
-    t_norms = tvecs.groupBy("_target").agg(F.sqrt(F.sum(F.col("_tw") * F.col("_tw"))).alias("_tnorm"))
-    b_norms = weights.groupBy(key).agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("_bnorm"))
-    dots = (
-        weights.where(F.col("weight") != 0)
-        .join(tvecs.where(F.col("_tw") != 0), "bucket")
-        .where(F.col(key) != F.col("_target"))
-        .groupBy("_target", key)
-        .agg(F.sum(F.col("weight") * F.col("_tw")).alias("_dot"))
-    )
-    # Places 1 to k + 1, listed in blocks so that no row holds a long array.
-    block = 1000
-    places = targets.select(
-        "_target", "_most", F.explode(F.sequence(F.lit(0), F.floor(F.col("_most") / block))).alias("_block")
-    ).select(
-        "_target",
-        F.explode(
-            F.sequence(F.col("_block") * block + 1, F.least((F.col("_block") + 1) * block, F.col("_most") + 1))
-        ).alias("_place"),
-    )
-    fill = (
-        places.join(numbered(books, key), "_place")
-        .where(F.col(key) != F.col("_target"))
-        .select("_target", key, F.lit(0.0).alias("_dot"))
-    )
-    cands = dots.unionByName(fill).groupBy("_target", key).agg(F.max("_dot").alias("_dot"))
-    scored = (
-        cands.join(t_norms, "_target", "left")
-        .join(b_norms, key, "left")
-        .select("_target", key, cosine_score(F.col("_dot"), F.col("_bnorm"), F.col("_tnorm")).alias("score"))
+    targets = valid.groupBy(F.col("_target").alias("file_name")).agg(F.max("_k").alias("most"))
+    vectors = cut_lineage(unit_vectors(weights, books))
+    wanted = cut_lineage(vectors.join(targets, "file_name"))
+
+    def best(a: pd.DataFrame, b: pd.DataFrame, scores: np.ndarray) -> Iterator[pd.DataFrame]:
+        yield best_partners(a, b, scores, a["most"].to_numpy(), SCORE_DECIMALS)
+
+    found = compared(
+        blocks(wanted), blocks(vectors), None, best, "file_name string, other string, score double", num_features
     )
-    rank = F.row_number().over(Window.partitionBy("_target").orderBy(F.desc("score"), F.asc(key)))
-    ranked = scored.select("_target", key, "score", rank.alias("rank")).where(F.col("rank") <= longest)
-    return valid.join(ranked, "_target").where(F.col("rank") <= F.col("_k")).select(
-        "request_id", F.col("rank").cast("int"), key, "score"
+    rank = F.row_number().over(Window.partitionBy("file_name").orderBy(F.desc("score"), F.asc("other")))
+    ranked = found.select(F.col("file_name").alias("_target"), F.col("other").alias("file_name"), "score", rank.alias("rank"))
+    longest = valid.agg(F.max("_k")).first()[0] or 0
+    return valid.join(ranked.where(F.col("rank") <= longest), "_target").where(F.col("rank") <= F.col("_k")).select(
+        "request_id", F.col("rank").cast("int"), "file_name", "score"
     )
