@@ -184,6 +184,12 @@ def test_long_stop_word_lists_are_removed_alike(spark, sf001, stop):
     assert rows(longer) == rows(stop)
 
 
+def test_words_are_counted_by_language_in_one_scan(spark, sf001):
+    """No counts for each single book are joined with the languages of the books."""
+    plan = plans.top_words_per_language(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan and plan.count("Relation") == 1
+
+
 def test_only_chosen_files_reach_the_version_shuffle(spark, sf001):
     files = spark.read.parquet(f"{sf001}/ebook_files.parquet")
     names = spark.createDataFrame([("10.txt",)], "file_name string")
