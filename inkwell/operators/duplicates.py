@@ -13,7 +13,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from hashlib import blake2b
+
+import numpy as np
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from inkwell.functions.text import strip_boilerplate
@@ -108,55 +111,54 @@ def cosine_pairs(
     )
 
 
-def minhash_signatures(term_sets: DataFrame, n_hashes: int, key: str = "file_name") -> DataFrame:
-    """MinHash signature of each book's term set: ``key``, sig (array of longs).
+def band_hashes(terms: Column, bands: int, rows: int) -> Column:
+    """One hash for each band of ``rows`` MinHash values of a term set: array of longs.
 
-    Hash function i is 64-bit xxHash of the term seeded by the column value i.
+    Hash function i multiplies the 64-bit hash of a term by the i-th odd number of a fixed series.
     """
-    mins = [F.min(F.xxhash64(F.lit(i), F.col("term"))).alias(f"_h{i}") for i in range(n_hashes)]
-    sig = term_sets.groupBy(key).agg(*mins)
-    return sig.select(key, F.array(*[F.col(f"_h{i}") for i in range(n_hashes)]).alias("sig"))
+    factors = np.random.default_rng(0).integers(0, 1 << 63, (bands, rows, 1), np.uint64) * np.uint64(2) + np.uint64(1)
 
+    # Rows go to Python few at a time, since each may hold the vocabulary of a whole book.
+    @F.udf("array<bigint>", useArrow=False)
+    def hashed(hashes: list[int]) -> list[int]:
+        values = np.array(hashes, np.int64).view(np.uint64)
+        least = np.array([(band * values).min(axis=1) for band in factors])
+        return [int.from_bytes(blake2b(band.tobytes(), digest_size=8).digest(), "little", signed=True) for band in least]
 
-def jaccard_pairs(
-    term_sets: DataFrame,
-    threshold: float = 0.8,
-    bands: int = 24,
-    rows: int = 6,
-    key: str = "file_name",
-) -> DataFrame:
+    return hashed(F.transform(terms, lambda term: F.xxhash64(term)))
+
+
+def jaccard_pairs(term_sets: DataFrame, threshold: float = 0.8, bands: int = 102, rows: int = 12) -> DataFrame:
     """Pairs of books whose term sets have Jaccard >= threshold: file_a < file_b, jaccard_est.
 
-    ``term_sets`` holds one row per (key, term) of distinct terms. A pair
+    ``term_sets`` holds one row per book: file_name and its distinct terms. A pair
     with similarity s becomes a candidate with probability
-    1 - (1 - s^rows)^bands (0.9993 at s = 0.8 for 24 bands of 6 rows).
-    Candidates are verified with exact intersection sizes, so every
-    reported value is exact.
+    1 - (1 - s^rows)^bands: 0.9993 at s = 0.8 for 102 bands of 12 rows, but
+    0.02 at s = 0.5, since in a large corpus the pairs that are half alike are by far the most.
+    Books with equal sets are compared as one, and candidates are verified
+    with whole sets, so every reported value is exact.
     """
-    sigs = minhash_signatures(term_sets, bands * rows, key)
-    banded = sigs.select(
-        key,
-        F.posexplode(
-            F.array(*[F.xxhash64(F.slice("sig", b * rows + 1, rows)) for b in range(bands)])
-        ).alias("_band", "_bucket"),
-    )
-    left = banded.select(F.col(key).alias("file_a"), "_band", "_bucket")
-    right = banded.select(F.col(key).alias("file_b"), "_band", "_bucket")
-    cands = (
-        left.join(right, ["_band", "_bucket"])
-        .where(F.col("file_a") < F.col("file_b"))
-        .select("file_a", "file_b")
-        .distinct()
+    digest = F.unhex(F.sha2(F.concat_ws(" ", F.sort_array("terms")), 256)).alias("set")
+    named = cut_lineage(term_sets.where(F.size("terms") > 0).select("file_name", digest, "terms"))
+    sets = cut_lineage(named.groupBy("set").agg(F.first("terms").alias("terms"), F.count("*").alias("books")))
+    banded = cut_lineage(
+        sets.select("set", F.size("terms").alias("size"), F.posexplode(band_hashes(F.col("terms"), bands, rows)).alias("band", "hash"))
     )
-    sizes = term_sets.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    ta = term_sets.select(F.col(key).alias("file_a"), "term")
-    tb = term_sets.select(F.col(key).alias("file_b"), "term")
-    inter = cands.join(ta, "file_a").join(tb, ["file_b", "term"]).groupBy("file_a", "file_b").agg(
-        F.count(F.lit(1)).alias("_i")
+    a, b = (banded.select("band", "hash", F.col("set").alias(f"set_{x}"), F.col("size").alias(f"size_{x}")) for x in "ab")
+    alike = F.least("size_a", "size_b") >= (threshold - 1e-9) * F.greatest("size_a", "size_b")
+    found = a.join(b, ["band", "hash"]).where((F.col("set_a") < F.col("set_b")) & alike).select("set_a", "set_b").distinct()
+    terms_a, terms_b = (sets.select(F.col("set").alias(f"set_{x}"), F.col("terms").alias(f"terms_{x}")) for x in "ab")
+    shared = F.size(F.array_intersect("terms_a", "terms_b"))
+    scored = found.join(terms_a, "set_a").join(terms_b, "set_b").select(
+        "set_a", "set_b", (shared / (F.size("terms_a") + F.size("terms_b") - shared)).alias("jaccard_est")
     )
-    sa = sizes.select(F.col(key).alias("file_a"), F.col("_n").alias("_na"))
-    sb = sizes.select(F.col(key).alias("file_b"), F.col("_n").alias("_nb"))
-    scored = inter.join(sa, "file_a").join(sb, "file_b").select(
-        "file_a", "file_b", (F.col("_i") / (F.col("_na") + F.col("_nb") - F.col("_i"))).alias("jaccard_est")
+    equal = sets.where("books > 1").select(F.col("set").alias("set_a"), F.col("set").alias("set_b"), F.lit(1.0).alias("jaccard_est"))
+    names_a, names_b = (named.select(F.col("set").alias(f"set_{x}"), F.col("file_name").alias(f"name_{x}")) for x in "ab")
+    return (
+        scored.where(F.col("jaccard_est") >= threshold)
+        .union(equal)
+        .join(names_a, "set_a")
+        .join(names_b, "set_b")
+        .where("name_a < name_b or set_a <> set_b and name_a > name_b")
+        .select(F.least("name_a", "name_b").alias("file_a"), F.greatest("name_a", "name_b").alias("file_b"), "jaccard_est")
     )
-    return scored.where(F.col("jaccard_est") >= threshold)

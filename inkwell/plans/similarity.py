@@ -245,12 +245,8 @@ def near_duplicate_pairs(spark: SparkSession, folder: str, threshold: float = 0.
 
 def lsh_near_duplicate_pairs(spark: SparkSession, folder: str, threshold: float = 0.8) -> DataFrame:
     """Pairs of books with vocabulary Jaccard at least ``threshold``, found by MinHash LSH."""
-    sets = cut_lineage(
-        book_tokens(spark, folder)
-        .select("file_name", F.explode(F.array_distinct("tokens")).alias("term"))
-        .where(F.col("term") != "")
-    )
-    return D.jaccard_pairs(sets, threshold)
+    terms = F.array_remove(F.array_distinct("tokens"), "").alias("terms")
+    return D.jaccard_pairs(book_tokens(spark, folder).select("file_name", terms), threshold)
 
 
 def all_books_top_similar(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:

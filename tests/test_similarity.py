@@ -217,3 +217,16 @@ def test_scores_without_empty_tokens(spark, stop, tmp_path):
     assert got["2.txt"].score > 0 == got["2.txt"].score_without_empty
     with pytest.raises(S.MissingTargetError):
         plans.empty_token_effect(spark, str(tmp_path / "single"), target="9.txt")
+
+
+def test_sets_that_are_half_alike_seldom_share_a_band(spark):
+    """Such pairs grow with the square of the corpus, so few of them may become candidates."""
+    sets = [(f"{k}.txt", [f"all{i}" for i in range(100)] + [f"own{k}-{i}" for i in range(50)]) for k in range(60)]
+    sets += [("near.txt", sets[0][1][:-20]), ("copy.txt", sets[0][1][::-1]), ("empty.txt", [])]
+    books = spark.createDataFrame(sets, "file_name string, terms array<string>")
+    bands = {r.file_name: set(enumerate(r.bands)) for r in books.select("file_name", D.band_hashes(books.terms, 102, 12).alias("bands")).where("size(terms) > 0").collect()}
+    half_alike = [bands[a[0]] & bands[b[0]] for a, b in itertools.combinations(sets[:60], 2)]
+    assert sum(map(bool, half_alike)) < 0.05 * len(half_alike)
+    found = {(r.file_a, r.file_b): round(r.jaccard_est, 9) for r in D.jaccard_pairs(books).collect()}
+    alike = round(130 / 150, 9)
+    assert found == {("0.txt", "copy.txt"): 1.0, ("0.txt", "near.txt"): alike, ("copy.txt", "near.txt"): alike}
