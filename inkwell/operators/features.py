@@ -66,13 +66,18 @@ def book_tokens(
     return _remove_by_join(books.select(key, raw.alias("tokens")), key, "tokens", stop_words)
 
 
-def hashed_term_counts(tokens: DataFrame, num_features: int = NUM_FEATURES, key: str = "file_name") -> DataFrame:
-    """Term counts per hash bucket: ``key``, bucket, tf. Books without tokens have no rows."""
+def term_vectors(tokens: DataFrame, num_features: int = NUM_FEATURES, key: str = "file_name") -> DataFrame:
+    """Sparse hashed term counts, one row per book: ``key``, bucket (indices) and tf (counts)."""
     hashed = HashingTF(inputCol="tokens", outputCol="_tf", numFeatures=num_features).transform(
         tokens.select(key, "tokens")
     )
     vec = F.unwrap_udt("_tf")
-    parts = hashed.select(key, vec.indices.alias("bucket"), vec.values.alias("tf"))
+    return hashed.select(key, vec.indices.alias("bucket"), vec.values.alias("tf"))
+
+
+def hashed_term_counts(tokens: DataFrame, num_features: int = NUM_FEATURES, key: str = "file_name") -> DataFrame:
+    """Term counts per hash bucket: ``key``, bucket, tf. Books without tokens have no rows."""
+    parts = term_vectors(tokens, num_features, key)
     return parts.select(key, F.inline(F.arrays_zip("bucket", "tf"))).select(
         key, F.col("bucket").cast("int"), F.col("tf").cast("bigint")
     )

@@ -37,15 +37,15 @@ def text_folder_report(
 
     books = files.scan_whole_files(spark, pattern)
     wanted = {n: M.FIELDS[n]() for n in [*M.METADATA_COLUMNS, "author", "year"]}
-    fields = cut_lineage(
-        books.withColumnRenamed("text", "content").select(
-            "file_name", *[c.alias(n) for n, c in wanted.items()], F.size(raw_words("content")).cast("bigint").alias("n_words")
-        )
-    )
+    n_words = F.size(raw_words("content")).cast("bigint").alias("n_words")
+    book = F.struct("file_name", *[c.alias(n) for n, c in wanted.items()], n_words).alias("book")
+    # Fields and terms come from one pass over the files, and terms stay together in one row per book.
+    tokens = T.book_tokens(books.withColumnRenamed("text", "content").select(book, "content"), stop_words, "book", "content")
+    fields = cut_lineage(T.term_vectors(tokens, key="book").select("book.*", "bucket", "tf"))
     sinks.write_single_csv(fields.select("file_name", *M.METADATA_COLUMNS), f"{output}/metadata")
 
-    counts = cut_lineage(T.hashed_term_counts(T.book_tokens(books, stop_words)))
-    weights = cut_lineage(T.tfidf_weights(counts, T.idf_weights(counts, T.book_count(names))))
+    counts = T.explode_term_vectors(fields)
+    weights = T.tfidf_weights(counts, cut_lineage(T.idf_weights(counts, T.book_count(names))))
     scores = S.cosine_to_target(weights, names, target)
 
     degrees = cut_lineage(G.author_degrees(cut_lineage(G.author_years(fields))))

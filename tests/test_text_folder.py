@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from inkwell.operators.similarity import MissingTargetError
 from inkwell.plans.text_folder import requested_books_compared, text_folder_report
@@ -47,6 +48,19 @@ def test_report(spark, texts, sf001, tmp_path):
         text_folder_report(spark, texts, stop, "10.txt")
 
 
+def test_report_reads_whole_files_once(spark, texts, sf001, monkeypatch):
+    read, scan = spark.sparkContext.accumulator(0), files.scan_whole_files
+
+    @F.udf("string", useArrow=False)
+    def noted(text: str) -> str:
+        read.add(1)
+        return text
+
+    monkeypatch.setattr(files, "scan_whole_files", lambda *args: scan(*args).withColumn("text", noted.asNondeterministic()("text")))
+    stop = spark.read.parquet(f"{sf001}/stop_words.parquet")
+    assert text_folder_report(spark, texts, stop, "book 10.txt").count() == read.value == len(BOOKS)
+
+
 def test_only_requested_files_are_opened(spark, texts, sf001, tmp_path):
     """A limit on the size of files that may be read makes the long one unreadable."""
     (tmp_path / "texts" / "long.txt").write_text("whale " * 5_000)
