@@ -10,12 +10,12 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from inkwell.operators.features import NUM_FEATURES
-from inkwell.operators.vectors import dense, in_blocks
+from inkwell.operators.vectors import dense
 
 #: A grouping is settled when no book is closer to another centre by more than this.
 SETTLED = 5e-7
@@ -28,10 +28,34 @@ def directions(centres: np.ndarray) -> np.ndarray:
     return np.divide(centres, norms, out=np.zeros_like(centres), where=norms > 0)
 
 
-def closest(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """The nearest centre of each vector; zero vectors belong to a zero centre if there is one."""
-    nearest = (vectors @ directions(centres).T).argmax(axis=1)
-    nearest[~vectors.any(axis=1)] = (~centres.any(axis=1)).argmax()
+def in_blocks(batches: Iterator[pa.RecordBatch], rows: int = 256) -> Iterator[pa.RecordBatch]:
+    """The same rows, few enough at a time for their products to stay in the processor's cache."""
+    for batch in batches:
+        for start in range(0, len(batch), rows):
+            yield batch.slice(start, rows)
+
+
+def entries(books: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The number of buckets of each book, and the buckets and values of all of them in a row."""
+    buckets, values = books["buckets"], books["values"]
+    return buckets.value_lengths().to_numpy(), buckets.flatten().to_numpy(), values.flatten().to_numpy()
+
+
+def cosines(books: pa.RecordBatch, centres: np.ndarray) -> np.ndarray:
+    """The cosine of each book with each centre. Only the buckets that a book has are multiplied."""
+    counts, buckets, values = entries(books)
+    out, filled = np.zeros((len(books), len(centres))), counts > 0
+    if filled.any():
+        starts = (np.cumsum(counts) - counts)[filled]
+        for place, centre in enumerate(directions(centres)):
+            out[filled, place] = np.add.reduceat(values * centre[buckets], starts)
+    return out
+
+
+def closest(books: pa.RecordBatch, near: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """The nearest centre of each book by its cosines; zero vectors belong to a zero centre if there is one."""
+    nearest = near.argmax(axis=1)
+    nearest[entries(books)[0] == 0] = (~centres.any(axis=1)).argmax()
     return nearest
 
 
@@ -43,15 +67,18 @@ def draw(vectors: DataFrame, centres: np.ndarray) -> np.ndarray | None:
     """
     size, step = centres.shape[1], len(centres)
 
-    def race(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for part in in_blocks(parts):
-            near = (dense(part, size) @ directions(centres).T).max(axis=1, initial=0.0)
-            finish = -np.log(part["luck"]) / np.maximum(1 - near, 1e-300)
-            part = part.assign(finish=finish)[(near < EQUAL) & (part["buckets"].map(len) > 0)]
-            yield part.nsmallest(1, "finish")[["finish", "buckets", "values"]]
+    def race(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for books in in_blocks(batches):
+            near = cosines(books, centres).max(axis=1, initial=0.0)
+            finish = -np.log(books["luck"].to_numpy()) / np.maximum(1 - near, 1e-300)
+            finish[(near >= EQUAL) | (entries(books)[0] == 0)] = np.inf
+            first = int(finish.argmin())
+            if finish[first] < np.inf:
+                best = books.slice(first, 1)
+                yield pa.RecordBatch.from_arrays([pa.array([finish[first]]), best["buckets"], best["values"]], ["finish", "buckets", "values"])
 
     luck = ((F.pmod(F.xxhash64("file_name", F.lit(step)), F.lit(1 << 40)) + 1) / ((1 << 40) + 1)).alias("luck")
-    first = vectors.select("buckets", "values", luck).mapInPandas(race, "finish double, buckets array<int>, values array<double>")
+    first = vectors.select("buckets", "values", luck).mapInArrow(race, "finish double, buckets array<int>, values array<double>")
     row = first.orderBy("finish").limit(1).toPandas()
     return dense(row, size)[0] if len(row) else None
 
@@ -64,21 +91,23 @@ def summed(vectors: DataFrame, before: np.ndarray, now: np.ndarray) -> tuple[np.
     """
     count, size = now.shape
 
-    def add(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total, gain = np.zeros((count, size)), 0.0
-        for part in in_blocks(parts):
-            rows = dense(part, size)
-            near = rows @ directions(now).T
-            gain = max(gain, (near.max(axis=1) - near[np.arange(len(rows)), closest(rows, before)]).max(initial=0.0))
-            np.add.at(total, closest(rows, now), rows)
-        cluster, bucket = total.nonzero()
-        yield pd.DataFrame({"cluster": cluster, "bucket": bucket, "value": total[cluster, bucket]})
-        yield pd.DataFrame({"cluster": [-1], "bucket": [-1], "value": [gain]})
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, gain = np.zeros(count * size), 0.0
+        for books in in_blocks(batches):
+            counts, buckets, values = entries(books)
+            near = cosines(books, now)
+            own = closest(books, cosines(books, before), before)
+            gain = max(gain, (near.max(axis=1) - near[np.arange(len(books)), own]).max(initial=0.0))
+            np.add.at(total, np.repeat(closest(books, near, now) * size, counts) + buckets, values)
+        place = np.append(total.nonzero()[0], -1)
+        columns = [place // size, place % size, np.append(total[place[:-1]], gain)]
+        columns[0][-1] = columns[1][-1] = -1
+        yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int32()), pa.array(columns[1], pa.int32()), pa.array(columns[2])], ["cluster", "bucket", "value"])
 
     # At most one row per centre and bucket.
     rows = (
         vectors.select("buckets", "values")
-        .mapInPandas(add, "cluster int, bucket int, value double")
+        .mapInArrow(add, "cluster int, bucket int, value double")
         .groupBy("cluster", "bucket")
         .agg(F.sum("value").alias("sum"), F.max("value").alias("max"))
         .toPandas()
@@ -95,6 +124,8 @@ def cluster_books(vectors: DataFrame, k: int = 10, num_features: int = NUM_FEATU
     many times. ``similarity`` is the cosine of a book with its cluster's
     centre. There are fewer clusters only if fewer vectors differ.
     """
+    # Each task returns its share of all centres, so there are no more tasks than can run at once.
+    vectors = vectors.coalesce(vectors.sparkSession.sparkContext.defaultParallelism)
     before = np.zeros((0, num_features))
     while len(before) < k and (seed := draw(vectors, before)) is not None:
         before = np.vstack([before, seed])
@@ -112,11 +143,11 @@ def cluster_books(vectors: DataFrame, k: int = 10, num_features: int = NUM_FEATU
             before[lost] = draw(vectors, now)
             now, _ = summed(vectors, before, before)
 
-    def place(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for part in in_blocks(parts):
-            rows = dense(part, num_features)
-            own = closest(rows, before)
-            similarity = (rows * directions(now)[own]).sum(axis=1)
-            yield pd.DataFrame({"file_name": part["file_name"], "cluster": own, "similarity": similarity})
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for books in in_blocks(batches):
+            own = closest(books, cosines(books, before), before)
+            similarity = cosines(books, now)[np.arange(len(books)), own]
+            columns = [books["file_name"], pa.array(own, pa.int32()), pa.array(similarity)]
+            yield pa.RecordBatch.from_arrays(columns, ["file_name", "cluster", "similarity"])
 
-    return vectors.mapInPandas(place, "file_name string, cluster int, similarity double")
+    return vectors.mapInArrow(place, "file_name string, cluster int, similarity double")

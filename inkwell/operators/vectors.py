@@ -51,13 +51,6 @@ def dense(rows: pd.DataFrame, size: int) -> np.ndarray:
     return out
 
 
-def in_blocks(parts: Iterator[pd.DataFrame], rows: int = 256) -> Iterator[pd.DataFrame]:
-    """The same rows, few enough at a time to hold their vectors as a matrix."""
-    for part in parts:
-        for start in range(0, len(part), rows):
-            yield part.iloc[start : start + rows]
-
-
 def blocks(vectors: DataFrame, size: int = BLOCK, by: tuple[str, ...] = ()) -> DataFrame:
     """Stored blocks of about ``size`` books that agree in ``by``: (*by, block, books).
 

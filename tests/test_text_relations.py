@@ -8,12 +8,13 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from inkwell.operators import phrases as P
 from inkwell.operators.author_names import author_variants
-from inkwell.operators.clusters import cluster_books
+from inkwell.operators.clusters import cluster_books, cosines
 from inkwell.operators.languages import fit_languages, guess_languages
 from inkwell.operators.text_influence import likely_influences
 from inkwell.operators.vectors import unit_vectors
@@ -120,6 +121,12 @@ def test_clusters_are_settled(spark, kinds, k):
     assert all(cluster[f"{n}.txt"] == cluster[f"{n}-0.txt"] for n in range(kinds))
 
 
+def test_cosines_use_only_the_buckets_of_a_book():
+    books = pa.RecordBatch.from_pydict({"buckets": [[0, 2], [], [1]], "values": [[0.6, 0.8], [], [1.0]]})
+    found = cosines(books, np.array([[0.0, 0.0, 2.0], [3.0, 4.0, 0.0], [0.0, 0.0, 0.0]]))
+    assert np.allclose(found, [[0.8, 0.36, 0], [0, 0, 0], [0, 0.8, 0]])
+
+
 def test_corpus_clusters_are_settled(spark, sf001):
     weights = {}
     for r in similarity.tfidf_weights(spark, sf001).collect():
