@@ -2,8 +2,9 @@
 
 Books lie in stored blocks, and each unordered pair of blocks is multiplied
 once. Of a product only each book's k best partners, or the pairs above a
-threshold, are kept. A task holds two blocks as matrices, whatever the size of
-the corpus, and vectors are read where they are stored instead of being shuffled.
+threshold, are kept. A task holds one block and a few books of another as
+matrices, whatever the size of the corpus, and vectors are read where they are
+stored instead of being shuffled.
 The work is still quadratic in the number of books, as exact all-pairs
 ranking must be.
 """

@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from inkwell.session import cut_lineage
 
-#: Books of a block; a task holds two blocks as matrices.
+#: Books of a block; a task holds one block and a few books of another as matrices.
 BLOCK = 512
+#: Books of a block that are made a matrix at once, where two blocks are multiplied.
+ROWS = 64
 #: Blocks of a partition, on average.
 TOGETHER = 4
 
@@ -25,16 +27,12 @@ def unit_vectors(weights: DataFrame, books: DataFrame) -> DataFrame:
     Zero weights are left out, and books without others have empty arrays.
     Sums run in the order of buckets, so books with equal weights have equal vectors.
     """
-
-    def scale(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for part in parts:
-            yield part.assign(values=[w / np.sqrt(np.cumsum(w * w)[-1]) for w in part["values"]])
-
     listed = F.sort_array(F.collect_list(F.struct("bucket", "weight"))).alias("listed")
     vectors = weights.where("weight <> 0").groupBy("file_name").agg(listed)
-    unit = vectors.selectExpr("file_name", "listed.bucket as buckets", "listed.weight as values").mapInPandas(
-        scale, "file_name string, buckets array<int>, values array<double>"
-    )
+    norm = F.sqrt(F.aggregate("listed", F.lit(0.0), lambda total, x: total + x["weight"] * x["weight"]))
+    # As the element of an array the norm is computed once per book, not once per weight.
+    scaled = F.transform(F.array(norm), lambda n: F.transform("listed", lambda x: x["weight"] / n))[0]
+    unit = vectors.select("file_name", F.col("listed.bucket").alias("buckets"), scaled.alias("values"))
     return books.select("file_name").join(unit, "file_name", "left").select(
         "file_name",
         F.coalesce("buckets", F.array().cast("array<int>")).alias("buckets"),
@@ -86,8 +84,8 @@ def compared(
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for left, right in zip(batch.column(0), batch.column(1)):
-                (a_books, a_matrix), (b_books, b_matrix) = matrix(left.values, num_features), matrix(right.values, num_features)
-                for found in choose(a_books, b_books, a_matrix @ b_matrix.T):
+                scores = products(left.values, right.values, num_features)
+                for found in choose(facts(left.values), facts(right.values), scores):
                     # Columns without values would have no type.
                     if len(found):
                         yield pa.RecordBatch.from_pandas(found, preserve_index=False)
@@ -95,13 +93,26 @@ def compared(
     return pairs.select("a.books", "b.books").toDF("a", "b").mapInArrow(multiply, schema)
 
 
-def matrix(books: pa.StructArray, size: int) -> tuple[pd.DataFrame, np.ndarray]:
-    """The columns of a block's books, and their vectors as the rows of a matrix."""
-    facts = pd.DataFrame({f.name: books.field(f.name).to_pandas() for f in books.type if f.name not in ("buckets", "values")})
+def facts(books: pa.StructArray) -> pd.DataFrame:
+    """The columns of a block's books without their vectors."""
+    return pd.DataFrame({f.name: books.field(f.name).to_pandas() for f in books.type if f.name not in ("buckets", "values")})
+
+
+def matrix(books: pa.StructArray, size: int) -> np.ndarray:
+    """The vectors of a block's books as the rows of a matrix."""
     buckets, values = books.field("buckets"), books.field("values")
     out = np.zeros((len(books), size))
     out[np.repeat(np.arange(len(books)), buckets.value_lengths()), buckets.flatten()] = values.flatten()
-    return facts, out
+    return out
+
+
+def products(a: pa.StructArray, b: pa.StructArray, size: int) -> np.ndarray:
+    """The dot product of every book of ``a`` with every book of ``b``.
+
+    A matrix is mostly zeros and much larger than the vectors in it, so only a few books of ``a`` are in one at a time.
+    """
+    columns = matrix(b, size).T
+    return np.concatenate([matrix(a.slice(i, ROWS), size) @ columns for i in range(0, len(a), ROWS)])
 
 
 def best_partners(a: pd.DataFrame, b: pd.DataFrame, scores: np.ndarray, k: np.ndarray | int, decimals: int = 12) -> pd.DataFrame:

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -17,7 +19,7 @@ from inkwell.operators.author_names import author_variants
 from inkwell.operators.clusters import cluster_books, cosines
 from inkwell.operators.languages import fit_languages, guess_languages
 from inkwell.operators.text_influence import likely_influences
-from inkwell.operators.vectors import unit_vectors
+from inkwell.operators.vectors import blocks, compared, unit_vectors
 from inkwell.plans import metadata, similarity
 from inkwell.session import cut_lineage
 
@@ -91,6 +93,30 @@ def made_up_weights(spark, books):
     return unit_vectors(spark.createDataFrame(rows, "file_name string, bucket int, weight double"), names)
 
 
+def test_unit_vectors_are_made_without_python(spark):
+    found = made_up_weights(spark, {"a": {4: 4, 1: 3, 2: 0}, "b": {7: 0.1}, "zero": {1: 0}, "empty": {}})
+    vectors = {"a": ([1, 4], [0.6, 0.8]), "b": ([7], [1.0]), "zero": ([], []), "empty": ([], [])}
+    assert {r.file_name: (r.buckets, r["values"]) for r in found.collect()} == vectors
+    assert "MapIn" not in found._jdf.queryExecution().toString()
+
+
+def test_multiplying_blocks_holds_one_of_them_as_a_matrix(spark):
+    """Every second product is traced, so tracing ends with the fourth and last one."""
+    size = 10_000
+    stored = blocks(made_up_weights(spark, {str(n): {n: 1, n + 1: 1} for n in range(600)}), 300)
+
+    def most(a, b, scores):
+        if tracemalloc.is_tracing():
+            matrix = max(len(a), len(b)) * size * 8
+            yield pd.DataFrame({"matrices": [tracemalloc.get_traced_memory()[1] / matrix]})
+            tracemalloc.stop()
+        else:
+            tracemalloc.start()
+
+    found = [r.matrices for r in compared(stored, stored, None, most, "matrices double", size).collect()]
+    assert len(found) == 2 and max(found) < 1.5
+
+
 def settled(found, books, size):
     """Check a grouping: nobody is closer to the centre of another cluster."""
     vectors = {}
