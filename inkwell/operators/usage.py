word_collocations: score only pairs frequent enough to be listed

Symptom: The job shuffled every word pair of a language three times, although 20 pairs of each language are listed.
Evidence: On 42 MB of book files it wrote 659 MB of shuffle data; the two joins of all pairs with the totals of their words made up about 220 MB.
Fix: A pair's own count bounds its score, so frequent pairs are scored first and pairs that cannot reach the last listed one no longer join the totals.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1160 -> 1084 s, shuffle 4.66 -> 3.11 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 0.88 GB, longest task 30 -> 33 s, peak JVM execution memory of a task 805 -> 805 MB; at 6 GB of input CPU 3690 -> 3669 s, shuffle 24.28 -> 16.86 GB, spill 0.10 -> 0.10 GB, read 4.25 -> 4.25 GB, longest task 36 -> 30 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 822 -> 1050 s, shuffle 5.12 -> 3.12 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 0.88 GB, longest task 20 -> 30 s, peak JVM execution memory of a task 805 -> 805 MB.

@@ -12,6 +12,11 @@ from pyspark.sql import functions as F
 from inkwell.functions.text import words
 from inkwell.session import cut_lineage
 
+#: Pairs that make up this share of a language are scored first; a language has at most 100,000 such pairs.
+FREQUENT = 1e-5
+#: Languages in which rare pairs are ruled out, the largest first; in all others every pair is scored.
+MOST_LANGUAGES = 1000
+
 
 def word_pairs(books: DataFrame) -> DataFrame:
     """How often a word is followed by another in a language: language, first_word, second_word, n_pairs."""
@@ -36,12 +41,26 @@ def log_likelihood(k: Column, r: Column, c: Column, n: Column) -> Column:
     return 2 * (terms[0] + terms[1] + terms[2] + terms[3])
 
 
+def within_reach(pairs: DataFrame, least: DataFrame) -> DataFrame:
+    """Drop the pairs that are too rare for the score ``least`` of their language.
+
+    ``least`` has language, n (its number of pairs) and least. A pair scores most when its
+    words never stand apart, so its own count bounds its score. Pairs of other languages stay.
+    """
+    bound = log_likelihood(*[F.col(name) for name in ("n_pairs", "n_pairs", "n_pairs", "n")])
+    # Scores are rounded, so the bound of a pair may lie a little below its score.
+    fits = F.col("least").isNull() | (bound + 0.001 >= F.col("least"))
+    return pairs.join(F.broadcast(least), "language", "left").where(fits).select(pairs.columns)
+
+
 def collocations(pairs: DataFrame, stop_words: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` pairs of each language that stand together most beyond chance.
 
     Returns language, rank, first_word, second_word, n_pairs and score.
     Pairs with a stop word are not listed, but count in all totals. They go before
     the totals are joined, and with them the words that most pairs share.
+    Frequent pairs are scored first. The ``k``-th best of them then rules out nearly all
+    rare pairs, so those are not joined either.
     """
     pairs = cut_lineage(pairs)
     stop = stop_words.select(F.upper("word").alias("stop")).distinct()
@@ -51,18 +70,22 @@ def collocations(pairs: DataFrame, stop_words: DataFrame, k: int = 20) -> DataFr
     firsts = pairs.groupBy("language", "first_word").agg(F.sum("n_pairs").alias("r")).join(totals, "language")
     seconds = pairs.groupBy("language", "second_word").agg(F.sum("n_pairs").alias("c"))
     counts = [F.col(name) for name in ("n_pairs", "r", "c", "n")]
-    scored = (
-        listed.join(firsts, ["language", "first_word"])
-        .join(seconds, ["language", "second_word"])
-        .where(F.col("n_pairs") > F.col("r").cast("double") * F.col("c") / F.col("n"))
-        .withColumn("score", F.round(log_likelihood(*counts), 3))
-    )
-    best = Window.partitionBy("language").orderBy(F.desc("score"), "first_word", "second_word")
-    return (
-        scored.withColumn("rank", F.row_number().over(best))
-        .where(F.col("rank") <= k)
-        .select("language", "rank", "first_word", "second_word", "n_pairs", "score")
-    )
+    order = Window.partitionBy("language").orderBy(F.desc("score"), "first_word", "second_word")
+
+    def best(some: DataFrame) -> DataFrame:
+        scored = (
+            some.join(firsts, ["language", "first_word"])
+            .join(seconds, ["language", "second_word"])
+            .where(F.col("n_pairs") > F.col("r").cast("double") * F.col("c") / F.col("n"))
+            .withColumn("score", F.round(log_likelihood(*counts), 3))
+        )
+        return scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+
+    largest = totals.orderBy(F.desc("n"), "language").limit(MOST_LANGUAGES)
+    frequent = listed.join(F.broadcast(largest), "language").where(F.col("n_pairs") >= F.col("n") * FREQUENT)
+    last = best(frequent.select(pairs.columns)).where(F.col("rank") == k)
+    least = largest.join(last.select("language", F.col("score").alias("least")), "language")
+    return best(within_reach(listed, least)).select("language", "rank", "first_word", "second_word", "n_pairs", "score")
 
 
 def word_trends(books: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 import re
 from datetime import datetime
@@ -9,6 +10,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from inkwell.operators import usage
 from inkwell.operators.growth import growth
 from inkwell.operators.phrases import phrase_places
 from inkwell.operators.revisions import changed_stretches, text_changes
@@ -131,6 +133,44 @@ def test_collocations_and_trends_of_small_corpora(spark):
     assert total == pytest.approx(0, abs=1e-5)
 
 
+def test_rare_pairs_are_ruled_out_by_their_count(spark):
+    pairs = spark.createDataFrame(
+        [("en", "A", "B", 40), ("en", "C", "D", 1), ("de", "E", "F", 1), (None, "G", "H", 1)],
+        "language string, first_word string, second_word string, n_pairs bigint",
+    )
+    # One pair among 1,000 scores 15.814 at most, when its words stand nowhere else.
+    for score, kept in ((15.814, "ACEG"), (15.9, "AEG")):
+        least = spark.createDataFrame([("en", 1000, score)], "language string, n bigint, least double")
+        assert sorted(r.first_word for r in usage.within_reach(pairs, least).collect()) == list(kept)
+
+
+@pytest.mark.parametrize("frequent, most_languages", [(1e-5, 1000), (0.01, 1000), (0.05, 1), (2, 1000)])
+def test_ruling_out_rare_pairs_loses_none(spark, monkeypatch, frequent, most_languages):
+    monkeypatch.setattr(usage, "FREQUENT", frequent)
+    monkeypatch.setattr(usage, "MOST_LANGUAGES", most_languages)
+    rng = random.Random(7)
+    counts = {}
+    for language, size in (("en", 900), ("", 300), ("la", 4)):
+        for _ in range(size):
+            first = min(int(rng.expovariate(0.1)), 60)
+            second = first + 1 if rng.random() < 0.3 else min(int(rng.expovariate(0.1)), 60)
+            key = language, f"W{first}", f"W{second}"
+            counts[key] = counts.get(key, 0) + 1
+    rows = [(*key, n) for key, n in counts.items()] + [(None, "W1", "W2", 5)]
+    pairs = spark.createDataFrame(rows, "language string, first_word string, second_word string, n_pairs bigint")
+    stop = spark.createDataFrame([("w3",), ("w3",), (None,)], "word string")
+    plain = {}
+    for (language, first, second), o in counts.items():
+        same = [(a, b, n) for (other, a, b), n in counts.items() if other == language]
+        n, r, c = sum(x[2] for x in same), sum(x[2] for x in same if x[0] == first), sum(x[2] for x in same if x[1] == second)
+        if o > r * c / n and "W3" not in (first, second):
+            cells = [(o, r, c), (r - o, r, n - c), (c - o, n - r, c), (n - r - c + o, n - r, n - c)]
+            score = 2 * sum(x * math.log(x * n / (row * column)) for x, row, column in cells if x)
+            plain.setdefault(language, []).append((-round(score, 3), first, second, o))
+    want = {(language, rank, *row[1:], -row[0]) for language, found in plain.items() for rank, row in enumerate(sorted(found)[:5], 1)}
+    assert {tuple(r) for r in collocations(pairs, stop, 5).collect()} == want
+
+
 def test_growth_follows_what_has_landed(spark):
     """Made-up books: revisions, a late older version, an emptied book and a month without landings."""
     book = lambda author, year, text: f"Author: {author}\nRelease Date: May, {year}\n{text}"
