word_index: group words book by book instead of sorting all of them

Symptom: Building the index spilled many times its input to disk.
Evidence: With 330 MB of book text, 4 cores and a 1 GB heap it spilled 1,529 MB to disk (7,665 MB in memory), 676 MB of it where an aggregate sorted every word of all books in a task, and the rest in later sorts of the same rows.
Fix: The words of a book are grouped as its text is read, and one shuffle by word replaces two; rows of books with the same name are joined once sorted.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 986 -> 798 s, shuffle 3.38 -> 2.09 GB, spill 1.15 -> 0.00 GB, read 0.81 -> 0.82 GB, longest task 38 -> 17 s, peak JVM execution memory of a task 436 -> 134 MB; at 6 GB of input CPU 4861 -> 3454 s, shuffle 21.19 -> 11.89 GB, spill 7.97 -> 0.00 GB, read 5.59 -> 5.65 GB, longest task 41 -> 19 s, peak JVM execution memory of a task 336 -> 571 MB; with hot keys, at 1 GB of input CPU 953 -> 806 s, shuffle 3.38 -> 2.09 GB, spill 1.15 -> 0.00 GB, read 0.81 -> 0.82 GB, longest task 36 -> 17 s, peak JVM execution memory of a task 436 -> 134 MB.

@@ -8,10 +8,16 @@ ships one row per distinct word it saw.
 
 from __future__ import annotations
 
+import re
+from collections import defaultdict
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
-from inkwell.functions.text import raw_words, words
+from inkwell.functions.text import WORD_PATTERN, raw_words
 from inkwell.session import cut_lineage
 
 # Bits for each repeated line in the map that tells lines read once from those that may
@@ -126,13 +132,39 @@ def approx_top_words(words: DataFrame, support: float = 0.001, tracked: int = 50
     )
 
 
+def places_in_bodies(bodies: DataFrame) -> DataFrame:
+    """Where each word stands in each row of ``bodies``: word, file_name, positions.
+
+    Words are grouped body by body as texts are read, so a task holds those of one book. An
+    aggregate over exploded words would have to sort the words of all its books.
+    """
+    pattern = re.compile(WORD_PATTERN)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for file_name, body in zip(batch["file_name"], batch["body"]):
+                places = defaultdict(list)
+                for place, word in enumerate(pattern.findall(body.as_py() or ""), 1):
+                    places[word.upper()].append(place)
+                words = pa.array(places.keys(), pa.string())
+                positions = pa.array(places.values(), pa.list_(pa.int32()))
+                yield pa.RecordBatch.from_arrays([words, pa.repeat(file_name, len(words)), positions], schema.names)
+
+    schema = StructType([StructField("word", StringType()), bodies.schema["file_name"], StructField("positions", ArrayType(IntegerType()))])
+    return bodies.select("file_name", "body").mapInArrow(read, schema)
+
+
 def word_index(bodies: DataFrame) -> DataFrame:
-    """Where each word stands in each book: word, file_name, positions.
+    """Where each word stands in each book, sorted by word and file_name: word, file_name, positions.
 
     ``bodies`` has file_name and body. Words count from 1 in reading order,
-    and the positions ascend.
+    and the positions ascend. Bodies of the same file_name share a row for each word:
+    their rows are neighbours once sorted, so joining them takes no further shuffle.
     """
-    places = bodies.select("file_name", F.posexplode(words("body")).alias("place", "word"))
-    return places.groupBy("word", "file_name").agg(
-        F.array_sort(F.collect_list(F.col("place") + 1)).alias("positions")
-    )
+    key = ["word", "file_name"]
+    same = Window.partitionBy(*key).orderBy("positions")
+    parts = F.collect_list("positions").over(same.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    places = places_in_bodies(bodies).repartitionByRange(*key)
+    joined = places.select(*key, parts.alias("parts"), F.row_number().over(same).alias("part")).where("part = 1")
+    positions = F.when(F.size("parts") == 1, F.col("parts")[0]).otherwise(F.array_sort(F.flatten("parts")))
+    return joined.select(*key, positions.alias("positions"))

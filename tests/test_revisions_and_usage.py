@@ -118,6 +118,17 @@ def test_phrases_are_found_through_the_index(spark):
     assert phrase_places(word_index(bodies), ["", "12"]).count() == 0
 
 
+def test_words_are_indexed_book_by_book(spark):
+    """Made-up books, some without a name or text, and two of the same name."""
+    texts = [("b", "The sea, the SEA!"), ("a", "sea"), ("b", "the\x0b sea's"), (None, "Sea"), (None, "a sea"), ("c", None), ("d", "1 é"), ("e", "")]
+    index = word_index(spark.createDataFrame(texts, "file_name string, body string"))
+    assert [tuple(r) for r in index.collect()] == [
+        ("A", None, [1]), ("S", "b", [3]), ("SEA", None, [1, 2]), ("SEA", "a", [1]), ("SEA", "b", [2, 2, 4]), ("THE", "b", [1, 3]), ("THE\x0b", "b", [1]),
+    ]
+    plan = index.orderBy("word", "file_name")._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" not in plan and plan.count("Exchange") == 1
+
+
 def test_collocations_and_trends_of_small_corpora(spark):
     books = spark.createDataFrame(
         [("en", 2000, "red fox red fox the red the fox the"), ("en", 2002, "red"), ("", 2001, "fox"), ("en", 2001, ""), ("de", 1, None)],
