phrase_lookup: sort its word index in parts sized by the texts

Symptom: Looking up phrases spilled to disk while it built the word index, and sorting the index still did after words were grouped by book.
Evidence: The number of sorted parts did not follow the amount of text; with 330 MB of book text, 4 cores and a 1 GB heap that sort alone spilled 207 MB to disk.
Fix: The index is sorted in one part for every 8 MB of book files, at least one per core, so a task's share stays the same as the corpus grows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 841 -> 579 s, shuffle 3.41 -> 2.12 GB, spill 1.15 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 37 -> 13 s, peak JVM execution memory of a task 436 -> 134 MB; at 6 GB of input CPU 4381 -> 3423 s, shuffle 21.40 -> 12.09 GB, spill 7.99 -> 0.00 GB, read 2.72 -> 2.74 GB, longest task 36 -> 19 s, peak JVM execution memory of a task 336 -> 571 MB; with hot keys, at 1 GB of input CPU 842 -> 715 s, shuffle 3.41 -> 2.12 GB, spill 1.15 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 36 -> 17 s, peak JVM execution memory of a task 436 -> 134 MB.

@@ -154,17 +154,18 @@ def places_in_bodies(bodies: DataFrame) -> DataFrame:
     return bodies.select("file_name", "body").mapInArrow(read, schema)
 
 
-def word_index(bodies: DataFrame) -> DataFrame:
+def word_index(bodies: DataFrame, n_parts: int | None = None) -> DataFrame:
     """Where each word stands in each book, sorted by word and file_name: word, file_name, positions.
 
     ``bodies`` has file_name and body. Words count from 1 in reading order,
     and the positions ascend. Bodies of the same file_name share a row for each word:
     their rows are neighbours once sorted, so joining them takes no further shuffle.
+    Each of ``n_parts`` tasks sorts its share; by default Spark chooses their number.
     """
     key = ["word", "file_name"]
     same = Window.partitionBy(*key).orderBy("positions")
     parts = F.collect_list("positions").over(same.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    places = places_in_bodies(bodies).repartitionByRange(*key)
+    places = places_in_bodies(bodies).repartitionByRange(*([n_parts] if n_parts else []), *key)
     joined = places.select(*key, parts.alias("parts"), F.row_number().over(same).alias("part")).where("part = 1")
     positions = F.when(F.size("parts") == 1, F.col("parts")[0]).otherwise(F.array_sort(F.flatten("parts")))
     return joined.select(*key, positions.alias("positions"))

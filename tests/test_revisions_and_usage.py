@@ -16,7 +16,7 @@ from inkwell.operators.phrases import phrase_places
 from inkwell.operators.revisions import changed_stretches, text_changes
 from inkwell.operators.usage import collocations, word_pairs, word_trends
 from inkwell.operators.words import word_index
-from inkwell.plans import metadata
+from inkwell.plans import metadata, words
 
 BOOKS = "file:/corpus/books/"
 
@@ -129,6 +129,18 @@ def test_words_are_indexed_book_by_book(spark):
     assert "Aggregate" not in plan and plan.count("Exchange") == 1
 
 
+def test_index_parts_grow_with_the_texts(spark):
+    least = spark.sparkContext.defaultParallelism
+    parts = lambda *sizes: words.index_parts(spark.createDataFrame([(n,) for n in sizes], "size_bytes bigint"))
+    assert parts() == parts(None) == parts(5, None, -1) == least
+    assert parts(*[words.TEXT_PER_PART] * 3 * least, None, 1) == 3 * least + 1
+    assert parts(1 << 60) == parts(words.LARGEST_TEXT)
+    bodies = spark.createDataFrame([("a", "one two three"), ("b", "four five six")], "file_name string, body string")
+    index = word_index(bodies, 3).orderBy("word", "file_name")
+    assert index.rdd.getNumPartitions() == 3
+    assert [r.word for r in index.collect()] == ["FIVE", "FOUR", "ONE", "SIX", "THREE", "TWO"]
+
+
 def test_collocations_and_trends_of_small_corpora(spark):
     books = spark.createDataFrame(
         [("en", 2000, "red fox red fox the red the fox the"), ("en", 2002, "red"), ("", 2001, "fox"), ("en", 2001, ""), ("de", 1, None)],
